@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger import session
-from sunledger.operators import counters, timegrid
-from sunledger.plans import usage
+from sunledger.operators import align, counters, inverter, quality, timegrid
+from sunledger.plans import reports, usage
 from sunledger.sources import tables
 
 
@@ -137,3 +137,123 @@ def usage_summary(spark, folder):
     return usage.usage_summary(
         _t(spark, folder, "meter"), _t(spark, folder, "inverter"), _t(spark, folder, "sites"), "2021-01-01", None
     )
+
+
+# -- inverter captures ----------------------------------------------------------------
+
+def validate_frames(spark, folder):
+    return inverter.validate_frames(_t(spark, folder, "frames"))
+
+
+def decode_frames(spark, folder):
+    return inverter.decode_frames(_t(spark, folder, "frames"))
+
+
+def screen_readings(spark, folder):
+    return inverter.screen_readings(_t(spark, folder, "frames"))
+
+
+def first_valid_attempt(spark, folder):
+    return inverter.first_valid_attempt(_t(spark, folder, "frames"), 3)
+
+
+def reset_waiting_yield(spark, folder):
+    return inverter.reset_waiting_yield(inverter.accepted_readings(_t(spark, folder, "frames")))
+
+
+def dc_power(spark, folder):
+    return inverter.dc_power(inverter.accepted_readings(_t(spark, folder, "frames")))
+
+
+def mask_absent_phases(spark, folder):
+    return inverter.mask_absent_phases(inverter.accepted_readings(_t(spark, folder, "frames")))
+
+
+def conform_inverter(spark, folder):
+    return inverter.conform_inverter(inverter.accepted_readings(_t(spark, folder, "frames")))
+
+
+def frame_reject_summary(spark, folder):
+    return quality.frame_reject_summary(_t(spark, folder, "frames"))
+
+
+def device_clock_drift(spark, folder):
+    return quality.device_clock_drift(_t(spark, folder, "frames"))
+
+
+def poll_success_daily(spark, folder):
+    return quality.poll_success_daily(_t(spark, folder, "frames"))
+
+
+def ingest_conflicts(spark, folder):
+    return quality.ingest_conflicts(_t(spark, folder, "frames"), _t(spark, folder, "inverter"))
+
+
+# -- audits and fleet views -------------------------------------------------------------
+
+def meter_gap_days(spark, folder):
+    return quality.meter_gap_days(_t(spark, folder, "meter"))
+
+
+def counter_regressions(spark, folder):
+    return quality.counter_regressions(_t(spark, folder, "meter"))
+
+
+def peak_power_days(spark, folder):
+    return quality.peak_power_days(_t(spark, folder, "inverter"))
+
+
+def specific_yield_ranking(spark, folder):
+    return quality.specific_yield_ranking(_t(spark, folder, "inverter"), _t(spark, folder, "sites"), 10)
+
+
+def approx_power_quantiles(spark, folder):
+    return quality.approx_power_quantiles(_t(spark, folder, "inverter"))
+
+
+def fleet_daily_energy(spark, folder):
+    return quality.fleet_daily_energy(reports.daily_output(_t(spark, folder, "meter"), _t(spark, folder, "inverter")))
+
+
+# -- alignment and reports -------------------------------------------------------------------
+
+def align_streams(spark, folder):
+    return align.align_streams(_t(spark, folder, "meter"), _t(spark, folder, "inverter"))
+
+
+def since_midnight(spark, folder):
+    return align.since_midnight(_t(spark, folder, "meter"))
+
+
+def fill_yield(spark, folder):
+    return align.fill_yield(_t(spark, folder, "meter"), _t(spark, folder, "inverter"))
+
+
+def status_report(spark, folder):
+    return align.status_report(_t(spark, folder, "meter"), _t(spark, folder, "inverter"))
+
+
+def interval_consumption(spark, folder):
+    return align.interval_consumption(align.status_report(_t(spark, folder, "meter"), _t(spark, folder, "inverter")))
+
+
+def adjacent_period(spark, folder):
+    return align.adjacent_period(_t(spark, folder, "meter"))
+
+
+def daily_output(spark, folder):
+    return reports.daily_output(_t(spark, folder, "meter"), _t(spark, folder, "inverter"))
+
+
+def year_over_year(spark, folder):
+    return reports.year_over_year(_t(spark, folder, "inverter"), _t(spark, folder, "sites"), 2021, 2022)
+
+
+def energy_snapshot(spark, folder):
+    return reports.energy_snapshot(
+        _t(spark, folder, "meter"), _t(spark, folder, "inverter"), _t(spark, folder, "sites"), latest_meter_sample(spark, folder)
+    )
+
+
+def sensor_states(spark, folder):
+    return reports.sensor_states(energy_snapshot(spark, folder))

@@ -7,8 +7,8 @@ import pytest
 from compare import assert_same, duck_rows, spark_rows
 from conftest import duck
 from sunledger import catalog
-from sunledger.operators import counters, timegrid
-from sunledger.plans import usage
+from sunledger.operators import align, counters, inverter, quality, timegrid
+from sunledger.plans import reports, usage
 
 CASES = {
     "filter_range": timegrid.FILTER_RANGE_SQL,
@@ -30,6 +30,31 @@ CASES = {
     "usage_report": usage.USAGE_REPORT_SQL,
     "usage_ratios": usage.USAGE_RATIOS_SQL,
     "usage_totals": usage.USAGE_TOTALS_SQL,
+    "validate_frames": inverter.VALIDATE_FRAMES_SQL,
+    "decode_frames": inverter.DECODE_FRAMES_SQL,
+    "screen_readings": inverter.SCREEN_READINGS_SQL,
+    "first_valid_attempt": inverter.FIRST_VALID_ATTEMPT_SQL,
+    "reset_waiting_yield": inverter.RESET_WAITING_YIELD_SQL,
+    "dc_power": inverter.DC_POWER_SQL,
+    "mask_absent_phases": inverter.MASK_ABSENT_PHASES_SQL,
+    "conform_inverter": inverter.CONFORM_INVERTER_SQL,
+    "frame_reject_summary": inverter.FRAME_REJECT_SUMMARY_SQL,
+    "device_clock_drift": inverter.DEVICE_CLOCK_DRIFT_SQL,
+    "poll_success_daily": inverter.POLL_SUCCESS_DAILY_SQL,
+    "meter_gap_days": quality.METER_GAP_DAYS_SQL,
+    "counter_regressions": quality.COUNTER_REGRESSIONS_SQL,
+    "peak_power_days": quality.PEAK_POWER_DAYS_SQL,
+    "specific_yield_ranking": quality.SPECIFIC_YIELD_RANKING_SQL,
+    "align_streams": align.ALIGN_STREAMS_SQL,
+    "since_midnight": align.SINCE_MIDNIGHT_SQL,
+    "fill_yield": align.FILL_YIELD_SQL,
+    "status_report": align.STATUS_REPORT_SQL,
+    "interval_consumption": align.INTERVAL_CONSUMPTION_SQL,
+    "adjacent_period": align.ADJACENT_PERIOD_SQL,
+    "daily_output": reports.DAILY_OUTPUT_SQL,
+    "year_over_year": reports.YEAR_OVER_YEAR_SQL,
+    "energy_snapshot": reports.ENERGY_SNAPSHOT_SQL,
+    "sensor_states": reports.SENSOR_STATES_SQL,
 }
 
 
