@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger import session
-from sunledger.operators import align, counters, inverter, quality, timegrid
-from sunledger.plans import reports, usage
+from sunledger.operators import align, counters, inverter, quality, telegrams, timegrid
+from sunledger.plans import export, ingest, jobs, reports, usage
 from sunledger.sources import tables
 
 
@@ -257,3 +257,95 @@ def energy_snapshot(spark, folder):
 
 def sensor_states(spark, folder):
     return reports.sensor_states(energy_snapshot(spark, folder))
+
+
+# -- meter serial text -----------------------------------------------------------------------
+
+def assemble_telegrams(spark, folder):
+    return telegrams.assemble_telegrams(_t(spark, folder, "chunks"), telegrams.DEFAULT_HEADER)
+
+
+def extract_obis(spark, folder):
+    return telegrams.extract_obis(telegrams.assemble_telegrams(_t(spark, folder, "chunks")))
+
+
+def pivot_meter(spark, folder):
+    return telegrams.pivot_meter(telegrams.assemble_telegrams(_t(spark, folder, "chunks")))
+
+
+def unmapped_codes(spark, folder):
+    return telegrams.unmapped_codes(telegrams.assemble_telegrams(_t(spark, folder, "chunks")))
+
+
+def telegram_quality(spark, folder):
+    return telegrams.telegram_quality(_t(spark, folder, "chunks"), telegrams.DEFAULT_HEADER)
+
+
+# -- ingest -----------------------------------------------------------------------------------
+
+def inverter_capture_ingest(spark, folder):
+    """Rows the inverter ingest would append (the stored table here is read-only)."""
+    return ingest.inverter_rows_to_append(_t(spark, folder, "frames"), _t(spark, folder, "inverter"))
+
+
+def meter_capture_ingest(spark, folder):
+    """Rows the meter ingest would append (the stored table here is read-only)."""
+    return ingest.meter_rows_to_append(_t(spark, folder, "chunks"), _t(spark, folder, "meter"))
+
+
+def append_new(spark, folder):
+    """Insert-if-absent of the captured inverter readings into the stored inverter table."""
+    incoming = inverter.capture_candidates(_t(spark, folder, "frames"))
+    rows = ingest.append_new(incoming, _t(spark, folder, "inverter"), ["poll_id", "attempt"])
+    return rows.select(*[c for c in incoming.columns if c not in ("poll_id", "attempt")])
+
+
+def export_json(spark, folder):
+    return export.export_json(_t(spark, folder, "inverter"))
+
+
+# -- uploads and dashboard ----------------------------------------------------------------------
+
+def _status(spark, folder):
+    return align.status_report(_t(spark, folder, "meter"), _t(spark, folder, "inverter"))
+
+
+def status_lines(spark, folder):
+    s = _status(spark, folder)
+    return export.status_lines(s, align.interval_consumption(s))
+
+
+def batch_lines(spark, folder):
+    return export.batch_lines(status_lines(spark, folder))
+
+
+def daily_forms(spark, folder):
+    return export.daily_forms(daily_output(spark, folder))
+
+
+def status_upload(spark, folder):
+    return jobs.status_requests(_t(spark, folder, "meter"), _t(spark, folder, "inverter"))
+
+
+def daily_output_upload(spark, folder):
+    return jobs.output_requests(_t(spark, folder, "meter"), _t(spark, folder, "inverter"), latest_meter_sample(spark, folder))
+
+
+def write_outbox(spark, folder):
+    """The requests an outbox holds after storing this folder's status and daily uploads.
+
+    Writing them is ``export.write_outbox``; here the rows are returned, one
+    per ``(site_id, kind, batch_no)``.
+    """
+    daily = export.daily_forms(daily_output(spark, folder)).select(
+        "site_id", F.lit(export.OUTPUT_KIND).alias("kind"),
+        F.date_format("day", "yyyyMMdd").cast("long").alias("batch_no"), "body",
+    )
+    return status_upload(spark, folder).unionByName(daily)
+
+
+def sensor_refresh(spark, folder):
+    """The sensor states a refresh as of the latest meter reading publishes (``jobs.run_sensor_refresh`` writes them)."""
+    return jobs.sensor_states_at(
+        _t(spark, folder, "meter"), _t(spark, folder, "inverter"), _t(spark, folder, "sites"), latest_meter_sample(spark, folder)
+    )

@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same, duck_rows, spark_rows
 from conftest import duck
 from sunledger import catalog
-from sunledger.operators import align, counters, inverter, quality, timegrid
+from sunledger.operators import align, counters, inverter, quality, telegrams, timegrid
 from sunledger.plans import reports, usage
 
 CASES = {
@@ -55,6 +55,12 @@ CASES = {
     "year_over_year": reports.YEAR_OVER_YEAR_SQL,
     "energy_snapshot": reports.ENERGY_SNAPSHOT_SQL,
     "sensor_states": reports.SENSOR_STATES_SQL,
+    "assemble_telegrams": telegrams.ASSEMBLE_TELEGRAMS_SQL,
+    "extract_obis": telegrams.EXTRACT_OBIS_SQL,
+    "pivot_meter": telegrams.PIVOT_METER_SQL,
+    "unmapped_codes": telegrams.UNMAPPED_CODES_SQL,
+    "telegram_quality": telegrams.TELEGRAM_QUALITY_SQL,
+    "inverter_capture_ingest": inverter.INVERTER_CAPTURE_INGEST_SQL,
 }
 
 
