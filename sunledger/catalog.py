@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from sunledger import session
 from sunledger.operators import align, counters, inverter, quality, telegrams, timegrid
 from sunledger.plans import export, ingest, jobs, reports, usage
-from sunledger.sources import tables
+from sunledger.sources import schemas, tables
+from sunledger.sources.sinks import path_exists
+from sunledger.streaming import counters as stream_counters
+from sunledger.streaming import ingest as stream_ingest_job
+from sunledger.streaming import status as stream_status_job
+from sunledger.streaming import telegrams as stream_telegrams_job
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -349,3 +354,57 @@ def sensor_refresh(spark, folder):
     return jobs.sensor_states_at(
         _t(spark, folder, "meter"), _t(spark, folder, "inverter"), _t(spark, folder, "sites"), latest_meter_sample(spark, folder)
     )
+
+
+# -- streams, replayed over the whole folder -------------------------------------------------------
+
+def _read_or_empty(spark, path, schema_ddl):
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema_ddl)
+
+
+def stream_ingest(spark, folder):
+    """Replay the captured datagrams as a stream; the rows appended next to the stored inverter table."""
+    session.configure(spark)
+    base = session.scratch_path(spark, "stream-ingest")
+    q = stream_ingest_job.start_ingest(
+        spark, tables.stream_table(spark, folder, "frames"), f"{base}/appended", f"{base}/checkpoint",
+        f"{base}/quarantine", stored=_t(spark, folder, "inverter"),
+    )
+    q.awaitTermination()
+    return _read_or_empty(spark, f"{base}/appended", schemas.INVERTER).select(*schemas.INVERTER_COLUMNS)
+
+
+def stream_telegrams(spark, folder):
+    """Replay the serial text as a stream; the meter rows of every completed telegram."""
+    session.configure(spark)
+    base = session.scratch_path(spark, "stream-telegrams")
+    q = stream_telegrams_job.start_telegrams(tables.stream_table(spark, folder, "chunks"), f"{base}/rows", f"{base}/checkpoint")
+    q.awaitTermination()
+    return _read_or_empty(spark, f"{base}/rows", schemas.METER).select(*schemas.METER_COLUMNS)
+
+
+def stream_status(spark, folder):
+    """Replay the meter readings as a stream; the status table kept current for their whole range."""
+    session.configure(spark)
+    meter = _t(spark, folder, "meter")
+    lo, hi = meter.agg(F.min("sample"), F.max("sample")).first()
+    base = session.scratch_path(spark, "stream-status")
+    q = stream_status_job.start_status(
+        spark, tables.stream_table(spark, folder, "meter"), _t(spark, folder, "inverter"),
+        f"{base}/store", f"{base}/status", f"{base}/checkpoint", lo, hi,
+    )
+    q.awaitTermination()
+    return stream_status_job.read_status(spark, f"{base}/status")
+
+
+def stream_daily_counters(spark, folder):
+    """Replay the meter readings as a stream; live per-site, per-day counter extremes (lateness covers the data)."""
+    session.configure(spark)
+    base = session.scratch_path(spark, "stream-counters")
+    q = stream_counters.start_daily_counters(
+        spark, tables.stream_table(spark, folder, "meter"), f"{base}/table", f"{base}/checkpoint", "1200 days"
+    )
+    q.awaitTermination()
+    return spark.read.parquet(f"{base}/table").select(*stream_counters.COUNTER_COLUMNS)

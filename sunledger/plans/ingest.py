@@ -105,6 +105,6 @@ def _append(spark: SparkSession, rows: DataFrame, target_path: str) -> DataFrame
 
     staged = scratch_path(spark, "append")
     rows.write.mode("overwrite").parquet(staged)
-    out = spark.read.parquet(staged)
+    out = spark.read.schema(rows.schema).parquet(staged)
     out.write.mode("append").parquet(target_path)
     return out

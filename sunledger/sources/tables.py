@@ -61,3 +61,18 @@ def read_chunks(spark: SparkSession, location: str) -> DataFrame:
 
 def read_sites(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, "sites")
+
+
+def stream_table(spark: SparkSession, location: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read ``<location>/<name>.parquet`` as a file stream with the table's fixed schema.
+
+    New files appearing in the dataset folder become new micro-batches.  The
+    path is given as a one-character glob so that a single-file dataset and a
+    folder of files are read the same way.
+    """
+    schema = schemas.TABLES[name]
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(location, name)
+    return reader.parquet(path[:-1] + "[" + path[-1] + "]")
