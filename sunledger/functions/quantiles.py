@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bucket widths of the passes; each splits the previous bucket into at most 1000.
-DEFAULT_WIDTHS = (10**9, 10**6, 10**3, 1)
+# Bucket widths of the passes: whole millions first (seconds, for microsecond
+# values), then single values inside the one bucket holding the rank.
+DEFAULT_WIDTHS = (10**6, 1)
 
 
 def _bucket(width: int):

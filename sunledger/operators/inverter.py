@@ -4,9 +4,9 @@ Every poll attempt gets exactly one outcome: the first failed frame check
 (``length``, ``header``, ``crc``), else the first failed plausibility rule
 (``clock``, ``status``, ``yield_today``, ``yield_total``), else ``accepted``.
 
-Repeated capture rows are removed once, after hash-partitioning the frames
-by ``poll_id``; that one shuffle also serves every later per-poll step, so
-choosing a poll's first good attempt needs no further exchange.
+Repeated capture rows are removed once, after hash-partitioning the checked
+attempts by ``poll_id``; that one shuffle also serves every later per-poll
+step, so choosing a poll's first good attempt needs no further exchange.
 """
 
 from __future__ import annotations
@@ -95,31 +95,25 @@ def _reject_reason(frame: Column, arr: Column) -> Column:
     )
 
 
-def distinct_attempts(frames: DataFrame) -> DataFrame:
-    """One row per (poll_id, attempt) with its frame check, hash-partitioned by ``poll_id``.
-
-    The byte array is its own projection (used several times, so the optimizer
-    keeps it rather than re-deriving it for every byte inside the CRC loop),
-    and the check is computed before the de-duplicating aggregate, whose
-    output then carries it as a plain column.
-    """
-    split = frames.select(*ATTEMPT_KEY, "frame", fx.frame_bytes(F.col("frame")).alias("_bytes"))
-    checked = split.select(*ATTEMPT_KEY, "frame", _reject_reason(F.col("frame"), F.col("_bytes")).alias("reject_reason"))
-    return checked.repartition("poll_id").dropDuplicates(["poll_id", "attempt"])
-
-
 def checked_attempts(frames: DataFrame) -> DataFrame:
-    """Every distinct attempt with its frame checks, decoded values and outcome.
-
-    Decoding and screening sit in CASE branches, so a frame that fails a
-    check is not decoded; the CRC is computed only for frames of the right
+    """Every distinct attempt with its frame check, decoded values and outcome.
+
+    All of it is computed before the de-duplicating aggregate (which follows
+    the shuffle by ``poll_id``), so later filters on the outcome read plain
+    aggregate outputs instead of re-running the decoder.  The byte array is
+    its own projection, referenced by every field, so it is built once per
+    frame.  Decoding and screening sit in CASE branches: a frame that fails
+    a check is not decoded, and the CRC runs only for frames of the right
     length and header.
     """
-    a = distinct_attempts(frames).withColumn("_bytes", fx.frame_bytes(F.col("frame")))
+    split = frames.select(*ATTEMPT_KEY, "frame", fx.frame_bytes(F.col("frame")).alias("_bytes"))
+    checked = split.select(
+        *ATTEMPT_KEY, "_bytes", _reject_reason(F.col("frame"), F.col("_bytes")).alias("reject_reason")
+    )
     hx = F.col("_bytes")
     valid = F.col("reject_reason").isNull()
     decoded = [F.when(valid, _decoded(hx, *r)).alias(r[0]) for r in REGISTERS]
-    a = a.select(
+    a = checked.select(
         *ATTEMPT_KEY,
         "reject_reason",
         F.when(valid, _device_time(hx)).alias("device_time"),
@@ -132,7 +126,8 @@ def checked_attempts(frames: DataFrame) -> DataFrame:
         .when(F.col("yield_total") > F.lit(MAX_YIELD_TOTAL), "yield_total")
     )
     a = a.withColumn("quarantine_reason", F.when(valid, quarantine))
-    return a.withColumn("outcome", F.coalesce("reject_reason", "quarantine_reason", F.lit("accepted")))
+    a = a.withColumn("outcome", F.coalesce("reject_reason", "quarantine_reason", F.lit("accepted")))
+    return a.repartition("poll_id").dropDuplicates(["poll_id", "attempt"])
 
 
 DECODE_COLUMNS = [
@@ -146,7 +141,7 @@ DECODE_COLUMNS = [
 
 def validate_frames(frames: DataFrame) -> DataFrame:
     """Per distinct attempt, the first failed frame check, or NULL."""
-    return distinct_attempts(frames).select(*ATTEMPT_KEY, "reject_reason")
+    return checked_attempts(frames).select(*ATTEMPT_KEY, "reject_reason")
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ def device_clock_drift(frames: DataFrame) -> DataFrame:
     large number of attempts is never gathered into one task.
     """
     a = inv.checked_attempts(frames).filter(F.col("outcome") == "accepted")
-    d = a.select("site_id", F.timestamp_diff("MICROSECOND", F.col("received_at"), F.col("device_time")).alias("drift_us"))
+    # The drift column is read by several passes; keep it rather than decode the frames again.
+    d = a.select("site_id", F.timestamp_diff("MICROSECOND", F.col("received_at"), F.col("device_time")).alias("drift_us")).persist()
     stats = d.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("readings"),
         (F.min("drift_us") / 1e6).alias("min_drift_s"),
