@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import scan
 from sunledger.functions import timefn as tf
-from sunledger.session import scratch_path
+from sunledger.sources.sinks import path_exists, replace_rows
 
 OUTBOX_KEY = ["site_id", "kind", "batch_no"]
 
@@ -91,27 +91,20 @@ def write_json(readings: DataFrame, path: str) -> None:
     export_json(readings).select("json").write.mode("overwrite").text(path)
 
 
+OUTBOX_SCHEMA = "site_id long, kind string, batch_no long, body string"
+
+
 def write_outbox(spark: SparkSession, requests: DataFrame, path: str) -> DataFrame:
     """Store requests in the outbox partitioned by ``kind``; a rewrite replaces, never duplicates.
 
-    Existing requests of the kinds being written are merged with the new
-    ones (new body wins on the same key), the merged set is staged in the
-    shared checkpoint folder, and only the touched ``kind`` partitions are
-    overwritten.  Returns the outbox as read back after the write.
+    A request replaces the stored one with the same ``(site_id, kind,
+    batch_no)``; other stored requests stay.  Only the touched ``kind``
+    partitions are rewritten.  Returns the outbox as read back.
     """
-    req = requests.select("site_id", "kind", F.col("batch_no").cast("long"), "body")
-    merged = req
-    try:
-        existing = spark.read.parquet(path).select(*OUTBOX_KEY, "body")
-        kinds = [r[0] for r in req.select("kind").distinct().collect()]
-        keep = existing.filter(F.col("kind").isin(kinds)).join(req, OUTBOX_KEY, "left_anti")
-        merged = req.unionByName(keep)
-    except Exception as e:
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-            raise
-    staged = scratch_path(spark, "outbox")
-    merged.write.mode("overwrite").partitionBy("kind").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("kind").parquet(path)
+    req = requests.select("site_id", "kind", F.col("batch_no").cast("long").alias("batch_no"), "body")
+    replace_rows(spark, req, path, OUTBOX_KEY, "kind")
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], OUTBOX_SCHEMA)
     return spark.read.parquet(path).select(*OUTBOX_KEY, "body")
 
 
