@@ -24,13 +24,21 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 
 def read_readings(
-    spark: SparkSession, kind: str, location: str, format: str = "parquet"
+    spark: SparkSession,
+    kind: str,
+    location: str,
+    format: str = "parquet",
+    jdbc_options: dict[str, str] | None = None,
+    site_range: tuple[int, int, int] | None = None,
 ) -> DataFrame:
     """Scan the stored ``meter`` or ``inverter`` readings, values unchanged.
 
     ``format`` is ``parquet`` (``location`` is the folder holding the table)
     or ``jdbc`` (``location`` is a JDBC URL and the table has the kind's name).
-    Nothing is filtered, deduplicated or ordered.
+    For JDBC, ``site_range = (lowest, highest, partitions)`` splits the read
+    into parallel range queries on ``site_id``; ``jdbc_options`` passes driver
+    options such as ``driver``, ``user`` or ``fetchsize``.  Nothing is
+    filtered, deduplicated or ordered.
     """
     if kind not in ("meter", "inverter"):
         raise ValueError(f"kind must be 'meter' or 'inverter', not {kind!r}")
@@ -38,14 +46,25 @@ def read_readings(
     if format == "parquet":
         return read_table(spark, location, kind)
     if format == "jdbc":
-        df = (
+        reader = (
             spark.read.format("jdbc")
             .option("url", location)
             .option("dbtable", kind)
             .option("preferTimestampNTZ", "true")
-            .load()
         )
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        for k, v in (jdbc_options or {}).items():
+            reader = reader.option(k, v)
+        if site_range is not None:
+            lo, hi, n = site_range
+            reader = (
+                reader.option("partitionColumn", "site_id")
+                .option("lowerBound", str(lo))
+                .option("upperBound", str(hi))
+                .option("numPartitions", str(n))
+            )
+        df = reader.load()
+        by_name = {c.lower(): c for c in df.columns}
+        return df.select(*[df[by_name[f.name]].cast(f.dataType).alias(f.name) for f in schema.fields])
     raise ValueError(f"unsupported format {format!r}")
 
 
