@@ -200,6 +200,14 @@ def meter_gap_days(spark, folder):
     return quality.meter_gap_days(_t(spark, folder, "meter"))
 
 
+def inverter_gap_days(spark, folder):
+    return quality.inverter_gap_days(_t(spark, folder, "inverter"))
+
+
+def meter_capture_conflicts(spark, folder):
+    return quality.meter_capture_conflicts(_t(spark, folder, "chunks"), _t(spark, folder, "meter"))
+
+
 def counter_regressions(spark, folder):
     return quality.counter_regressions(_t(spark, folder, "meter"))
 

@@ -65,6 +65,29 @@ def meter_gap_days(meter: DataFrame) -> DataFrame:
     return spine.join(have, ["site_id", "day"], "left_anti")
 
 
+def inverter_gap_days(inverter: DataFrame) -> DataFrame:
+    """Calendar days without any inverter reading between a site's first and last reading day."""
+    return meter_gap_days(inverter)
+
+
+def meter_capture_conflicts(chunks: DataFrame, meter: DataFrame, header: str = "/ISK") -> DataFrame:
+    """Meter readings decoded from serial text whose key is already stored, and whether all measures agree.
+
+    Of telegrams giving the same key, the earliest is compared, as the ingest would store it.
+    """
+    from sunledger.operators import telegrams as tg
+    from sunledger.sources.schemas import METER_MEASURES
+
+    rows = tg.pivot_meter(tg.assemble_telegrams(chunks, header)).filter(F.col("sample").isNotNull())
+    first = rows.groupBy("site_id", "sample").agg(F.min_by(F.struct(*rows.columns), F.col("telegram_no")).alias("r")).select("r.*")
+    stored = meter.select("site_id", "sample", *[F.col(n).alias(f"s_{n}") for n, _ in METER_MEASURES])
+    j = first.join(stored, ["site_id", "sample"], "inner")
+    same = F.lit(True)
+    for n, _ in METER_MEASURES:
+        same = same & F.col(n).eqNullSafe(F.col(f"s_{n}"))
+    return j.select("site_id", "sample", "telegram_no", same.alias("same"))
+
+
 def counter_regressions(meter: DataFrame) -> DataFrame:
     """Readings where a lifetime counter is lower than at the site's previous reading of it.
 
@@ -191,3 +214,5 @@ j AS (SELECT m.*, CAST(m.yield AS DOUBLE) / CAST(s.capacity_kwp AS DOUBLE) AS sp
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY year, month ORDER BY specific_yield DESC, site_id) AS INTEGER) AS rank FROM j)
 SELECT year, month, rank, site_id, yield, specific_yield FROM r WHERE rank <= 10
 """
+
+INVERTER_GAP_DAYS_SQL = METER_GAP_DAYS_SQL.replace("FROM meter", "FROM inverter")

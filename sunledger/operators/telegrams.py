@@ -280,3 +280,10 @@ SELECT fh.site_id, coalesce(c.complete, 0) AS complete,
        CASE WHEN g.last_complete = false THEN 1 ELSE 0 END AS unfinished,
        coalesce(c.no_time, 0) AS no_time, coalesce(c.repeated_codes, 0) AS repeated_codes, fh.foreign_headers
 FROM fh LEFT JOIN g ON g.site_id = fh.site_id LEFT JOIN c ON c.site_id = fh.site_id"""
+
+
+METER_CAPTURE_CONFLICTS_SQL = f"""WITH p AS ({PIVOT_METER_SQL}),
+f AS (SELECT * FROM p WHERE sample IS NOT NULL QUALIFY row_number() OVER (PARTITION BY site_id, sample ORDER BY telegram_no) = 1)
+SELECT f.site_id, f.sample, f.telegram_no,
+       {" AND ".join(f"f.{n} IS NOT DISTINCT FROM m.{n}" for n, _ in METER_MEASURES)} AS same
+FROM f JOIN meter m ON m.site_id = f.site_id AND m.sample = f.sample"""

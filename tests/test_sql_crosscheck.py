@@ -61,6 +61,8 @@ CASES = {
     "unmapped_codes": telegrams.UNMAPPED_CODES_SQL,
     "telegram_quality": telegrams.TELEGRAM_QUALITY_SQL,
     "inverter_capture_ingest": inverter.INVERTER_CAPTURE_INGEST_SQL,
+    "inverter_gap_days": quality.INVERTER_GAP_DAYS_SQL,
+    "meter_capture_conflicts": telegrams.METER_CAPTURE_CONFLICTS_SQL,
 }
 
 
