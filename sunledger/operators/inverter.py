@@ -98,15 +98,21 @@ def _reject_reason(frame: Column, arr: Column) -> Column:
 def checked_attempts(frames: DataFrame) -> DataFrame:
     """Every distinct attempt with its frame check, decoded values and outcome.
 
-    All of it is computed before the de-duplicating aggregate (which follows
-    the shuffle by ``poll_id``), so later filters on the outcome read plain
-    aggregate outputs instead of re-running the decoder.  The byte array is
+    Frames are shuffled by ``poll_id`` first, so decoding runs spread over
+    the post-shuffle tasks, and all of it is computed before the
+    de-duplicating aggregate (which needs no further exchange), so later
+    filters on the outcome read plain aggregate outputs instead of re-running
+    the decoder.  The byte array is
     its own projection, referenced by every field, so it is built once per
     frame.  Decoding and screening sit in CASE branches: a frame that fails
     a check is not decoded, and the CRC runs only for frames of the right
     length and header.
     """
-    split = frames.select(*ATTEMPT_KEY, "frame", fx.frame_bytes(F.col("frame")).alias("_bytes"))
+    # An explicit partition count: adaptive execution would otherwise merge
+    # small shuffle partitions and run the CPU-bound decoding in few tasks.
+    parts = int(frames.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_poll = frames.select(*ATTEMPT_KEY, "frame").repartition(parts, "poll_id")
+    split = by_poll.select(*ATTEMPT_KEY, "frame", fx.frame_bytes(F.col("frame")).alias("_bytes"))
     checked = split.select(
         *ATTEMPT_KEY, "_bytes", _reject_reason(F.col("frame"), F.col("_bytes")).alias("reject_reason")
     )
@@ -127,7 +133,7 @@ def checked_attempts(frames: DataFrame) -> DataFrame:
     )
     a = a.withColumn("quarantine_reason", F.when(valid, quarantine))
     a = a.withColumn("outcome", F.coalesce("reject_reason", "quarantine_reason", F.lit("accepted")))
-    return a.repartition("poll_id").dropDuplicates(["poll_id", "attempt"])
+    return a.dropDuplicates(["poll_id", "attempt"])
 
 
 DECODE_COLUMNS = [
