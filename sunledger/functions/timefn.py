@@ -104,3 +104,25 @@ def time_range_filter(ts: Column | str, start=None, end=None) -> Column:
     if end is not None:
         cond = cond & (col(ts) <= ntz(as_datetime(end)))
     return cond
+
+
+def days_filter(ts: Column | str, days) -> Column:
+    """``date(ts)`` in ``days``, as OR-ed ranges on the bare column (consecutive days merged).
+
+    Written as ranges so that Parquet statistics and date partitions prune
+    the scan; ``days`` is a small set, such as the days one batch touches.
+    """
+    ordered = sorted({as_date(d) for d in days})
+    if not ordered:
+        return F.lit(False)
+    cond = None
+    lo = prev = ordered[0]
+    for d in ordered[1:] + [None]:
+        if d is not None and d == prev + dt.timedelta(days=1):
+            prev = d
+            continue
+        part = day_range_filter(ts, lo, prev)
+        cond = part if cond is None else cond | part
+        if d is not None:
+            lo = prev = d
+    return cond

@@ -73,7 +73,8 @@ def run_inverter_ingest(spark: SparkSession, frames: DataFrame, target_path: str
     ).write.mode("append").partitionBy("reason").parquet(quarantine_path)
     inv.first_valid_attempt(frames).filter("failed").write.mode("append").parquet(failed_path)
     target = spark.read.schema(_schema("inverter")).parquet(target_path)
-    rows = inverter_rows_to_append(frames, target)
+    cand = inv.capture_candidates(frames)
+    rows = new_keys_only(cand, target, ["poll_id", "attempt"], prune_days=True).select(*INVERTER_COLUMNS)
     return _append(spark, rows, target_path)
 
 
@@ -85,7 +86,8 @@ def run_meter_ingest(spark: SparkSession, chunks: DataFrame, target_path: str, q
     pivoted.filter(F.col("sample").isNull()).write.mode("append").parquet(quarantine_path)
     tg.unmapped_codes(telegrams).write.mode("overwrite").parquet(unmapped_path)
     target = spark.read.schema(_schema("meter")).parquet(target_path)
-    rows = new_keys_only(pivoted.filter(F.col("sample").isNotNull()), target, ["telegram_no"]).select(*METER_COLUMNS)
+    rows = new_keys_only(pivoted.filter(F.col("sample").isNotNull()), target, ["telegram_no"], prune_days=True)
+    rows = rows.select(*METER_COLUMNS)
     return _append(spark, rows, target_path)
 
 

@@ -44,7 +44,9 @@ def start_ingest(
             present = t if present is None else present.unionByName(t)
         if present is None:
             present = spark.createDataFrame([], "site_id long, sample timestamp_ntz")
-        rows = new_keys_only(inv.capture_candidates(batch), present, ["poll_id", "attempt"]).select(*schemas.INVERTER_COLUMNS)
+        # Only the stored days this batch spans are read for the key test.
+        rows = new_keys_only(inv.capture_candidates(batch), present, ["poll_id", "attempt"], prune_days=True)
+        rows = rows.select(*schemas.INVERTER_COLUMNS)
         staged = scratch_path(spark, f"ingest-batch-{batch_id}")
         rows.write.mode("overwrite").parquet(staged)
         spark.read.schema(schemas.INVERTER).parquet(staged).write.mode("append").parquet(target_path)

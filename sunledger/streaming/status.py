@@ -11,10 +11,13 @@ day untouched.  Late readings therefore correct the slots they affect.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sunledger.functions import timefn as tf
 from sunledger.operators.align import status_report
 from sunledger.sources.schemas import METER_COLUMNS
 from sunledger.sources.sinks import replace_rows
@@ -49,11 +52,27 @@ def start_status(
     """Start the stream; ``store_path`` keeps the readings seen, ``status_path`` the status rows by day."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*METER_COLUMNS).write.mode("overwrite").parquet(f"{store_path}/batch_id={batch_id}")
+        # The store is partitioned by day and batch: a replayed batch overwrites
+        # its own partitions, and a recomputation reads only the days it needs.
+        (
+            batch.select(*METER_COLUMNS)
+            .withColumn("day", F.to_date("sample"))
+            .withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("day", "batch_id")
+            .parquet(store_path)
+        )
         days = batch.select("site_id", F.to_date("sample").alias("day")).distinct()
         touched = days.unionByName(days.select("site_id", F.date_add("day", 1).alias("day"))).distinct().persist()
-        stored = spark.read.parquet(store_path).select(*METER_COLUMNS)
-        rows = recompute_days(stored, inverter, touched, start, end).select(*STATUS_COLUMNS, "day")
+        wanted = [r[0] for r in touched.select("day").distinct().collect()]
+        if not wanted:
+            touched.unpersist()
+            return
+        read_days = sorted({d for w in wanted for d in (w, w - dt.timedelta(days=1))})
+        stored = spark.read.parquet(store_path).filter(F.col("day").isin(read_days)).select(*METER_COLUMNS)
+        inv = inverter.filter(tf.days_filter("sample", read_days))
+        rows = recompute_days(stored, inv, touched, start, end).select(*STATUS_COLUMNS, "day")
         replace_rows(spark, rows, status_path, ["site_id", "day"], "day", replaced_keys=touched)
         touched.unpersist()
 

@@ -280,3 +280,12 @@ def test_exact_median(spark):
     got = {r.k: r.median for r in quantiles.exact_median(df, ["k"], "v").collect()}
     for k in {r[0] for r in rows}:
         assert got[k] == statistics.median([v for kk, v in rows if kk == k])
+
+
+def test_days_filter_merges_ranges(spark):
+    from sunledger.functions import timefn
+
+    days = [dt.date(2021, 1, 2), dt.date(2021, 1, 3), dt.date(2021, 1, 7)]
+    df = spark.createDataFrame([(T(2021, 1, d, 12),) for d in range(1, 10)], "sample timestamp_ntz")
+    got = sorted(r.sample.day for r in df.filter(timefn.days_filter("sample", days)).collect())
+    assert got == [2, 3, 7]
