@@ -107,31 +107,34 @@ def assemble_telegrams(chunks: DataFrame, header: str = DEFAULT_HEADER) -> DataF
     return g.select("site_id", F.col("telegram_no").cast("long").alias("telegram_no"), "lines")
 
 
-def _parsed_lines(lines: Column) -> Column:
-    """``array<struct<line_no, code, value, unit>>`` of the lines that match the data-line grammar."""
-    parsed = F.transform(
-        lines,
-        lambda line, i: F.struct(
-            (i + 1).alias("line_no"),
-            line.rlike(OBIS_PATTERN).alias("ok"),
-            F.regexp_extract(line, OBIS_PATTERN, 1).alias("code"),
-            F.regexp_extract(line, OBIS_PATTERN, 2).alias("value"),
-            F.regexp_extract(line, OBIS_PATTERN, 3).alias("unit"),
-        ),
-    )
-    return F.filter(parsed, lambda x: x["ok"])
+def _codes_and_values(lines: Column) -> tuple[Column, Column]:
+    """Per telegram, the code and the value of every line (empty where a line is not a data line).
+
+    A data line always has a non-empty code, so an empty code marks the rest.
+    """
+    codes = F.transform(lines, lambda line: F.regexp_extract(line, OBIS_PATTERN, 1))
+    values = F.transform(lines, lambda line: F.regexp_extract(line, OBIS_PATTERN, 2))
+    return codes, values
+
+
+def _first_value(codes: Column, values: Column, code: str) -> Column:
+    """Value of the first line carrying ``code``, or NULL."""
+    pos = F.array_position(codes, F.lit(code))
+    return F.when(pos > 0, F.element_at(values, pos.cast("int")))
 
 
 def extract_obis(telegrams: DataFrame) -> DataFrame:
     """One ``(code, value, unit)`` row per data line of each telegram."""
-    obs = telegrams.select("site_id", "telegram_no", F.explode(_parsed_lines(F.col("lines"))).alias("o"))
-    return obs.select(
-        "site_id", "telegram_no", F.col("o.line_no").cast("int").alias("line_no"), "o.code", "o.value", "o.unit"
+    lines = telegrams.select("site_id", "telegram_no", F.posexplode("lines").alias("pos", "line"))
+    obs = lines.select(
+        "site_id",
+        "telegram_no",
+        (F.col("pos") + 1).cast("int").alias("line_no"),
+        F.regexp_extract("line", OBIS_PATTERN, 1).alias("code"),
+        F.regexp_extract("line", OBIS_PATTERN, 2).alias("value"),
+        F.regexp_extract("line", OBIS_PATTERN, 3).alias("unit"),
     )
-
-
-def _first_value(parsed: Column, code: str) -> Column:
-    return F.try_element_at(F.filter(parsed, lambda x: x["code"] == code), F.lit(1))["value"]
+    return obs.filter(F.col("code") != "")
 
 
 def telegram_time(value: Column) -> Column:
@@ -143,16 +146,19 @@ def telegram_time(value: Column) -> Column:
 
 
 def pivot_meter(telegrams: DataFrame) -> DataFrame:
-    """One typed meter row per telegram; the first line of a repeated code wins."""
-    parsed = _parsed_lines(F.col("lines"))
+    """One typed meter row per telegram; the first line of a repeated code wins.
+
+    Each line is matched twice (code, value) in one pass over the telegram;
+    the columns are then looked up by position, with no shuffle.
+    """
+    codes, values = _codes_and_values(F.col("lines"))
     types = dict(METER_MEASURES)
+    t = telegrams.select("telegram_no", "site_id", codes.alias("_c"), values.alias("_v"))
     cols = [
-        _first_value(F.col("_p"), code).try_cast(types[name]).alias(name)
+        _first_value(F.col("_c"), F.col("_v"), code).try_cast(types[name]).alias(name)
         for code, name in CODE_COLUMNS.items()
     ]
-    out = telegrams.select("telegram_no", "site_id", parsed.alias("_p")).select(
-        "telegram_no", "site_id", telegram_time(_first_value(F.col("_p"), TIME_CODE)).alias("sample"), *cols
-    )
+    out = t.select("telegram_no", "site_id", telegram_time(_first_value(F.col("_c"), F.col("_v"), TIME_CODE)).alias("sample"), *cols)
     return out.select("telegram_no", "site_id", "sample", *[n for n, _ in METER_MEASURES])
 
 
@@ -171,15 +177,14 @@ def telegram_quality(chunks: DataFrame, header: str = DEFAULT_HEADER) -> DataFra
         F.count(F.when(F.col("line").startswith("/") & ~F.col("line").startswith(header), True)).alias("foreign_headers")
     )
     g = header_groups(chunks, header)
-    parsed = _parsed_lines(F.col("lines"))
-    mapped = F.filter(parsed, lambda x: x["code"].isin(list(CODE_COLUMNS)))
-    codes = F.transform(mapped, lambda x: x["code"])
+    codes, values = _codes_and_values(F.col("lines"))
+    mapped = F.filter(codes, lambda c: c.isin(list(CODE_COLUMNS)))
     g = g.select(
         "site_id",
         "hdr",
         "complete",
-        (F.size(F.array_distinct(codes)) < F.size(codes)).alias("repeats"),
-        telegram_time(_first_value(parsed, TIME_CODE)).isNull().alias("no_time"),
+        (F.size(F.array_distinct(mapped)) < F.size(mapped)).alias("repeats"),
+        telegram_time(_first_value(codes, values, TIME_CODE)).isNull().alias("no_time"),
     )
     per_site = g.groupBy("site_id").agg(
         F.count(F.when(F.col("complete"), True)).alias("complete"),
