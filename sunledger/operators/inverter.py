@@ -394,3 +394,12 @@ p AS (SELECT poll_id, min(site_id) AS site_id, CAST(min(received_at) AS DATE) AS
 SELECT site_id, day, count(*) AS polls, count(*) FILTER (WHERE chosen IS NULL) AS failed,
        (count(*) - count(*) FILTER (WHERE chosen IS NULL)) / count(*) AS success_rate
 FROM p GROUP BY 1, 2"""
+
+_MEASURES = [c.strip() for c in _STORED.split(",")][2:]
+
+INGEST_CONFLICTS_SQL = f"""WITH {CANDIDATES_CTE}
+SELECT c.site_id, c.sample, c.poll_id,
+       {" AND ".join(f"c.{m} IS NOT DISTINCT FROM i.{m}" for m in _MEASURES)} AS same
+FROM candidates c JOIN inverter i ON i.site_id = c.site_id AND i.sample = c.sample"""
+
+APPEND_NEW_SQL = INVERTER_CAPTURE_INGEST_SQL

@@ -292,3 +292,8 @@ f AS (SELECT * FROM p WHERE sample IS NOT NULL QUALIFY row_number() OVER (PARTIT
 SELECT f.site_id, f.sample, f.telegram_no,
        {" AND ".join(f"f.{n} IS NOT DISTINCT FROM m.{n}" for n, _ in METER_MEASURES)} AS same
 FROM f JOIN meter m ON m.site_id = f.site_id AND m.sample = f.sample"""
+
+METER_CAPTURE_INGEST_SQL = f"""WITH p AS ({PIVOT_METER_SQL}),
+f AS (SELECT * FROM p WHERE sample IS NOT NULL QUALIFY row_number() OVER (PARTITION BY site_id, sample ORDER BY telegram_no) = 1)
+SELECT {", ".join(["f.site_id", "f.sample"] + ["f." + n for n, _ in METER_MEASURES])}
+FROM f WHERE NOT EXISTS (SELECT 1 FROM meter m WHERE m.site_id = f.site_id AND m.sample = f.sample)"""

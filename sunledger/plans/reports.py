@@ -195,3 +195,19 @@ SELECT names.site_id, names.name, CASE WHEN long.value <> 0 THEN long.value END
        CASE WHEN names.name LIKE 'daily_%' THEN 'measurement' ELSE 'total_increasing' END AS state_class
 FROM names LEFT JOIN long ON long.site_id = names.site_id AND long.name = names.name
 """
+
+FLEET_DAILY_ENERGY_SQL = f"""WITH d AS ({DAILY_OUTPUT_SQL})
+SELECT day, count(*) AS sites, count(g) AS sites_with_generation, sum(g) AS g_wh, sum(e) AS e_wh, sum(c) AS c_wh
+FROM d GROUP BY day"""
+
+DAILY_FORMS_SQL = f"""WITH d AS ({DAILY_OUTPUT_SQL})
+SELECT site_id, day,
+       'd=' || d || '&g=' || coalesce(CAST(trunc(g) AS BIGINT), 0) || '&e=' || coalesce(CAST(trunc(e) AS BIGINT), 0)
+       || '&pp=' || coalesce(CAST(pp AS BIGINT), 0) || '&c=' || coalesce(CAST(trunc(c) AS BIGINT), 0) AS body
+FROM d"""
+
+DAILY_OUTPUT_UPLOAD_SQL = f"""WITH f AS ({DAILY_FORMS_SQL}), p AS (SELECT CAST(max(sample) AS DATE) AS today FROM meter)
+SELECT site_id, 'output' AS kind, CAST(strftime(day, '%Y%m%d') AS BIGINT) AS batch_no, body
+FROM f, p WHERE day BETWEEN p.today - 1 AND p.today"""
+
+SENSOR_REFRESH_SQL = SENSOR_STATES_SQL

@@ -161,3 +161,14 @@ SELECT t.*,
        CASE WHEN day_count <> 0 THEN CAST(consumption AS DOUBLE) / day_count END AS r_usage
 FROM t LEFT JOIN sites s ON s.site_id = t.site_id
 """
+
+USAGE_SUMMARY_SQL = f"""WITH u AS ({_USAGE_CTE}),
+r AS ({USAGE_RATIOS_SQL}),
+t AS ({USAGE_TOTALS_SQL})
+SELECT u.site_id, u.period, u.start, u."end", u.kwh_in, u.kwh_out, u.net_usage, u.generation, u.consumption,
+       CAST(u.day_count AS BIGINT) AS day_count, r.own_usage, r.self_suff, r.r_prod, r.r_usage
+FROM u JOIN r ON r.site_id = u.site_id AND r.period = u.period
+UNION ALL
+SELECT site_id, NULL, start, "end", kwh_in, kwh_out, net_usage, generation, consumption, day_count,
+       own_usage, self_suff, r_prod, r_usage
+FROM t"""

@@ -289,3 +289,30 @@ def test_days_filter_merges_ranges(spark):
     df = spark.createDataFrame([(T(2021, 1, d, 12),) for d in range(1, 10)], "sample timestamp_ntz")
     got = sorted(r.sample.day for r in df.filter(timefn.days_filter("sample", days)).collect())
     assert got == [2, 3, 7]
+
+
+def test_power_quantiles_rank_error(spark, folder_mid):
+    from sunledger import catalog
+
+    got = {(r.site_id, r.year, r.month): r for r in catalog.approx_power_quantiles(spark, folder_mid).collect()}
+    rows = (
+        spark.read.parquet(f"{folder_mid}/inverter.parquet")
+        .filter("power_ac > 0")
+        .select("site_id", F.year("sample").alias("y"), F.month("sample").alias("m"), "power_ac")
+        .collect()
+    )
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault((r.site_id, r.y, r.m), []).append(r.power_ac)
+    assert set(groups) == set(got)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        g = got[key]
+        assert g.readings == n
+        for q, v in ((0.5, g.p50), (0.9, g.p90), (0.99, g.p99)):
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks, (key, q, v)
+            # Integer ranks cannot come closer than 0.5 to a fractional target
+            # such as 7.5, so small groups are allowed one rank.
+            assert min(abs(rk - q * n) for rk in ranks) <= max(1.0, 0.01 * n), (key, q, v)

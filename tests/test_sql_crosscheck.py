@@ -63,6 +63,14 @@ CASES = {
     "inverter_capture_ingest": inverter.INVERTER_CAPTURE_INGEST_SQL,
     "inverter_gap_days": quality.INVERTER_GAP_DAYS_SQL,
     "meter_capture_conflicts": telegrams.METER_CAPTURE_CONFLICTS_SQL,
+    "ingest_conflicts": inverter.INGEST_CONFLICTS_SQL,
+    "append_new": inverter.APPEND_NEW_SQL,
+    "meter_capture_ingest": telegrams.METER_CAPTURE_INGEST_SQL,
+    "fleet_daily_energy": reports.FLEET_DAILY_ENERGY_SQL,
+    "daily_forms": reports.DAILY_FORMS_SQL,
+    "daily_output_upload": reports.DAILY_OUTPUT_UPLOAD_SQL,
+    "sensor_refresh": reports.SENSOR_REFRESH_SQL,
+    "usage_summary": usage.USAGE_SUMMARY_SQL,
 }
 
 
