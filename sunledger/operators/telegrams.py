@@ -18,7 +18,7 @@ Only telegram-sized groups are ever gathered into one row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions import scan
@@ -77,26 +77,37 @@ def split_lines(chunks: DataFrame) -> DataFrame:
 
 
 def header_groups(chunks: DataFrame, header: str = DEFAULT_HEADER) -> DataFrame:
-    """One row per header line: its site, line number, lines up to its first trailer, and whether one came."""
+    """One row per header line: its site, line number, whether a trailer closed it, and its lines.
+
+    Each group's first trailer comes from a window over ``(site_id, hdr)``
+    (which spills rather than holding a group in memory); only lines up to
+    that trailer are gathered, and a group without one keeps just its header
+    line, so no row ever holds more than one telegram.
+    """
     lines = split_lines(chunks)
     lines = lines.withColumn(
         "_hdr_at", F.when(F.col("line").startswith(header), F.col("line_idx"))
     )
     lines = scan.running(lines, ["site_id"], "line_idx", "_hdr_at", "hdr", "max", inclusive=True)
-    g = (
-        lines.filter(F.col("hdr").isNotNull())
-        .withColumn("_is_trailer", (F.col("line_idx") > F.col("hdr")) & F.col("line").rlike(TRAILER_PATTERN))
-        .groupBy("site_id", "hdr")
-        .agg(
-            F.min(F.when(F.col("_is_trailer"), F.col("line_idx"))).alias("trailer"),
-            F.array_sort(F.collect_list(F.struct("line_idx", "line"))).alias("_lines"),
-        )
+    is_trailer = (F.col("line_idx") > F.col("hdr")) & F.col("line").rlike(TRAILER_PATTERN)
+    group = Window.partitionBy("site_id", "hdr")
+    marked = lines.filter(F.col("hdr").isNotNull()).withColumn(
+        "trailer", F.min(F.when(is_trailer, F.col("line_idx"))).over(group)
+    )
+    kept = marked.filter(
+        (F.col("trailer").isNotNull() & (F.col("line_idx") <= F.col("trailer")))
+        | (F.col("trailer").isNull() & (F.col("line_idx") == F.col("hdr")))
+    )
+    g = kept.groupBy("site_id", "hdr").agg(
+        F.min("trailer").alias("trailer"),
+        F.array_sort(F.collect_list(F.struct("line_idx", "line"))).alias("_lines"),
     )
+    complete = F.col("trailer").isNotNull()
     return g.select(
         "site_id",
         "hdr",
-        F.col("trailer").isNotNull().alias("complete"),
-        F.transform(F.filter("_lines", lambda x: x["line_idx"] <= F.col("trailer")), lambda x: x["line"]).alias("lines"),
+        complete.alias("complete"),
+        F.when(complete, F.transform("_lines", lambda x: x["line"])).alias("lines"),
     )
 
 
