@@ -1,27 +1,10 @@
-"""Exact decimal helpers: casts, truncation and safe ratios."""
+"""Exact decimal arithmetic for report ratios."""
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sunledger.functions.timefn import col
-
-
-def dec(c: Column | str, precision: int, scale: int) -> Column:
-    return col(c).cast(f"decimal({precision},{scale})")
-
-
-def dlit(value: str | int, precision: int | None = None, scale: int | None = None) -> Column:
-    """A decimal literal, e.g. ``dlit('0.1')``."""
-    d = Decimal(str(value))
-    lit = F.lit(d)
-    if precision is not None:
-        lit = lit.cast(f"decimal({precision},{scale or 0})")
-    return lit
-
 
 def truncated_ratio(numerator: Column, denominator: Column, places: int, scale: int = 3) -> Column:
     """``numerator / denominator`` truncated toward zero to ``places`` decimals, as a double.
@@ -40,11 +23,3 @@ def truncated_ratio(numerator: Column, denominator: Column, places: int, scale:
     whole = F.when(q >= 0, F.floor(q)).otherwise(F.ceil(q))
     return whole.cast("double") / F.lit(float(10**places))
 
-
-def safe_ratio(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator`` as a double; NULL for a NULL operand or zero divisor."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
-def null_if_zero_divisor(numerator: Column, denominator: Column) -> Column:
-    return F.when(denominator != 0, numerator.cast("double") / denominator.cast("double"))

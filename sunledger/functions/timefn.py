@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 _EPOCH = dt.datetime(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
-MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
 def col(c: Column | str) -> Column:

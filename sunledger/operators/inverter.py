@@ -61,7 +61,6 @@ ABSENT_DC_VOLTS = Decimal("6553")
 ABSENT_AC_VOLTS = Decimal("6553.5")
 
 _TYPES = {"0.1": "decimal(5,1)", "0.01": "decimal(5,2)", "1": "int"}
-DECODED_FIELDS = [r[0] for r in REGISTERS]
 
 ATTEMPT_KEY = ["site_id", "poll_id", "attempt", "received_at"]
 

@@ -180,7 +180,6 @@ def fleet_daily_energy(daily: DataFrame) -> DataFrame:
 
 
 
-FRAME_REJECT_SUMMARY_OUTCOMES = ("length", "header", "crc", "clock", "status", "yield_today", "yield_total", "accepted")
 
 METER_GAP_DAYS_SQL = """
 WITH have AS (SELECT DISTINCT site_id, CAST(sample AS DATE) AS day FROM meter),

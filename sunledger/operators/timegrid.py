@@ -76,15 +76,6 @@ def with_period(readings: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFram
     return readings.select("site_id", "sample", period_label("sample", pattern).alias("period"))
 
 
-def earliest_per_minute(meter: DataFrame) -> DataFrame:
-    """The earliest meter sample of each site and calendar minute."""
-    return (
-        meter.select("site_id", "sample")
-        .withColumn("minute", tf.floor_to("sample", 60))
-        .groupBy("site_id", "minute")
-        .agg(F.min("sample").alias("minute_sample"))
-    )
-
 
 FILTER_RANGE_SQL = """
 SELECT * FROM meter
