@@ -41,11 +41,13 @@ def replace_rows(
     parts = [r[0] for r in keys.select(partition_col).distinct().collect()]
     if not parts:
         return
-    merged = new_rows
-    if path_exists(spark, path):
-        existing = spark.read.parquet(path).filter(F.col(partition_col).isin(parts))
-        keep = existing.join(keys, match_cols, "left_anti").select(*new_rows.columns)
-        merged = new_rows.unionByName(keep)
+    if not path_exists(spark, path):
+        # Nothing stored yet, so nothing is read back: write the rows directly.
+        new_rows.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        return
+    existing = spark.read.parquet(path).filter(F.col(partition_col).isin(parts))
+    keep = existing.join(keys, match_cols, "left_anti").select(*new_rows.columns)
+    merged = new_rows.unionByName(keep)
     staged = scratch_path(spark, "replace")
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staged)
     (
