@@ -119,3 +119,33 @@ def test_windows_are_partitioned(spark, folder_small):
     assert "Window [min(yield_total" in plan and "SinglePartition" not in plan
     plan = _plan(inverter.first_valid_attempt(tables.read_table(spark, folder_small, "frames")))
     assert plan.count("Exchange hashpartitioning(poll_id") == 1
+
+
+def _fmt(v, places=None):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    if v is None:
+        return ""
+    if places is None:
+        return str(v)
+    return str(Decimal(str(v)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+
+def test_status_lines_match_a_python_rendering(spark, folder_small):
+    status = catalog.status_report(spark, folder_small)
+    cons = align.interval_consumption(status)
+    lines = {(r.site_id, r.grid_sample): r.line for r in export.status_lines(status, cons).collect()}
+    c = {(r.site_id, r.grid_sample): r for r in cons.collect()}
+    rows = status.collect()
+    assert rows and len(lines) == len(rows)
+    for s in rows:
+        k = c[(s.site_id, s.grid_sample)]
+        fields = [
+            s.date.strftime("%Y%m%d"), s.time, _fmt(s.yield_wh, 3), _fmt(s.power_ac), _fmt(k.energy_wh, 3),
+            _fmt(k.power_w, 3), _fmt(s.temperature, 2),
+            "" if s.voltage_ac is None else _fmt(round(s.voltage_ac, 6), 2),
+            _fmt(s.power_dc_1), _fmt(s.power_dc_2), _fmt(s.current_dc_1, 1), _fmt(s.current_dc_2, 1),
+            _fmt(s.voltage_dc_1, 1), _fmt(s.voltage_dc_2, 1),
+        ]
+        assert lines[(s.site_id, s.grid_sample)] == ",".join(fields)
+        assert lines[(s.site_id, s.grid_sample)].count(",") == 13
