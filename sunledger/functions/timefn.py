@@ -20,7 +20,7 @@ def col(c: Column | str) -> Column:
 
 
 def epoch() -> Column:
-    return F.lit(_EPOCH).cast("timestamp_ntz")
+    return ntz(_EPOCH)
 
 
 def epoch_micros(ts: Column | str) -> Column:
@@ -33,12 +33,17 @@ def from_epoch_micros(us: Column) -> Column:
 
 
 def ntz(value: str | dt.datetime | dt.date) -> Column:
-    """A literal ``TIMESTAMP_NTZ``."""
+    """A literal ``TIMESTAMP_NTZ``.
+
+    Built from text: a Python ``datetime`` literal would be read in the local
+    time zone of the Python process, shifting the wall clock on machines not
+    set to UTC.
+    """
     if isinstance(value, str):
         value = dt.datetime.fromisoformat(value)
     elif not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
 
 
 def as_date(value: str | dt.date | dt.datetime) -> dt.date:

@@ -316,3 +316,26 @@ def test_power_quantiles_rank_error(spark, folder_mid):
             # Integer ranks cannot come closer than 0.5 to a fractional target
             # such as 7.5, so small groups are allowed one rank.
             assert min(abs(rk - q * n) for rk in ranks) <= max(1.0, 0.01 * n), (key, q, v)
+
+
+def test_wall_clock_math_ignores_the_process_time_zone(tmp_path):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    code = (
+        "import datetime as dt, sys\n"
+        f"sys.path.insert(0, {str(Path(__file__).resolve().parents[1])!r})\n"
+        "from pyspark.sql import SparkSession\n"
+        "from sunledger import session\n"
+        "from sunledger.functions import timefn as tf\n"
+        "s = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
+        "session.configure(s)\n"
+        "df = s.createDataFrame([(dt.datetime(2021, 1, 1, 9, 57, 30),)], 'sample timestamp_ntz')\n"
+        "r = df.select(tf.round_to('sample', 300).alias('a'), tf.ntz('2021-01-01 10:00:00').alias('b')).first()\n"
+        "print(r.a.isoformat(), r.b.isoformat())\n"
+    )
+    env = dict(os.environ, TZ="America/New_York")
+    out = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
+    assert out.stdout.split() == ["2021-01-01T10:00:00", "2021-01-01T10:00:00"], out.stderr[-2000:]
