@@ -55,11 +55,14 @@ CODE_COLUMNS = {
 TIME_CODE = "1.0.0"
 
 
-def split_lines(chunks: DataFrame) -> DataFrame:
-    """Every line of every site's text: ``site_id, line_idx`` (0-based) and ``line`` (one trailing CR removed)."""
+def split_lines(chunks: DataFrame, block: int = scan.DEFAULT_BLOCK) -> DataFrame:
+    """Every line of every site's text: ``site_id, line_idx`` (0-based) and ``line`` (one trailing CR removed).
+
+    ``block`` is the block size of the running counts (see ``functions.scan``).
+    """
     c = chunks.select("site_id", "seq", F.split("text", "\n", -1).alias("parts"))
     c = c.withColumn("_nl", (F.size("parts") - 1).cast("long"))
-    c = scan.running(c, ["site_id"], "seq", "_nl", "_before", "sum", inclusive=False)
+    c = scan.running(c, ["site_id"], "seq", "_nl", "_before", "sum", inclusive=False, block=block)
     pieces = c.select(
         "site_id", "seq", "_before", F.size("parts").alias("_n"), F.posexplode("parts").alias("pos", "part")
     ).withColumn("line_idx", F.col("_before") + F.col("pos"))
@@ -76,7 +79,7 @@ def split_lines(chunks: DataFrame) -> DataFrame:
     return lines.withColumn("line", stripped)
 
 
-def header_groups(chunks: DataFrame, header: str = DEFAULT_HEADER) -> DataFrame:
+def header_groups(chunks: DataFrame, header: str = DEFAULT_HEADER, block: int = scan.DEFAULT_BLOCK) -> DataFrame:
     """One row per header line: its site, line number, whether a trailer closed it, and its lines.
 
     Each group's first trailer comes from a window over ``(site_id, hdr)``
@@ -84,11 +87,11 @@ def header_groups(chunks: DataFrame, header: str = DEFAULT_HEADER) -> DataFrame:
     that trailer are gathered, and a group without one keeps just its header
     line, so no row ever holds more than one telegram.
     """
-    lines = split_lines(chunks)
+    lines = split_lines(chunks, block)
     lines = lines.withColumn(
         "_hdr_at", F.when(F.col("line").startswith(header), F.col("line_idx"))
     )
-    lines = scan.running(lines, ["site_id"], "line_idx", "_hdr_at", "hdr", "max", inclusive=True)
+    lines = scan.running(lines, ["site_id"], "line_idx", "_hdr_at", "hdr", "max", inclusive=True, block=block)
     is_trailer = (F.col("line_idx") > F.col("hdr")) & F.col("line").rlike(TRAILER_PATTERN)
     group = Window.partitionBy("site_id", "hdr")
     marked = lines.filter(F.col("hdr").isNotNull()).withColumn(
@@ -111,10 +114,10 @@ def header_groups(chunks: DataFrame, header: str = DEFAULT_HEADER) -> DataFrame:
     )
 
 
-def assemble_telegrams(chunks: DataFrame, header: str = DEFAULT_HEADER) -> DataFrame:
+def assemble_telegrams(chunks: DataFrame, header: str = DEFAULT_HEADER, block: int = scan.DEFAULT_BLOCK) -> DataFrame:
     """Complete telegrams per site, numbered 1, 2, ... in text order, lines from header to trailer."""
-    g = header_groups(chunks, header).filter("complete").withColumn("_one", F.lit(1).cast("long"))
-    g = scan.running(g, ["site_id"], "hdr", "_one", "telegram_no", "sum", inclusive=True)
+    g = header_groups(chunks, header, block).filter("complete").withColumn("_one", F.lit(1).cast("long"))
+    g = scan.running(g, ["site_id"], "hdr", "_one", "telegram_no", "sum", inclusive=True, block=block)
     return g.select("site_id", F.col("telegram_no").cast("long").alias("telegram_no"), "lines")
 
 

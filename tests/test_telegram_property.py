@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from sunledger.operators import telegrams
 from sunledger.sources import schemas
 
@@ -32,7 +34,8 @@ def brute_force(text: str, header: str):
     return out
 
 
-def test_random_texts_and_cuts(spark):
+@pytest.mark.parametrize("block", [8, 1 << 16])
+def test_random_texts_and_cuts(spark, block):
     rnd = random.Random(11)
     rows, want = [], {}
     for site in range(30):
@@ -45,7 +48,7 @@ def test_random_texts_and_cuts(spark):
     rnd.shuffle(rows)
     chunks = spark.createDataFrame(rows, schemas.CHUNKS)
     got = {}
-    for r in telegrams.assemble_telegrams(chunks).collect():
+    for r in telegrams.assemble_telegrams(chunks, block=block).collect():
         got.setdefault(r.site_id, {})[r.telegram_no] = list(r.lines)
     for site, expected in want.items():
         numbered = got.get(site, {})
