@@ -100,6 +100,9 @@ def test_range_filters_reach_the_scan(spark, folder_small):
     inv = tables.read_table(spark, folder_small, "inverter")
     plan = _plan(align.status_report(meter, inv, "2021-06-01 10:00:00", "2021-06-01 11:00:00"))
     assert "PushedFilters: [IsNotNull(sample), GreaterThanOrEqual(sample" in plan
+    # Every scan of the range report is cut on sample: meter rows, the baseline day and whole inverter days.
+    scans = [ln for ln in plan.splitlines() if "FileScan parquet" in ln]
+    assert scans and all("GreaterThanOrEqual(sample" in ln and "LessThan" in ln for ln in scans), scans
     plan = _plan(counters.counter_deltas(meter, "2021-01-01", "2021-12-31"))
     assert "LessThan(sample" in plan
     assert "ReadSchema: struct<site_id:bigint,sample:timestamp_ntz,kwh_in_1" in plan and "voltage_l1" not in plan
