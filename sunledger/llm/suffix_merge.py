@@ -1,7 +1,7 @@
 """Long byte strings that repeat across documents, by merging sorted suffixes.
 
 A suffix starts on each path of 200-byte windows (see word_repeats), about one
-in eighty bytes.  Its name has 16 bytes: the hash of the path's seed, then that
+in sixty bytes.  Its name has 16 bytes: the hash of the path's seed, then that
 of its whole content.  Only equality matters here, so suffixes are sorted by
 name.  Every task sorts its suffixes into runs and sends them front-coded: each
 name without the bytes it shares with the one before.  The receiving tasks merge
@@ -28,7 +28,7 @@ from sunledger.llm.staging import documents, staged
 from sunledger.llm.word_repeats import covered, matching_windows, paths, with_runs
 
 WINDOW = 200
-SEED = 48
+SEED = 80
 NAME = 16
 RUN_SUFFIXES = 1 << 20
 

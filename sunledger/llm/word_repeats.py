@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm import words
+from sunledger.llm.groups import whole_groups
 from sunledger.llm.staging import documents, staged
 
 WINDOW = 35
@@ -79,34 +80,59 @@ def read_paths(docs: DataFrame, items: Items, window: int, seed: int) -> DataFra
     return docs.mapInArrow(read, "doc_id long, first int, count int, seed long, content long")
 
 
-def _windows_of(docs: DataFrame, branching: DataFrame, items: Items, window: int) -> DataFrame:
-    """Hash and coordinates of every window of the branching paths."""
+def _send_windows(docs: DataFrame, branching: DataFrame, items: Items, window: int, parts: int) -> DataFrame:
+    """Every window of the branching paths, as blocks of hashes and coordinates for ``parts`` ranges of hashes.
+
+    Of equal windows in one block only the first is sent by its hash, so a very
+    common window reaches its range once for each block.  All of them are known to
+    match and travel without a hash.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch.filter(batch["spans"].is_valid())
+            ids = wanted["doc_id"].to_numpy()
             for texts in words.chunks(wanted["text"]):
                 values, offsets = items(texts)
                 spans = wanted["spans"].slice(texts.first, len(offsets) - 1)
                 lengths = np.diff(spans.offsets.to_numpy())
-                first, count = (spans.flatten().field(i).to_numpy() for i in (0, 1))
+                first, count = (spans.flatten().field(i).to_numpy().astype(np.int64) for i in (0, 1))
                 doc = np.repeat(np.repeat(np.arange(len(lengths)), lengths), count)
-                start = np.repeat(first - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum()) if len(count) else np.zeros(0, np.int64)
+                start = np.repeat(first - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(count.sum())
                 at = offsets[doc] + start
-                hashes = words.span_hashes(values, at, at + window)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), wanted["doc_id"].take(pa.array(doc + texts.first)), pa.array(start, pa.int32())], ["hash", "doc_id", "first"]
-                )
+                hashes, order, kind, times = np.unique(words.span_hashes(values, at, at + window), return_index=True, return_inverse=True, return_counts=True)
+                places = np.stack([ids[doc + texts.first], start], axis=1).astype("<i8")
+                part = ((hashes >> np.uint64(40)) * np.uint64(parts)) >> np.uint64(24)
+                cuts = np.searchsorted(part, np.arange(parts + 1))
+                rows = [(i, hashes[a:b].tobytes(), places[order[a:b]].tobytes()) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+                more = places[times[kind] > 1]
+                if len(more):
+                    rows.append((int(hashes[0] % np.uint64(parts)), b"", more.tobytes()))
+                part, names, where = zip(*rows)
+                yield pa.RecordBatch.from_arrays([pa.array(part, pa.int32()), pa.array(names, pa.binary()), pa.array(where, pa.binary())], ["part", "hashes", "places"])
 
     spans = branching.groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("spans"))
-    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(read, "hash long, doc_id long, first int")
+    return docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(read, "part int, hashes binary, places binary")
 
 
 def matching_windows(docs: DataFrame, branching: DataFrame, items: Items, window: int) -> DataFrame:
     """``doc_id``, ``first`` and ``count`` (1) of the windows of branching paths that occur in more than one of them."""
-    windows = staged(_windows_of(docs, branching, items, window), "windows")
-    again = windows.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1").select("hash")
-    return windows.join(again, "hash").select("doc_id", "first", F.lit(1).alias("count"))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, "part"):
+            for start, end in zip(cuts[:-1], cuts[1:]):
+                rows = table.slice(start, end - start)
+                named = [i for i, h in enumerate(rows["hashes"]) if len(h.as_py())]
+                places = [np.frombuffer(p.as_py(), "<i8").reshape(-1, 2) for p in rows["places"]]
+                hashes = np.concatenate([np.frombuffer(rows["hashes"][i].as_py(), np.uint64) for i in named] or [np.zeros(0, np.uint64)])
+                _, kind, times = np.unique(hashes, return_inverse=True, return_counts=True)
+                hit = np.concatenate([places[i] for i in named] or [np.zeros((0, 2), np.int64)])[times[kind] > 1]
+                doc, first = np.concatenate([hit, *(p for i, p in enumerate(places) if i not in set(named))]).T
+                yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(first.astype(np.int32)), pa.array(np.ones(len(doc), np.int32))], ["doc_id", "first", "count"])
+
+    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = _send_windows(docs, branching, items, window, parts)
+    return staged(sent.repartition("part").sortWithinPartitions("part").mapInArrow(read, "doc_id long, first int, count int"), "matching-windows")
 
 
 def with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
