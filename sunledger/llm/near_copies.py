@@ -34,7 +34,7 @@ SAMPLES = 512
 SKETCH_BITS = 1024
 PERCENT = 80
 LEAST_ESTIMATE = PERCENT / 100 - 0.1
-BLOCK = 256
+BLOCK = 1024
 
 _FACTORS = words.mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -69,7 +69,9 @@ def odd_sketch(hashes: np.ndarray) -> tuple[bytes, int]:
 
 def _estimates(sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Similarity of all pairs of one small block."""
-    differ = np.bitwise_count(sketches[:, None, :] ^ sketches[None, :, :]).sum(axis=2, dtype=np.int64)
+    differ = np.zeros((len(sizes), len(sizes)), np.int16)
+    for column in sketches.T:
+        differ += np.bitwise_count(column[:, None] ^ column[None, :])
     apart = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * differ / SKETCH_BITS, 1e-3))
     return (sizes[:, None] + sizes[None, :] - apart) / 2 / np.maximum(sizes[:, None], sizes[None, :])
 

@@ -65,7 +65,8 @@ def paths(values: np.ndarray, offsets: np.ndarray, window: int, seed: int) -> tu
     start = np.flatnonzero(new & inside)
     ends = np.flatnonzero(np.r_[(new | ~inside)[1:], True])
     end = ends[np.searchsorted(ends, start)] + 1
-    return doc[start], start - offsets[doc[start]], end - start, seeds[place[start]], words.span_hashes(values, start, end + window - 1)
+    lowest = words.mix(seeds[place[start]])  # the lowest hashes are all small; spread them out again
+    return doc[start], start - offsets[doc[start]], end - start, lowest, words.span_hashes(values, start, end + window - 1)
 
 
 def read_paths(docs: DataFrame, items: Items, window: int, seed: int) -> DataFrame:
