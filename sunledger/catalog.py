@@ -97,7 +97,7 @@ def prior_day_baseline(spark, folder):
 
 
 def daily_generation(spark, folder):
-    return counters.daily_generation(counters.rebase_daily_yield(_t(spark, folder, "inverter")))
+    return counters.repaired_daily_generation(_t(spark, folder, "inverter"))
 
 
 def period_generation(spark, folder):
@@ -337,7 +337,8 @@ def daily_forms(spark, folder):
 
 
 def status_upload(spark, folder):
-    return jobs.status_requests(_t(spark, folder, "meter"), _t(spark, folder, "inverter"))
+    """Upload requests for the hour up to the latest meter reading."""
+    return jobs.status_requests(_t(spark, folder, "meter"), _t(spark, folder, "inverter"), as_of=latest_meter_sample(spark, folder))
 
 
 def daily_output_upload(spark, folder):
@@ -354,7 +355,7 @@ def write_outbox(spark, folder):
         "site_id", F.lit(export.OUTPUT_KIND).alias("kind"),
         F.date_format("day", "yyyyMMdd").cast("long").alias("batch_no"), "body",
     )
-    return status_upload(spark, folder).unionByName(daily)
+    return jobs.status_requests(_t(spark, folder, "meter"), _t(spark, folder, "inverter")).unionByName(daily)
 
 
 def sensor_refresh(spark, folder):
@@ -410,9 +411,11 @@ def stream_status(spark, folder):
 def stream_daily_counters(spark, folder):
     """Replay the meter readings as a stream; live per-site, per-day counter extremes (lateness covers the data)."""
     session.configure(spark)
+    first, last = _t(spark, folder, "meter").agg(F.min("sample"), F.max("sample")).first()
+    lateness = f"{(last - first).days + 1 if first else 1} days"
     base = session.scratch_path(spark, "stream-counters")
     q = stream_counters.start_daily_counters(
-        spark, tables.stream_table(spark, folder, "meter"), f"{base}/table", f"{base}/checkpoint", "1200 days"
+        spark, tables.stream_table(spark, folder, "meter"), f"{base}/table", f"{base}/checkpoint", lateness
     )
     q.awaitTermination()
     return spark.read.parquet(f"{base}/table").select(*stream_counters.COUNTER_COLUMNS)

@@ -110,29 +110,10 @@ def time_range_filter(ts: Column | str, start=None, end=None) -> Column:
     return cond
 
 
-def days_filter(ts: Column | str, days, max_ranges: int = 16) -> Column:
-    """A pruning filter keeping at least the rows whose ``date(ts)`` is in ``days``.
+def days_filter(ts: Column | str, days) -> Column:
+    """A pruning filter from the first to the last of ``days``, for Parquet statistics and date partitions.
 
-    Consecutive days merge into ranges written on the bare column, so Parquet
-    statistics and date partitions prune the scan.  Beyond ``max_ranges``
-    ranges it keeps the one range from the first to the last day instead
-    (a superset, so callers still select the exact days afterwards).
+    It keeps days in between too, so callers select the exact days afterwards.
     """
     ordered = sorted({as_date(d) for d in days})
-    if not ordered:
-        return F.lit(False)
-    ranges = []
-    lo = prev = ordered[0]
-    for d in ordered[1:] + [None]:
-        if d is not None and d == prev + dt.timedelta(days=1):
-            prev = d
-            continue
-        ranges.append((lo, prev))
-        if d is not None:
-            lo = prev = d
-    if len(ranges) > max_ranges:
-        return day_range_filter(ts, ordered[0], ordered[-1])
-    cond = day_range_filter(ts, *ranges[0])
-    for r in ranges[1:]:
-        cond = cond | day_range_filter(ts, *r)
-    return cond
+    return day_range_filter(ts, ordered[0], ordered[-1]) if ordered else F.lit(False)

@@ -112,6 +112,19 @@ def daily_generation(fixed: DataFrame) -> DataFrame:
     )
 
 
+def repaired_daily_generation(inverter: DataFrame) -> DataFrame:
+    """``daily_generation`` of the repaired readings, from stored ones.
+
+    A day's largest repaired yield is its highest lifetime counter minus its
+    lowest, so the readings combine before they are shuffled.
+    """
+    return inverter.groupBy("site_id", F.to_date("sample").alias("day")).agg(
+        (F.max("yield_total") - F.min("yield_total")).cast("decimal(10,1)").alias("yield_today"),
+        F.max("sample").alias("last_sample"),
+        F.max("power_ac").alias("peak_power_ac"),
+    )
+
+
 def period_generation(inverter: DataFrame, start_date=None, end_date=None, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Sum of daily repaired maxima per site and period (period of each day's last sample).
 
@@ -119,7 +132,7 @@ def period_generation(inverter: DataFrame, start_date=None, end_date=None, patte
     as repairing everything and then keeping the days in range.
     """
     days = inverter.filter(tf.day_range_filter("sample", start_date, end_date))
-    daily = daily_generation(rebase_daily_yield(days))
+    daily = repaired_daily_generation(days)
     return daily.groupBy("site_id", period_label("last_sample", pattern).alias("period")).agg(
         F.sum("yield_today").alias("generation")
     )

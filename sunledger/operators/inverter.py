@@ -75,7 +75,8 @@ def _decoded(hx: Column, name: str, offset: int, nbytes: int, scale: str) -> Col
 
 def _device_time(hx: Column) -> Column:
     b = [fx.byte_at(hx, CLOCK_OFFSET + i) for i in range(6)]
-    return F.try_make_timestamp_ntz(b[0] + 2000, b[1], b[2], b[3], b[4], b[5])
+    # second 60 would roll over into the next minute
+    return F.when(b[5] < 60, F.try_make_timestamp_ntz(b[0] + 2000, b[1], b[2], b[3], b[4], b[5]))
 
 
 def _status_name(code: Column) -> Column:

@@ -9,6 +9,7 @@ from sunledger.functions.quantiles import exact_median
 from sunledger.operators import inverter as inv
 from sunledger.operators.counters import period_yield
 from sunledger.sources.schemas import INVERTER_MEASURES, METER_COUNTERS
+from sunledger.session import scratch_path
 
 
 def frame_reject_summary(frames: DataFrame) -> DataFrame:
@@ -31,8 +32,10 @@ def device_clock_drift(frames: DataFrame) -> DataFrame:
     large number of attempts is never gathered into one task.
     """
     a = inv.checked_attempts(frames).filter(F.col("outcome") == "accepted")
-    # The drift column is read by several passes; keep it rather than decode the frames again.
-    d = a.select("site_id", F.timestamp_diff("MICROSECOND", F.col("received_at"), F.col("device_time")).alias("drift_us")).persist()
+    # The drift column is read by several passes; store it rather than decode the frames again.
+    spark, path = frames.sparkSession, scratch_path(frames.sparkSession, "clock-drift")
+    a.select("site_id", F.timestamp_diff("MICROSECOND", F.col("received_at"), F.col("device_time")).alias("drift_us")).write.parquet(path)
+    d = spark.read.schema("site_id long, drift_us long").parquet(path)
     stats = d.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("readings"),
         (F.min("drift_us") / 1e6).alias("min_drift_s"),

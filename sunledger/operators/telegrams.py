@@ -156,7 +156,7 @@ def telegram_time(value: Column) -> Column:
     part = [F.substring(value, 1 + 2 * i, 2).try_cast("int") for i in range(6)]
     full = F.length(value) >= 12
     ts = F.try_make_timestamp_ntz(part[0] + 2000, part[1], part[2], part[3], part[4], part[5])
-    return F.when(full & F.substring(value, 1, 12).rlike(r"^[0-9]{12}$"), ts)
+    return F.when(full & (part[5] < 60) & F.substring(value, 1, 12).rlike(r"^[0-9]{12}$"), ts)
 
 
 def pivot_meter(telegrams: DataFrame) -> DataFrame:

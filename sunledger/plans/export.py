@@ -78,12 +78,12 @@ def daily_forms(daily: DataFrame) -> DataFrame:
 
 
 def export_json(readings: DataFrame) -> DataFrame:
-    """One JSON record per stored reading; time as text, measures as numbers."""
+    """One JSON record per stored reading; time as text, measures as numbers or null."""
     fmt = F.when(
         F.date_format("sample", "SSSSSS") == "000000", F.date_format("sample", "yyyy-MM-dd HH:mm:ss")
     ).otherwise(F.date_format("sample", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
     cols = [fmt.alias("sample") if c == "sample" else F.col(c) for c in readings.columns]
-    return readings.select("site_id", "sample", F.to_json(F.struct(*cols)).alias("json"))
+    return readings.select("site_id", "sample", F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}).alias("json"))
 
 
 def write_json(readings: DataFrame, path: str) -> None:

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import timefn as tf
 from sunledger.operators.counters import (
-    daily_generation,
+    repaired_daily_generation,
     generation_today,
     meter_today,
     period_yield,
     prior_day_baseline,
-    rebase_daily_yield,
 )
 from sunledger.sources.schemas import METER_COUNTERS
 
@@ -36,7 +35,7 @@ def daily_output(meter: DataFrame, inverter: DataFrame, start_date=None, end_dat
     base = prior_day_baseline(meter.filter(tf.day_range_filter("sample", b_lo, b_hi))).select(
         "site_id", "day", F.col("kwh_in").alias("b_in"), F.col("kwh_out").alias("b_out")
     )
-    gen = daily_generation(rebase_daily_yield(inverter.filter(tf.day_range_filter("sample", start_date, end_date))))
+    gen = repaired_daily_generation(inverter.filter(tf.day_range_filter("sample", start_date, end_date)))
     j = mday.join(base, ["site_id", "day"], "inner").join(
         gen.select("site_id", "day", F.col("yield_today").alias("gen"), "peak_power_ac"), ["site_id", "day"], "left"
     )

@@ -30,8 +30,12 @@ STATUS_COLUMNS = [
 
 
 def recompute_days(meter: DataFrame, inverter: DataFrame, touched: DataFrame, start=None, end=None) -> DataFrame:
-    """Status rows of the touched ``(site_id, day)`` slots, from the readings of those days and the day before."""
-    need = touched.unionByName(touched.select("site_id", F.date_add("day", -1).alias("day"))).distinct()
+    """Status rows of the touched ``(site_id, day)`` slots, from the readings of those days and two days before.
+
+    A midnight slot can take its meter reading from minutes before midnight, and
+    that reading's baseline is the close of the day before.
+    """
+    need = touched.select("site_id", F.explode(F.array(*[F.date_add("day", -n) for n in range(3)])).alias("day")).distinct()
     m = meter.withColumn("day", F.to_date("sample")).join(need, ["site_id", "day"], "left_semi").drop("day")
     i = inverter.withColumn("day", F.to_date("sample")).join(need, ["site_id", "day"], "left_semi").drop("day")
     rows = status_report(m, i, start, end).withColumn("day", F.to_date("slot"))
@@ -64,12 +68,12 @@ def start_status(
             .parquet(store_path)
         )
         days = batch.select("site_id", F.to_date("sample").alias("day")).distinct()
-        touched = days.unionByName(days.select("site_id", F.date_add("day", 1).alias("day"))).distinct().persist()
+        touched = days.select("site_id", F.explode(F.array(*[F.date_add("day", n) for n in range(3)])).alias("day")).distinct().persist()
         wanted = [r[0] for r in touched.select("day").distinct().collect()]
         if not wanted:
             touched.unpersist()
             return
-        read_days = sorted({d for w in wanted for d in (w, w - dt.timedelta(days=1))})
+        read_days = sorted({d for w in wanted for d in (w - dt.timedelta(days=n) for n in range(3))})
         stored = spark.read.parquet(store_path).filter(F.col("day").isin(read_days)).select(*METER_COLUMNS)
         inv = inverter.filter(tf.days_filter("sample", read_days))
         rows = recompute_days(stored, inv, touched, start, end).select(*STATUS_COLUMNS, "day")

@@ -339,3 +339,17 @@ def test_wall_clock_math_ignores_the_process_time_zone(tmp_path):
     env = dict(os.environ, TZ="America/New_York")
     out = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
     assert out.stdout.split() == ["2021-01-01T10:00:00", "2021-01-01T10:00:00"], out.stderr[-2000:]
+
+
+def test_second_sixty_is_no_time(spark):
+    from sunledger.operators.telegrams import telegram_time
+
+    rows = spark.createDataFrame([("230601101560S",), ("230601101559S",)], "v string")
+    assert [r[0] is None for r in rows.select(telegram_time(F.col("v"))).collect()] == [True, False]
+
+
+def test_json_keeps_null_measures(spark):
+    from sunledger.plans.export import export_json
+
+    row = spark.sql("SELECT 1L AS site_id, TIMESTAMP_NTZ'2023-01-01 00:00:00' AS sample, CAST(NULL AS INT) AS power_ac")
+    assert '"power_ac":null' in export_json(row).first()["json"]
