@@ -9,8 +9,8 @@ differ estimate high similarities far better than the bands do.
 Only components are asked for, so not every similar pair needs a look.  Within
 a band bucket the pairs that span it at the highest estimates are compared on
 their full sets: if any chain of links joins two documents, a chain of those
-does.  Estimates err a little, so passes over pairs that are still apart follow
-until one finds no new link.
+does.  Estimates err a little, so further passes compare pairs that are still
+apart, twice as many each time, until no likely pair is left untried.
 """
 
 from __future__ import annotations
@@ -104,8 +104,8 @@ def _prints(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, schema)
 
 
-def _spanning_pairs(group: dict[str, np.ndarray]) -> list[tuple[int, int]]:
-    """Pairs of a block that join its components at the highest estimates."""
+def _spanning_pairs(group: dict[str, np.ndarray], forests: int) -> list[tuple[int, int]]:
+    """Pairs of a block that join its components at the highest estimates, ``forests`` times over with no pair twice."""
     ids, label = group["doc_id"], group["component"]
     sketches = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(ids), -1)
     likeness = _estimates(sketches, group["sample"].astype(float))
@@ -115,24 +115,36 @@ def _spanning_pairs(group: dict[str, np.ndarray]) -> list[tuple[int, int]]:
             other = np.isin(ids, tried)
             likeness[i, other] = likeness[other, i] = -1
     likeness[label[:, None] == label[None, :]] = 9
-    pairs, best, origin = [], likeness[0].copy(), np.zeros(len(ids), np.int64)
-    done = np.zeros(len(ids), bool)
+    pairs = []
+    for _ in range(forests):
+        if not ((likeness >= 0) & (likeness < 9)).any():
+            break
+        for i, j in _spanning_forest(likeness):
+            pairs.append((int(max(ids[i], ids[j])), int(min(ids[i], ids[j]))))
+            likeness[i, j] = likeness[j, i] = -1
+    return pairs
+
+
+def _spanning_forest(likeness: np.ndarray) -> list[tuple[int, int]]:
+    """The likeliest pairs that join all rows as far as pairs go; 9 stands for joined already, -1 for no pair."""
+    pairs, best, origin = [], likeness[0].copy(), np.zeros(len(likeness), np.int64)
+    done = np.zeros(len(likeness), bool)
     done[0] = True
-    for _ in range(len(ids) - 1):
+    for _ in range(len(likeness) - 1):
         i = int(np.where(done, -2, best).argmax())
         if 0 <= best[i] < 9:
-            pairs.append((int(max(ids[i], ids[origin[i]])), int(min(ids[i], ids[origin[i]]))))
+            pairs.append((i, int(origin[i])))
         done[i] = True
         nearer = likeness[i] > best
         best[nearer], origin[nearer] = likeness[i][nearer], i
     return pairs
 
 
-def _propose(units: DataFrame) -> DataFrame:
+def _propose(units: DataFrame, forests: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, "unit"):
             columns = {c: table[c].to_numpy() for c in ("doc_id", "component", "sketch", "sample", "tried")}
-            pairs = {p for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1 for p in _spanning_pairs({c: v[a:b] for c, v in columns.items()})}
+            pairs = {p for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1 for p in _spanning_pairs({c: v[a:b] for c, v in columns.items()}, forests)}
             a, b = zip(*pairs) if pairs else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -186,7 +198,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     others = live.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     units = others.select("doc_id", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
-    tried = found = None
+    tried, found, forests = None, None, 1
     while True:
         nodes = classes.select("doc_id", "sketch", "sample")
         if tried is None:
@@ -195,13 +207,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
             lists = tried.filter("not linked").groupBy(F.col("a").alias("doc_id")).agg(F.collect_set("b").alias("tried"))
             nodes = nodes.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
             nodes = nodes.join(lists, "doc_id", "left")
-        result = staged(_confirmed(staged(_propose(units.join(nodes, "doc_id")), "near-pairs"), sets), "near-links")
-        new = result.filter("linked").count()
-        tried = result if tried is None else tried.unionByName(result)
-        if found is None or new:
-            found = components(tried.filter("linked").select("a", "b"))
-        if not new:
+        pairs = staged(_propose(units.join(nodes, "doc_id"), forests), "near-pairs")
+        if tried is not None and pairs.isEmpty():
             break
+        result = staged(_confirmed(pairs, sets), "near-links")
+        tried = result if tried is None else tried.unionByName(result)
+        found = components(tried.filter("linked").select("a", "b"))
+        forests *= 2
     of_class = classes.join(found, classes["doc_id"] == found["id"], "left").select("digest", F.coalesce("component", "doc_id").alias("of_class"))
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("of_class")).otherwise(F.col("doc_id"))
     return (
