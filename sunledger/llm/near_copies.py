@@ -9,8 +9,8 @@ differ estimate high similarities far better than the bands do.
 Only components are asked for, so not every similar pair needs a look.  Within
 a band bucket the pairs that span it at the highest estimates are compared on
 their full sets: if any chain of links joins two documents, a chain of those
-does.  Estimates err a little, so further passes compare pairs that are still
-apart, twice as many each time, until no likely pair is left untried.
+does.  Estimates err a little, so further passes span what is still apart, and
+once those find little, the last one compares every likely pair that is left.
 """
 
 from __future__ import annotations
@@ -104,9 +104,11 @@ def _prints(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, schema)
 
 
-def _spanning_pairs(group: dict[str, np.ndarray], forests: int) -> list[tuple[int, int]]:
-    """Pairs of a block that join its components at the highest estimates, ``forests`` times over with no pair twice."""
+def _likely_pairs(group: dict[str, np.ndarray], every: bool) -> Iterator[tuple[int, int]]:
+    """Untried likely pairs between a block's components: ``every`` one, or those that join them at the highest estimates."""
     ids, label = group["doc_id"], group["component"]
+    if (label == label[0]).all():
+        return
     sketches = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(ids), -1)
     likeness = _estimates(sketches, group["sample"].astype(float))
     likeness[likeness < LEAST_ESTIMATE] = -1
@@ -115,14 +117,10 @@ def _spanning_pairs(group: dict[str, np.ndarray], forests: int) -> list[tuple[in
             other = np.isin(ids, tried)
             likeness[i, other] = likeness[other, i] = -1
     likeness[label[:, None] == label[None, :]] = 9
-    pairs = []
-    for _ in range(forests):
-        if not ((likeness >= 0) & (likeness < 9)).any():
-            break
-        for i, j in _spanning_forest(likeness):
-            pairs.append((int(max(ids[i], ids[j])), int(min(ids[i], ids[j]))))
-            likeness[i, j] = likeness[j, i] = -1
-    return pairs
+    likely = (likeness >= 0) & (likeness < 9)
+    if likely.any():
+        for i, j in np.argwhere(np.triu(likely)) if every else _spanning_forest(likeness):
+            yield int(max(ids[i], ids[j])), int(min(ids[i], ids[j]))
 
 
 def _spanning_forest(likeness: np.ndarray) -> list[tuple[int, int]]:
@@ -140,11 +138,11 @@ def _spanning_forest(likeness: np.ndarray) -> list[tuple[int, int]]:
     return pairs
 
 
-def _propose(units: DataFrame, forests: int) -> DataFrame:
+def _propose(units: DataFrame, every: bool) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, "unit"):
             columns = {c: table[c].to_numpy() for c in ("doc_id", "component", "sketch", "sample", "tried")}
-            pairs = {p for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1 for p in _spanning_pairs({c: v[a:b] for c, v in columns.items()}, forests)}
+            pairs = {p for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1 for p in _likely_pairs({c: v[a:b] for c, v in columns.items()}, every)}
             a, b = zip(*pairs) if pairs else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -197,8 +195,10 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     others = live.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    units = others.select("doc_id", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("unit"))
-    tried, found, forests = None, None, 1
+    unit = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    units = others.select("doc_id", unit.alias("unit"), (F.col("own") == F.col("other")).alias("one_block"))
+    blocks = units.filter("one_block")
+    tried, found, every = None, None, False
     while True:
         nodes = classes.select("doc_id", "sketch", "sample")
         if tried is None:
@@ -207,13 +207,15 @@ def near_copies(docs: DataFrame) -> DataFrame:
             lists = tried.filter("not linked").groupBy(F.col("a").alias("doc_id")).agg(F.collect_set("b").alias("tried"))
             nodes = nodes.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
             nodes = nodes.join(lists, "doc_id", "left")
-        pairs = staged(_propose(units.join(nodes, "doc_id"), forests), "near-pairs")
-        if tried is not None and pairs.isEmpty():
+        spanned = blocks if tried is None else units
+        result = staged(_confirmed(staged(_propose(spanned.join(nodes, "doc_id"), every), "near-pairs"), sets), "near-links")
+        pairs, links = result.agg(F.count("*"), F.count_if("linked")).first()
+        if links or found is None:
+            found = components((result if tried is None else tried.unionByName(result)).filter("linked").select("a", "b"))
+        if every or (tried is not None and not pairs):
             break
-        result = staged(_confirmed(pairs, sets), "near-links")
+        every = tried is not None and links * 10 <= pairs
         tried = result if tried is None else tried.unionByName(result)
-        found = components(tried.filter("linked").select("a", "b"))
-        forests *= 2
     of_class = classes.join(found, classes["doc_id"] == found["id"], "left").select("digest", F.coalesce("component", "doc_id").alias("of_class"))
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("of_class")).otherwise(F.col("doc_id"))
     return (
