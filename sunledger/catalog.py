@@ -155,7 +155,15 @@ def decode_frames(spark, folder):
 
 
 def screen_readings(spark, folder):
-    return inverter.screen_readings(_t(spark, folder, "frames"))
+    """Screen the decoded readings; accepted and quarantined ones are stored apart."""
+    rows = inverter.screen_readings(_t(spark, folder, "frames")).withColumn("accepted", F.col("quarantine_reason").isNull())
+    path = session.scratch_path(spark, "screened")
+    rows.write.partitionBy("accepted").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).drop("accepted")
+
+
+def signed_temperature(spark, folder):
+    return inverter.signed_temperature(_t(spark, folder, "inverter"))
 
 
 def first_valid_attempt(spark, folder):
@@ -258,6 +266,10 @@ def daily_output(spark, folder):
     return reports.daily_output(_t(spark, folder, "meter"), _t(spark, folder, "inverter"))
 
 
+def daily_self_consumption(spark, folder):
+    return usage.daily_self_consumption(daily_output(spark, folder))
+
+
 def year_over_year(spark, folder):
     return reports.year_over_year(_t(spark, folder, "inverter"), _t(spark, folder, "sites"), 2021, 2022)
 
@@ -297,24 +309,33 @@ def telegram_quality(spark, folder):
 # -- ingest -----------------------------------------------------------------------------------
 
 def inverter_capture_ingest(spark, folder):
-    """Rows the inverter ingest would append (the stored table here is read-only)."""
-    return ingest.inverter_rows_to_append(_t(spark, folder, "frames"), _t(spark, folder, "inverter"))
+    """Ingest the captured datagrams into a new table beside the stored one; the appended rows."""
+    frames, stored = _t(spark, folder, "frames"), _t(spark, folder, "inverter")
+    base = session.scratch_path(spark, "inverter-ingest")
+    return ingest.run_inverter_ingest(spark, frames, f"{base}/inverter", f"{base}/quarantine", f"{base}/failed", stored)
 
 
 def meter_capture_ingest(spark, folder):
-    """Rows the meter ingest would append (the stored table here is read-only)."""
-    return ingest.meter_rows_to_append(_t(spark, folder, "chunks"), _t(spark, folder, "meter"))
+    """Ingest the serial text into a new table beside the stored one; the appended rows."""
+    chunks, stored = _t(spark, folder, "chunks"), _t(spark, folder, "meter")
+    base = session.scratch_path(spark, "meter-ingest")
+    return ingest.run_meter_ingest(spark, chunks, f"{base}/meter", f"{base}/quarantine", f"{base}/unmapped", stored=stored)
 
 
 def append_new(spark, folder):
     """Insert-if-absent of the captured inverter readings into the stored inverter table."""
     incoming = inverter.capture_candidates(_t(spark, folder, "frames"))
     rows = ingest.append_new(incoming, _t(spark, folder, "inverter"), ["poll_id", "attempt"])
-    return rows.select(*[c for c in incoming.columns if c not in ("poll_id", "attempt")])
+    rows = rows.select(*[c for c in incoming.columns if c not in ("poll_id", "attempt")])
+    return ingest.append_rows(spark, rows, session.scratch_path(spark, "appended"))
 
 
 def export_json(spark, folder):
-    return export.export_json(_t(spark, folder, "inverter"))
+    """Write the stored inverter readings as JSON lines; the records as read back, with their keys."""
+    readings, path = _t(spark, folder, "inverter"), session.scratch_path(spark, "json")
+    export.write_json(readings, path)
+    field = lambda name, kind: F.get_json_object("value", f"$.{name}").cast(kind).alias(name)
+    return spark.read.text(path).select(field("site_id", "long"), field("sample", "timestamp_ntz"), F.col("value").alias("json"))
 
 
 # -- uploads and dashboard ----------------------------------------------------------------------
@@ -337,31 +358,32 @@ def daily_forms(spark, folder):
 
 
 def status_upload(spark, folder):
-    """Upload requests for the hour up to the latest meter reading."""
-    return jobs.status_requests(_t(spark, folder, "meter"), _t(spark, folder, "inverter"), as_of=latest_meter_sample(spark, folder))
+    """Store the upload requests for the hour up to the latest meter reading in an outbox."""
+    as_of, box = latest_meter_sample(spark, folder), session.scratch_path(spark, "outbox")
+    return jobs.run_status_upload(spark, _t(spark, folder, "meter"), _t(spark, folder, "inverter"), box, as_of=as_of)
 
 
 def daily_output_upload(spark, folder):
-    return jobs.output_requests(_t(spark, folder, "meter"), _t(spark, folder, "inverter"), latest_meter_sample(spark, folder))
+    """Store the daily forms of the latest meter reading's day and the day before in an outbox."""
+    as_of, box = latest_meter_sample(spark, folder), session.scratch_path(spark, "outbox")
+    return jobs.run_daily_output_upload(spark, _t(spark, folder, "meter"), _t(spark, folder, "inverter"), box, as_of)
 
 
 def write_outbox(spark, folder):
-    """The requests an outbox holds after storing this folder's status and daily uploads.
-
-    Writing them is ``export.write_outbox``; here the rows are returned, one
-    per ``(site_id, kind, batch_no)``.
-    """
+    """Store all status and daily uploads in an outbox; its requests, one per ``(site_id, kind, batch_no)``."""
     daily = export.daily_forms(daily_output(spark, folder)).select(
         "site_id", F.lit(export.OUTPUT_KIND).alias("kind"),
         F.date_format("day", "yyyyMMdd").cast("long").alias("batch_no"), "body",
     )
-    return jobs.status_requests(_t(spark, folder, "meter"), _t(spark, folder, "inverter")).unionByName(daily)
+    requests = jobs.status_requests(_t(spark, folder, "meter"), _t(spark, folder, "inverter")).unionByName(daily)
+    return export.write_outbox(spark, requests, session.scratch_path(spark, "outbox"))
 
 
 def sensor_refresh(spark, folder):
-    """The sensor states a refresh as of the latest meter reading publishes (``jobs.run_sensor_refresh`` writes them)."""
-    return jobs.sensor_states_at(
-        _t(spark, folder, "meter"), _t(spark, folder, "inverter"), _t(spark, folder, "sites"), latest_meter_sample(spark, folder)
+    """Publish the sensor states as of the latest meter reading."""
+    as_of, states = latest_meter_sample(spark, folder), session.scratch_path(spark, "states")
+    return jobs.run_sensor_refresh(
+        spark, _t(spark, folder, "meter"), _t(spark, folder, "inverter"), _t(spark, folder, "sites"), states, as_of
     )
 
 

@@ -150,9 +150,33 @@ def validate_frames(frames: DataFrame) -> DataFrame:
     return checked_attempts(frames).select(*ATTEMPT_KEY, "reject_reason")
 
 
-def decode_frames(frames: DataFrame) -> DataFrame:
-    """Named, scaled register values, status name and device clock of every valid frame."""
-    return checked_attempts(frames).filter(F.col("reject_reason").isNull()).select(*DECODE_COLUMNS)
+def decode_frames(frames: DataFrame, signed: bool = False) -> DataFrame:
+    """Named, scaled register values, status name and device clock of every valid frame.
+
+    Temperatures are read as unsigned, as they are stored, unless ``signed`` is set.
+    """
+    out = checked_attempts(frames).filter(F.col("reject_reason").isNull()).select(*DECODE_COLUMNS)
+    return out.withColumn("temperature", _signed_tenths("temperature").cast(out.schema["temperature"].dataType)) if signed else out
+
+
+def _signed_tenths(c: str) -> Column:
+    """A 16-bit register of tenths that was read as unsigned, read as signed."""
+    return F.when(F.col(c) >= F.lit("3276.8").cast("decimal(6,2)"), F.col(c) - F.lit("6553.6").cast("decimal(6,2)")).otherwise(F.col(c))
+
+
+def signed_temperature(readings: DataFrame) -> DataFrame:
+    """Stored readings' temperatures as signed values, so that frost shows as such, beside the stored ones."""
+    return readings.select(
+        "site_id", "sample", _signed_tenths("temperature").cast("decimal(6,2)").alias("temperature"), F.col("temperature").alias("temperature_stored")
+    )
+
+
+SIGNED_TEMPERATURE_SQL = """
+SELECT site_id, sample,
+       CAST(CASE WHEN temperature >= 3276.8 THEN temperature - 6553.6 ELSE temperature END AS DECIMAL(6,2)) AS temperature,
+       temperature AS temperature_stored
+FROM inverter
+"""
 
 
 def screen_readings(frames: DataFrame) -> DataFrame:
@@ -171,7 +195,11 @@ def accepted_readings(frames: DataFrame) -> DataFrame:
 
 def first_valid_attempt(frames: DataFrame, max_attempts: int = 3) -> DataFrame:
     """Per poll: attempts made, the first good attempt and whether the poll failed."""
-    a = checked_attempts(frames)
+    return poll_outcomes(checked_attempts(frames), max_attempts)
+
+
+def poll_outcomes(a: DataFrame, max_attempts: int = 3) -> DataFrame:
+    """``first_valid_attempt`` of attempts that are checked already."""
     within = F.col("attempt") <= max_attempts
     out = a.groupBy("poll_id").agg(
         F.min("site_id").alias("site_id"),
@@ -264,7 +292,12 @@ def capture_candidates(frames: DataFrame) -> DataFrame:
     The checked attempts are already partitioned by ``poll_id``, so picking
     each poll's first good attempt aggregates without another shuffle.
     """
-    good = checked_attempts(frames).filter(F.col("outcome") == "accepted")
+    return chosen_readings(checked_attempts(frames))
+
+
+def chosen_readings(checked: DataFrame) -> DataFrame:
+    """``capture_candidates`` of attempts that are checked already."""
+    good = checked.filter(F.col("outcome") == "accepted")
     first = good.groupBy("poll_id").agg(F.min_by(F.struct(*DECODE_COLUMNS), F.col("attempt")).alias("r"))
     return conform_inverter(first.select("r.*"))
 

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from sunledger.functions import timefn as tf
 from sunledger.operators import inverter as inv
 from sunledger.operators import telegrams as tg
-from sunledger.sources.schemas import INVERTER_COLUMNS, METER_COLUMNS
+from sunledger.session import scratch_path
+from sunledger.sources.schemas import INVERTER, INVERTER_COLUMNS, METER, METER_COLUMNS
+from sunledger.sources.sinks import path_exists
 
 
 def _touched_days_filter(incoming: DataFrame):
@@ -52,61 +54,66 @@ def inverter_rows_to_append(frames: DataFrame, inverter: DataFrame) -> DataFrame
     return new_keys_only(cand, inverter, ["poll_id", "attempt"]).select(*INVERTER_COLUMNS)
 
 
-def meter_rows_to_append(chunks: DataFrame, meter: DataFrame, header: str = tg.DEFAULT_HEADER) -> DataFrame:
-    """Meter readings from serial text that the stored meter table does not hold yet.
-
-    Telegrams without a valid clock are not stored; of telegrams giving the
-    same key, the earliest in the text wins.
-    """
-    rows = tg.pivot_meter(tg.assemble_telegrams(chunks, header)).filter(F.col("sample").isNotNull())
-    return new_keys_only(rows, meter, ["telegram_no"]).select(*METER_COLUMNS)
-
-
-def run_inverter_ingest(spark: SparkSession, frames: DataFrame, target_path: str, quarantine_path: str, failed_path: str) -> DataFrame:
+def run_inverter_ingest(spark: SparkSession, frames: DataFrame, target_path: str, quarantine_path: str, failed_path: str,
+                        stored: DataFrame | None = None) -> DataFrame:
     """Append new readings to the stored inverter table, write rejects and failed polls apart.
 
+    ``stored`` holds readings kept elsewhere that also count as present.  The
+    frames are decoded once.  A replay adds nothing to any of the folders.
     Returns the appended rows (read back from what this run wrote).
     """
-    checked = inv.checked_attempts(frames)
-    checked.filter(F.col("outcome") != "accepted").select(
-        *inv.ATTEMPT_KEY, F.col("outcome").alias("reason")
-    ).write.mode("append").partitionBy("reason").parquet(quarantine_path)
-    inv.first_valid_attempt(frames).filter("failed").write.mode("append").parquet(failed_path)
-    target = spark.read.schema(_schema("inverter")).parquet(target_path)
-    cand = inv.capture_candidates(frames)
-    rows = new_keys_only(cand, target, ["poll_id", "attempt"], prune_days=True).select(*INVERTER_COLUMNS)
-    return _append(spark, rows, target_path)
+    checked = _staged(spark, inv.checked_attempts(frames), "attempts")
+    rejected = checked.filter(F.col("outcome") != "accepted").select(*inv.ATTEMPT_KEY, F.col("outcome").alias("reason"))
+    _append_unseen(spark, rejected, quarantine_path, "reason")
+    _append_unseen(spark, inv.poll_outcomes(checked).filter("failed"), failed_path)
+    present = _present_keys(spark, target_path, INVERTER, stored)
+    rows = new_keys_only(inv.chosen_readings(checked), present, ["poll_id", "attempt"], prune_days=True)
+    return append_rows(spark, rows.select(*INVERTER_COLUMNS), target_path)
 
 
 def run_meter_ingest(spark: SparkSession, chunks: DataFrame, target_path: str, quarantine_path: str, unmapped_path: str,
-                     header: str = tg.DEFAULT_HEADER) -> DataFrame:
-    """Append new meter readings from serial text; quarantine telegrams without a time; count unmapped codes."""
-    telegrams = tg.assemble_telegrams(chunks, header)
-    pivoted = tg.pivot_meter(telegrams)
-    pivoted.filter(F.col("sample").isNull()).write.mode("append").parquet(quarantine_path)
+                     header: str = tg.DEFAULT_HEADER, stored: DataFrame | None = None) -> DataFrame:
+    """Append new meter readings from serial text; quarantine telegrams without a time; count unmapped codes.
+
+    ``stored`` and replays are treated as in the inverter ingest.
+    """
+    telegrams = _staged(spark, tg.assemble_telegrams(chunks, header), "telegrams")
+    pivoted = _staged(spark, tg.pivot_meter(telegrams), "meter-rows")
+    _append_unseen(spark, pivoted.filter(F.col("sample").isNull()), quarantine_path)
     tg.unmapped_codes(telegrams).write.mode("overwrite").parquet(unmapped_path)
-    target = spark.read.schema(_schema("meter")).parquet(target_path)
-    rows = new_keys_only(pivoted.filter(F.col("sample").isNotNull()), target, ["telegram_no"], prune_days=True)
-    rows = rows.select(*METER_COLUMNS)
-    return _append(spark, rows, target_path)
+    present = _present_keys(spark, target_path, METER, stored)
+    rows = new_keys_only(pivoted.filter(F.col("sample").isNotNull()), present, ["telegram_no"], prune_days=True)
+    return append_rows(spark, rows.select(*METER_COLUMNS), target_path)
 
 
-def _schema(kind: str):
-    from sunledger.sources import schemas
+def _present_keys(spark: SparkSession, path: str, schema, elsewhere: DataFrame | None) -> DataFrame:
+    """Keys stored at ``path``, which may not exist yet, and in ``elsewhere``."""
+    keys = spark.createDataFrame([], "site_id long, sample timestamp_ntz")
+    if path_exists(spark, path):
+        keys = keys.unionByName(spark.read.schema(schema).parquet(path).select("site_id", "sample"))
+    return keys if elsewhere is None else keys.unionByName(elsewhere.select("site_id", "sample"))
 
-    return schemas.TABLES[kind]
 
+def _staged(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once to the shared checkpoint area and read back."""
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
-def _append(spark: SparkSession, rows: DataFrame, target_path: str) -> DataFrame:
-    """Write ``rows`` once into a fresh folder of the shared checkpoint area, then append that to the target.
 
-    Materialising first means the key test (which reads the target) finishes
-    before anything is added to it; the returned frame reads the staged rows.
-    """
-    from sunledger.session import scratch_path
+def _append_unseen(spark: SparkSession, rows: DataFrame, path: str, partition_col: str | None = None) -> None:
+    """Append the rows that ``path`` does not hold yet, so that a replay adds nothing."""
+    if path_exists(spark, path):
+        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(path).select(*rows.columns))
+    append_rows(spark, rows, path, partition_col)
+
 
-    staged = scratch_path(spark, "append")
-    rows.write.mode("overwrite").parquet(staged)
-    out = spark.read.schema(rows.schema).parquet(staged)
-    out.write.mode("append").parquet(target_path)
+def append_rows(spark: SparkSession, rows: DataFrame, path: str, partition_col: str | None = None) -> DataFrame:
+    """Stage ``rows``, append them to the table at ``path`` and return the staged copy.
+
+    Staging first means that tests against the table finish before anything is added to it.
+    """
+    out = _staged(spark, rows, "append")
+    w = out.write.mode("append")
+    (w.partitionBy(partition_col) if partition_col else w).parquet(path)
     return out

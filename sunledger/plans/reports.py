@@ -16,7 +16,6 @@ from sunledger.operators.counters import (
     repaired_daily_generation,
     generation_today,
     meter_today,
-    period_yield,
     prior_day_baseline,
 )
 from sunledger.sources.schemas import METER_COUNTERS
@@ -60,31 +59,38 @@ def _yield_text(y, cap, places: int):
 
 def year_over_year(inverter: DataFrame, sites: DataFrame, base: int = 2021, other: int = 2022) -> DataFrame:
     """Per site, each base-year month's yield and yield per kWp beside the other year's, plus an annual row."""
-    years = inverter.filter((F.year("sample") == base) | (F.year("sample") == other))
-    monthly = period_yield(years, "month")
-    yearly = period_yield(years, "year")
-    cap = sites.select("site_id", "capacity_kwp")
-    b = monthly.filter(F.col("year") == base).select("site_id", "month", F.col("yield").alias("by"))
-    o = monthly.filter(F.col("year") == other).select("site_id", "month", F.col("yield").alias("oy"))
-    months = b.join(o, ["site_id", "month"], "left").join(cap, "site_id", "left").select(
-        "site_id",
-        "month",
-        _yield_text(F.col("by"), F.col("capacity_kwp"), 1).alias("base_text"),
-        F.when(F.col("oy").isNull(), F.lit("()")).otherwise(_yield_text(F.col("oy"), F.col("capacity_kwp"), 1)).alias("other_text"),
-        F.col("by").alias("base_yield"),
-        F.col("oy").alias("other_yield"),
+    def in_year(y: int):
+        return tf.day_range_filter("sample", dt.date(y, 1, 1), dt.date(y, 12, 31))
+
+    def spread(y: int):
+        return F.max(F.when(F.col("year") == y, F.col("high"))) - F.min(F.when(F.col("year") == y, F.col("low")))
+
+    monthly = (
+        inverter.filter(in_year(base) | in_year(other))
+        .groupBy("site_id", F.year("sample").alias("year"), F.month("sample").alias("month"))
+        .agg(F.min("yield_total").alias("low"), F.max("yield_total").alias("high"))
     )
-    yb = yearly.filter(F.col("year") == base).select("site_id", F.col("yield").alias("by"))
-    yo = yearly.filter(F.col("year") == other).select("site_id", F.col("yield").alias("oy"))
-    annual = yb.join(yo, "site_id", "inner").join(cap, "site_id", "left").select(
+    rows = monthly.groupingSets([["site_id", "month"], ["site_id"]], "site_id", "month").agg(
+        (F.grouping("month") == 1).alias("annual"),
+        F.count_if(F.col("year") == base).alias("in_base"),
+        F.count_if(F.col("year") == other).alias("in_other"),
+        spread(base).alias("by"),
+        spread(other).alias("oy"),
+    )
+    rows = rows.filter("in_base > 0 and (not annual or in_other > 0)").join(sites.select("site_id", "capacity_kwp"), "site_id", "left")
+
+    def text(c: str):
+        y, cap = F.col(c), F.col("capacity_kwp")
+        return F.when(F.col("annual"), _yield_text(y, cap, 2)).otherwise(_yield_text(y, cap, 1))
+
+    return rows.select(
         "site_id",
-        F.lit(None).cast("int").alias("month"),
-        _yield_text(F.col("by"), F.col("capacity_kwp"), 2).alias("base_text"),
-        _yield_text(F.col("oy"), F.col("capacity_kwp"), 2).alias("other_text"),
+        "month",
+        text("by").alias("base_text"),
+        F.when(~F.col("annual") & F.col("oy").isNull(), F.lit("()")).otherwise(text("oy")).alias("other_text"),
         F.col("by").alias("base_yield"),
         F.col("oy").alias("other_yield"),
-    )
-    return months.unionByName(annual).orderBy("site_id", F.col("month").asc_nulls_last())
+    ).orderBy("site_id", F.col("month").asc_nulls_last())
 
 
 def energy_snapshot(meter: DataFrame, inverter: DataFrame, sites: DataFrame, as_of) -> DataFrame:

@@ -59,6 +59,12 @@ def usage_ratios(usage: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def daily_self_consumption(daily: DataFrame) -> DataFrame:
+    """Per daily output row, the share of generation used on site and the share of consumption that it met."""
+    g, e, c = F.col("g"), F.col("e"), F.col("c")
+    return daily.select("site_id", "day", *_ratios(g, e, c, F.lit(1), F.lit(None).cast("decimal(8,3)"), True)[:2])
+
+
 def _sum_all_or_null(c: str):
     return F.when(F.count_if(F.col(c).isNull()) == 0, F.sum(c))
 

@@ -37,24 +37,23 @@ def replace_rows(
     to remove, so a recomputation can also delete rows that no longer exist.
     Only partitions of ``partition_col`` that the keys touch are rewritten.
     """
-    keys = (replaced_keys if replaced_keys is not None else new_rows).select(*match_cols).distinct()
-    parts = [r[0] for r in keys.select(partition_col).distinct().collect()]
-    if not parts:
-        return
+    base = scratch_path(spark, "replace")
+    new_rows.write.parquet(f"{base}/new")
+    new = spark.read.schema(new_rows.schema).parquet(f"{base}/new")
     if not path_exists(spark, path):
         # Nothing stored yet, so nothing is read back: write the rows directly.
-        new_rows.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+        if not new.isEmpty():
+            new.write.partitionBy(partition_col).parquet(path)
         return
+    keys = (replaced_keys if replaced_keys is not None else new).select(*match_cols).distinct()
+    parts = [r[0] for r in keys.select(partition_col).distinct().collect()]
     existing = spark.read.parquet(path).filter(F.col(partition_col).isin(parts))
-    keep = existing.join(keys, match_cols, "left_anti").select(*new_rows.columns)
-    merged = new_rows.unionByName(keep)
-    staged = scratch_path(spark, "replace")
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staged)
-    (
-        spark.read.schema(new_rows.schema).parquet(staged)
-        .select(*new_rows.columns)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    before = {r[0] for r in existing.select(partition_col).distinct().collect()}
+    keep = existing.join(keys, match_cols, "left_anti").select(*new.columns)
+    new.unionByName(keep).write.parquet(f"{base}/merged")
+    merged = spark.read.schema(new.schema).parquet(f"{base}/merged")
+    after = {r[0] for r in merged.select(partition_col).distinct().collect()}
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
+    # A dynamic overwrite leaves partitions without new rows as they were, so emptied ones are overwritten by name.
+    for emptied in before - after:
+        merged.limit(0).drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={emptied}")

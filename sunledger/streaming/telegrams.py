@@ -47,6 +47,9 @@ def advance(text: str, emitted: int, header: str, trailer_pattern: str = tg.TRAI
             if trailer.match(line):
                 out.append([r[:-1] if r.endswith("\r") else r for r in raw_lines])
                 raw_lines = None
+    if raw_lines is not None and trailer.match(open_line):  # complete, even if the line's end never comes
+        out.append([r[:-1] if r.endswith("\r") else r for r in [*raw_lines, open_line]])
+        raw_lines = None
     carry = "\n".join([*raw_lines, open_line]) if raw_lines is not None else open_line
     return out, carry, emitted + len(out)
 

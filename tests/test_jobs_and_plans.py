@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from compare import assert_same, spark_rows
 from sunledger import catalog
 from sunledger.operators import align, counters, inverter
-from sunledger.plans import export, ingest, jobs
-from sunledger.sources import schemas, tables
+from sunledger.plans import export, ingest, jobs, usage
+from sunledger.sources import schemas, sinks, tables
 
 
 def _copy_table(folder, name, dst):
@@ -28,8 +28,10 @@ def test_inverter_ingest_replay_appends_nothing(spark, folder_small, tmp_path):
     appended = ingest.run_inverter_ingest(spark, frames, target, str(tmp_path / "q"), str(tmp_path / "failed")).count()
     assert appended > 0
     assert spark.read.parquet(target).count() == before + appended
-    again = ingest.run_inverter_ingest(spark, frames, target, str(tmp_path / "q2"), str(tmp_path / "failed2")).count()
+    apart = [spark.read.parquet(str(tmp_path / f)).count() for f in ("q", "failed")]
+    again = ingest.run_inverter_ingest(spark, frames, target, str(tmp_path / "q"), str(tmp_path / "failed")).count()
     assert again == 0
+    assert [spark.read.parquet(str(tmp_path / f)).count() for f in ("q", "failed")] == apart
     keys = spark.read.parquet(target).groupBy("site_id", "sample").count().filter("count > 1").count()
     assert keys == 0
     quarantined = spark.read.parquet(str(tmp_path / "q")).groupBy("reason").count().collect()
@@ -40,7 +42,7 @@ def test_meter_ingest_replay_appends_nothing(spark, folder_small, tmp_path):
     target = _copy_table(folder_small, "meter", str(tmp_path / "meter"))
     chunks = tables.read_table(spark, folder_small, "chunks")
     first = ingest.run_meter_ingest(spark, chunks, target, str(tmp_path / "q"), str(tmp_path / "u")).count()
-    again = ingest.run_meter_ingest(spark, chunks, target, str(tmp_path / "q2"), str(tmp_path / "u2")).count()
+    again = ingest.run_meter_ingest(spark, chunks, target, str(tmp_path / "q"), str(tmp_path / "u")).count()
     assert first >= 0 and again == 0
     assert spark.read.parquet(target).groupBy("site_id", "sample").count().filter("count > 1").count() == 0
 
@@ -152,3 +154,28 @@ def test_status_lines_match_a_python_rendering(spark, folder_small):
         ]
         assert lines[(s.site_id, s.grid_sample)] == ",".join(fields)
         assert lines[(s.site_id, s.grid_sample)].count(",") == 13
+
+
+def test_replacing_rows_empties_partitions(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], "id long, kind string, v int").select("id", "v", "kind")
+    sinks.replace_rows(spark, rows, path, ["id", "kind"], "kind")
+    sinks.replace_rows(spark, rows.limit(0), path, ["id", "kind"], "kind", replaced_keys=rows.filter("id = 1"))
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(2, 2, "b")]
+
+
+def test_signed_temperature_and_self_consumption(spark):
+    t = spark.sql("SELECT 1L site_id, timestamp_ntz'2023-01-01' sample, cast(t AS decimal(6,2)) temperature FROM VALUES (6550.6), (6553.5), (54.2), (null) v(t)")
+    assert [None if r[2] is None else float(r[2]) for r in inverter.signed_temperature(t).collect()] == [-3.0, -0.1, 54.2, None]
+    d = spark.sql("SELECT 1L site_id, date'2023-01-01' day, cast(g AS decimal(18,3)) g, cast(e AS decimal(18,3)) e, cast(c AS decimal(18,3)) c FROM VALUES (3000, 1000, 4000), (3000, 4000, 0), (null, 1, 1) v(g, e, c)")
+    assert [tuple(r)[2:] for r in usage.daily_self_consumption(d).collect()] == [(66.66, 50.0), (-33.33, None), (None, None)]
+
+
+def test_writing_jobs_return_what_they_stored(spark, folder_odd):
+    records = catalog.export_json(spark, folder_odd)
+    readings = tables.read_table(spark, folder_odd, "inverter")
+    keys = ["site_id", "sample"]
+    assert records.select(*keys).exceptAll(readings.select(*keys)).isEmpty() and records.count() == readings.count()
+    requests = catalog.status_upload(spark, folder_odd)
+    assert {r.kind for r in requests.select("kind").distinct().collect()} <= {"status"}
+    assert requests.columns == catalog.write_outbox(spark, folder_odd).columns == ["site_id", "kind", "batch_no", "body"]

@@ -24,6 +24,7 @@ CASES = {
     "daily_generation": counters.DAILY_GENERATION_SQL,
     "period_generation": counters.PERIOD_GENERATION_SQL,
     "period_yield": counters.PERIOD_YIELD_SQL,
+    "signed_temperature": inverter.SIGNED_TEMPERATURE_SQL,
     "meter_today": counters.METER_TODAY_SQL,
     "generation_today": counters.GENERATION_TODAY_SQL,
     "daily_yield_repairs": counters.DAILY_YIELD_REPAIRS_SQL,

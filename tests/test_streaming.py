@@ -98,3 +98,10 @@ def test_stream_daily_counters_equals_batch(spark, folder_small, tmp_path):
         aggs += [F.min(c).alias(f"min_{s}"), F.max(c).alias(f"max_{s}")]
     want = meter.groupBy("site_id", F.to_date("sample").alias("day")).agg(*aggs)
     assert_same(spark_rows(got), spark_rows(want.select(*got.columns)), "stream_daily_counters")
+
+
+def test_last_trailer_needs_no_line_end():
+    # Made-up meter text for the test: the text ends right after a trailer, and its line end comes later.
+    done, carry, n = st.advance("/ISK5\r\nx\r\n!1A2B", 0, "/ISK")
+    assert done == [["/ISK5", "x", "!1A2B"]] and n == 1
+    assert st.advance(carry + "\r\n", n, "/ISK") == ([], "", 1)
