@@ -345,8 +345,7 @@ def _status(spark, folder):
 
 
 def status_lines(spark, folder):
-    s = _status(spark, folder)
-    return export.status_lines(s, align.interval_consumption(s))
+    return export.status_lines(_status(spark, folder))
 
 
 def batch_lines(spark, folder):

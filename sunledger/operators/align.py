@@ -20,10 +20,17 @@ from pyspark.sql import functions as F
 from sunledger.functions import timefn as tf
 from sunledger.operators.counters import daily_generation, prior_day_baseline, rebase_daily_yield
 from sunledger.operators.timegrid import snap_first, snap_on_grid
-from sunledger.sources.schemas import INVERTER_COLUMNS, METER_COLUMNS, METER_COUNTERS
+from sunledger.sources.schemas import METER_COLUMNS, METER_COUNTERS
 
 SLOT_SECONDS = 300
 
+# What a status row is made of; other columns are not read.
+STATUS_METER_COLUMNS = ["sample", "power_in", "power_out", *METER_COUNTERS]
+STATUS_INVERTER_COLUMNS = [
+    "sample", "yield_today", "power_ac", "power_dc_1", "power_dc_2", "current_dc_1", "current_dc_2",
+    "voltage_dc_1", "voltage_dc_2", "voltage_ac_1", "voltage_ac_2", "voltage_ac_3", "temperature",
+]
+
 
 def _minute_bounds(start, end):
     lo = None if start is None else tf.as_datetime(start).replace(second=0, microsecond=0)
@@ -123,16 +130,16 @@ def status_report(meter: DataFrame, inverter: DataFrame, start=None, end=None) -
         fixed.filter(tf.time_range_filter("sample", start, end))
         .withColumn("slot", tf.round_to("sample", SLOT_SECONDS))
         .groupBy("site_id", "slot")
-        .agg(F.min_by(F.struct(*INVERTER_COLUMNS), F.col("sample")).alias("inv"))
+        .agg(F.min_by(F.struct(*STATUS_INVERTER_COLUMNS), F.col("sample")).alias("inv"))
     )
 
     # Meter: grid rows in range, earliest row per minute, and yesterday's close.
     meter_rows = meter.filter(tf.time_range_filter("sample", lo_min, hi_min))
     grid = (
         meter_rows.filter(tf.time_range_filter("sample", start, end) & (F.minute("sample") % 5 == 0))
-        .select("site_id", tf.floor_to("sample", 60).alias("slot"), F.struct(*METER_COLUMNS).alias("g"))
+        .select("site_id", tf.floor_to("sample", 60).alias("slot"), F.struct(*STATUS_METER_COLUMNS).alias("g"))
     )
-    per_minute = earliest_in_minute(meter_rows, start, end)
+    per_minute = earliest_in_minute(meter_rows, start, end, STATUS_METER_COLUMNS)
     base = prior_day_baseline(meter.filter(tf.day_range_filter("sample", b_lo, b_hi))).select(
         "site_id", "day", *[F.col(c).alias(f"b_{c}") for c in METER_COUNTERS]
     )
@@ -176,8 +183,8 @@ def status_report(meter: DataFrame, inverter: DataFrame, start=None, end=None) -
     ).orderBy("site_id", "slot")
 
 
-def interval_consumption(status: DataFrame) -> DataFrame:
-    """Energy and power used on site per status row: import - export + generation."""
+def with_consumption(status: DataFrame) -> DataFrame:
+    """Status rows with the energy and power used on site: import - export + generation."""
     energy = (
         F.col("wh_in_1") + F.col("wh_in_2") - F.col("wh_out_1") - F.col("wh_out_2")
         + F.when(F.col("yield_wh") >= 0, F.floor("yield_wh")).otherwise(F.ceil("yield_wh"))
@@ -187,9 +194,12 @@ def interval_consumption(status: DataFrame) -> DataFrame:
         + F.coalesce("power_in_w", F.lit(0))
         - F.coalesce("power_out_w", F.lit(0))
     )
-    return status.select(
-        "site_id", "grid_sample", energy.cast("decimal(18,3)").alias("energy_wh"), power.cast("decimal(18,3)").alias("power_w")
-    )
+    return status.withColumns({"energy_wh": energy.cast("decimal(18,3)"), "power_w": power.cast("decimal(18,3)")})
+
+
+def interval_consumption(status: DataFrame) -> DataFrame:
+    """Energy and power used on site per status row."""
+    return with_consumption(status).select("site_id", "grid_sample", "energy_wh", "power_w")
 
 
 def adjacent_period(meter: DataFrame, start_date=None, end_date=None, pattern: str = "YYYY-MM") -> DataFrame:

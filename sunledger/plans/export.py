@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sunledger.functions import scan
 from sunledger.functions import timefn as tf
+from sunledger.operators.align import with_consumption
 from sunledger.sources.sinks import path_exists, replace_rows
 
 OUTBOX_KEY = ["site_id", "kind", "batch_no"]
@@ -21,9 +22,9 @@ def _fixed(c, places: int):
     return F.col(c).cast(f"decimal(38,{places})").cast("string")
 
 
-def status_lines(status: DataFrame, consumption: DataFrame, null_text: str = "") -> DataFrame:
+def status_lines(status: DataFrame, null_text: str = "") -> DataFrame:
     """One upload line of fourteen comma-separated fields per status row."""
-    j = status.join(consumption, ["site_id", "grid_sample"], "left")
+    j = with_consumption(status)
     volts = F.round(F.col("voltage_ac").cast("decimal(20,6)"), 2).cast("decimal(20,2)").cast("string")
     fields = [
         F.date_format("date", "yyyyMMdd"),

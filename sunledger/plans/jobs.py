@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.functions import timefn as tf
-from sunledger.operators.align import interval_consumption, status_report
+from sunledger.operators.align import status_report
 from sunledger.plans import export, reports
 from sunledger.session import scratch_path
 
@@ -23,7 +23,7 @@ def status_requests(meter: DataFrame, inverter: DataFrame, start=None, end=None,
         end = tf.as_datetime(as_of)
         start = end - dt.timedelta(hours=1)
     status = status_report(meter, inverter, start, end)
-    lines = export.status_lines(status, interval_consumption(status), null_text)
+    lines = export.status_lines(status, null_text)
     batches = export.batch_lines(lines)
     return batches.select("site_id", F.lit(export.STATUS_KIND).alias("kind"), "batch_no", "body")
 

@@ -51,12 +51,12 @@ def _ratios(gen, out, consumption, day_count, capacity, truncate: bool):
 
 def usage_ratios(usage: DataFrame, sites: DataFrame) -> DataFrame:
     """Own use and self-sufficiency (truncated to 2 places), production per kWp and use per day."""
-    j = usage.join(sites.select("site_id", "capacity_kwp"), "site_id", "left")
-    return j.select(
-        "site_id",
-        "period",
-        *_ratios(F.col("generation"), F.col("kwh_out"), F.col("consumption"), F.col("day_count"), F.col("capacity_kwp"), True),
-    )
+    return _with_ratios(usage, sites).select("site_id", "period", "own_usage", "self_suff", "r_prod", "r_usage")
+
+
+def _with_ratios(usage: DataFrame, sites: DataFrame) -> DataFrame:
+    ratios = _ratios(F.col("generation"), F.col("kwh_out"), F.col("consumption"), F.col("day_count"), F.col("capacity_kwp"), True)
+    return usage.join(sites.select("site_id", "capacity_kwp"), "site_id", "left").select(*usage.columns, *ratios)
 
 
 def daily_self_consumption(daily: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def usage_totals(usage: DataFrame, sites: DataFrame) -> DataFrame:
 def usage_summary(meter: DataFrame, inverter: DataFrame, sites: DataFrame, start_date="2021-01-01", end_date=None, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Period rows with their ratios, closed per site by the total row (period NULL)."""
     usage = usage_report(meter, inverter, start_date, end_date, pattern)
-    periods = usage.join(usage_ratios(usage, sites), ["site_id", "period"]).select(
+    periods = _with_ratios(usage, sites).select(
         "site_id", "period", "start", "end", "kwh_in", "kwh_out", "net_usage", "generation", "consumption",
         F.col("day_count").cast("long").alias("day_count"), "own_usage", "self_suff", "r_prod", "r_usage",
     )

@@ -139,7 +139,7 @@ def _fmt(v, places=None):
 def test_status_lines_match_a_python_rendering(spark, folder_small):
     status = catalog.status_report(spark, folder_small)
     cons = align.interval_consumption(status)
-    lines = {(r.site_id, r.grid_sample): r.line for r in export.status_lines(status, cons).collect()}
+    lines = {(r.site_id, r.grid_sample): r.line for r in export.status_lines(status).collect()}
     c = {(r.site_id, r.grid_sample): r for r in cons.collect()}
     rows = status.collect()
     assert rows and len(lines) == len(rows)
