@@ -37,10 +37,7 @@ def main(argv=None) -> None:
     p.add_argument("--checkpoint-dir", help="shared folder for staged writes and stream checkpoints")
     args = p.parse_args(argv)
 
-    spark = session.build_session(master=args.master)
-    if args.checkpoint_dir:
-        spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
-        spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
+    spark = session.build_session(master=args.master, checkpoint_folder=args.checkpoint_dir)
     df = known[args.job](spark, args.folder)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

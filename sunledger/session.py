@@ -24,13 +24,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def build_session(master: str | None = None, app_name: str = "sunledger", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "sunledger", shuffle_partitions: int | None = None,
+                  checkpoint_folder: str | None = None) -> SparkSession:
     """A session for command-line runs; on a cluster the master comes from spark-submit."""
     b = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         b = b.master(master)
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_folder:
+        b = b.config("spark.checkpoint.dir", checkpoint_folder)
     for k, v in SESSION_SETTINGS.items():
         b = b.config(k, v)
     return b.getOrCreate()
