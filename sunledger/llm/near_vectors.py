@@ -3,13 +3,15 @@
 Equal vectors form a class first.  Each class starts with a short list of near
 neighbours, taken from its surroundings in a few random orders.  The lists are
 refined by joining neighbours with neighbours of neighbours until few change.
-An audit compares the graph with a scan for some vectors; while it misses links,
-the lists grow.
 
-Where a list is full of near-duplicates it can't name them all.  The vectors
-that lists chain together are therefore compared with each other in blocks,
-which enlarges every such list to all its members, and the pairs at or above the
-threshold are the links.
+Where a list is full of near-duplicates it can't name them all, nor those beyond
+them.  The vectors that lists chain together therefore form a group, and the
+search goes on for the nearest vectors outside each one's group, in new random
+orders, until no group has a near one outside.  An audit compares the groups with
+a scan for some vectors; while it misses links, the lists grow.
+
+The vectors of a group are then compared with each other in blocks, and the
+pairs at or above the threshold are the links.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ LIST = 8
 ORDERS = 6
 KEY_BITS = 24
 BLOCK = 512
-AUDITED = 100
+AUDITED = 1000
 LEAST_RECALL = 0.99
 
 EDGES = "a long, b long, cosine double"
@@ -63,8 +65,12 @@ def _shortest(edges: DataFrame, size: int) -> DataFrame:
     return best.withColumn("rank", rank).filter(F.col("rank") <= size).drop("rank")
 
 
-def _first_lists(classes: DataFrame, size: int) -> DataFrame:
-    """Neighbours along random orders: by the signs of projections on random directions."""
+def _first_lists(classes: DataFrame, size: int, drawn: int) -> DataFrame:
+    """Neighbours outside the own group along random orders: by the signs of projections on random directions.
+
+    ``drawn`` counts the orders drawn before.  Neighbours of one group in a row
+    count as their first and last, so that a large group hides nobody.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -72,84 +78,141 @@ def _first_lists(classes: DataFrame, size: int) -> DataFrame:
             for length in np.unique(lengths):
                 rows = batch.filter(pa.array(lengths == length))
                 unit = _unit_vectors(rows["embedding"])
-                for order in range(ORDERS):
+                for order in range(drawn, drawn + ORDERS):
                     directions = np.random.default_rng([order, length]).standard_normal((int(length), KEY_BITS))
                     key = (unit @ directions > 0) @ (1 << np.arange(KEY_BITS))
                     spot = [pa.array(np.full(len(rows), order), pa.int32()), rows["space"], pa.array(key, pa.int64())]
-                    yield pa.RecordBatch.from_arrays([*spot, rows["id"], rows["embedding"]], ["order", "space", "key", "id", "embedding"])
+                    columns = [*spot, rows["id"], rows["component"], rows["embedding"]]
+                    yield pa.RecordBatch.from_arrays(columns, ["order", "space", "key", "id", "component", "embedding"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            space, order, ids = batch["space"].to_numpy(), batch["order"].to_numpy(), batch["id"].to_numpy()
+            space, order, ids, group = (batch[c].to_numpy() for c in ("space", "order", "id", "component"))
             borders = np.r_[0, np.flatnonzero((space[1:] != space[:-1]) | (order[1:] != order[:-1])) + 1, len(ids)]
             for start, end in zip(borders[:-1], borders[1:]):
-                if end - start < 2:
+                change = group[start + 1 : end] != group[start : end - 1]
+                ends = start + np.flatnonzero(np.r_[True, change] | np.r_[change, True])
+                if len(ends) < 2:
                     continue
-                unit = _unit_vectors(batch["embedding"].slice(start, end - start))
-                for step in range(1, min(size, end - start - 1) + 1):
-                    a, b, cosine = ids[start : end - step], ids[start + step : end], (unit[:-step] * unit[step:]).sum(axis=1)
+                unit, own, its_group = _unit_vectors(batch["embedding"].take(pa.array(ends))), ids[ends], group[ends]
+                for step in range(1, min(size, len(ends) - 1) + 1):
+                    apart = its_group[:-step] != its_group[step:]
+                    a, b, cosine = own[:-step][apart], own[step:][apart], (unit[:-step] * unit[step:]).sum(axis=1)[apart]
                     yield _edges(np.r_[a, b], np.r_[b, a], np.r_[cosine, cosine])
 
     kind = dict(classes.dtypes)["embedding"]
-    placed = classes.select("space", "id", "embedding").mapInArrow(place, f"order int, space long, key long, id long, embedding {kind}")
+    columns = f"order int, space long, key long, id long, component long, embedding {kind}"
+    placed = classes.select("space", "id", "component", "embedding").mapInArrow(place, columns)
     ordered = placed.repartitionByRange("order", "space", "key", "id").sortWithinPartitions("order", "space", "key", "id")
     return _shortest(ordered.mapInArrow(link, EDGES), size)
 
 
-def _refined(lists: DataFrame, classes: DataFrame, size: int) -> DataFrame:
-    """Lists after each vector's neighbours, in both directions, have met each other."""
+def _hubs(lists: DataFrame, size: int) -> DataFrame:
+    """Each vector as ``hub`` of its neighbours in both directions."""
+    back = Window.partitionBy("b").orderBy(F.desc("cosine"), "a")
+    reverse = lists.withColumn("rank", F.row_number().over(back)).filter(F.col("rank") <= size)
+    return lists.select(F.col("a").alias("hub"), F.col("b").alias("id")).unionByName(reverse.select(F.col("b").alias("hub"), F.col("a").alias("id")))
+
+
+def _refined(lists: DataFrame, inner: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+    """Lists after each vector's neighbours, in both directions and in its group too, have met each other."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, "hub"):
-            ids, worst = table["id"].to_numpy(), table["worst"].to_numpy()
+            ids, group, worst = (table[c].to_numpy() for c in ("id", "component", "worst"))
             for start, end in zip(cuts[:-1], cuts[1:]):
                 if end - start < 2:
                     continue
-                unit, own = _unit_vectors(table["embedding"].slice(start, end - start)), ids[start:end]
+                unit, own, its_group = _unit_vectors(table["embedding"].slice(start, end - start)), ids[start:end], group[start:end]
                 cosine = unit @ unit.T
-                x, y = np.nonzero((cosine > worst[start:end, None]) & (own[:, None] != own[None, :]))
+                cosine[(cosine <= worst[start:end, None]) | (its_group[:, None] == its_group[None, :])] = -3
+                if end - start > size:  # no more of them fit into a list
+                    cosine[cosine < np.partition(cosine, -size, axis=1)[:, -size, None]] = -3
+                x, y = np.nonzero(cosine > -3)
                 yield _edges(own[x], own[y], cosine[x, y])
 
-    back = Window.partitionBy("b").orderBy(F.desc("cosine"), "a")
-    reverse = lists.withColumn("rank", F.row_number().over(back)).filter(F.col("rank") <= size)
-    members = lists.select(F.col("a").alias("hub"), F.col("b").alias("id")).unionByName(reverse.select(F.col("b").alias("hub"), F.col("a").alias("id")))
+    members = _hubs(lists, size).unionByName(inner).distinct()
     worst = lists.groupBy(F.col("a").alias("id")).agg(F.when(F.count("*") >= size, F.min("cosine")).otherwise(-2.0).alias("worst"))
-    known = classes.select("id", "embedding").join(worst, "id")
-    met = members.distinct().join(known, "id").repartition("hub").sortWithinPartitions("hub").select("hub", "id", "worst", "embedding").mapInArrow(meet, EDGES)
+    known = classes.select("id", "component", "embedding").join(worst, "id", "left").withColumn("worst", F.coalesce("worst", F.lit(-2.0)))
+    met = members.join(known, "id").repartition("hub").sortWithinPartitions("hub").select("hub", "id", "component", "worst", "embedding").mapInArrow(meet, EDGES)
     return _shortest(lists.unionByName(met), size)
 
 
-def _loose_groups(lists: DataFrame) -> DataFrame:
-    return components(lists.filter(F.col("cosine") >= LOOSE))
+def _nearness(lists: DataFrame) -> float:
+    """Grows as lists improve, mostly by their near entries."""
+    return lists.agg(F.sum(F.pow(F.greatest("cosine", F.lit(0.0)), F.lit(16)))).first()[0] or 0.0
+
+
+def _grouped(classes: DataFrame, near: DataFrame) -> DataFrame:
+    """``classes`` with the group, as ``component``, that the pairs ``near`` chain each one to."""
+    found = classes.drop("component").join(components(near), "id", "left")
+    return staged(found.withColumn("component", F.coalesce("component", "id")), "vector-groups")
 
 
-def _recall(classes: DataFrame, groups: DataFrame) -> float:
-    """Share of true links of some vectors whose ends the lists chain together."""
-    some = classes.orderBy(F.xxhash64("id"), "id").limit(AUDITED).select("id", "space", "embedding").collect()
-    if not some:
+def _sides(edges: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add ``inside``: whether a pair is of one group."""
+    label = lambda c: classes.select(F.col("id").alias(c), F.col("component").alias(f"group_{c}"))
+    both = edges.join(label("a"), "a").join(label("b"), "b")
+    return both.select("a", "b", "cosine", (F.col("group_a") == F.col("group_b")).alias("inside"))
+
+
+def _recall(classes: DataFrame) -> float:
+    """Share of true links that stay within a group, averaged over one vector of each of many groups.
+
+    Large groups count no more than pairs do.
+    """
+    chosen = classes.groupBy("component").agg(F.min(F.struct(F.xxhash64("id").alias("draw"), "id")).alias("one")).orderBy("one").limit(AUDITED)
+    some = classes.join(chosen.select("one.id"), "id").select("id", "space", "component", "embedding").toArrow()
+    if not len(some):
         return 1.0
-    spaces, ids = np.array([r["space"] for r in some]), np.array([r["id"] for r in some])
-    units = []
-    for r in some:
-        v = np.array(r["embedding"], np.float64)
-        v = v / np.abs(v).max()
-        units.append(v / np.sqrt((v * v).sum()))
+    ids, spaces, groups = (some[c].to_numpy() for c in ("id", "space", "component"))
+    places = {space: np.flatnonzero(spaces == space) for space in np.unique(spaces)}
+    units = {space: _unit_vectors(some["embedding"].take(pa.array(at))) for space, at in places.items()}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        true, found = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
         for batch in batches:
-            own, space = batch["id"].to_numpy(), batch["space"].to_numpy()
-            for one, unit, its_space in zip(ids, units, spaces):
-                near = np.flatnonzero((space == its_space) & (own != one))
+            own, space, group = (batch[c].to_numpy() for c in ("id", "space", "component"))
+            for its_space, at in places.items():
+                near = np.flatnonzero(space == its_space)
                 if len(near):
-                    cosine = _unit_vectors(batch["embedding"].take(pa.array(near))) @ unit
-                    hit = cosine >= THRESHOLD
-                    yield _edges(np.full(hit.sum(), one), own[near][hit], cosine[hit])
-
-    true = classes.select("id", "space", "embedding").mapInArrow(scan, EDGES)
-    label = lambda c: groups.select(F.col("id").alias(c), F.col("component").alias(f"group_{c}"))
-    both = true.join(label("a"), "a", "left").join(label("b"), "b", "left")
-    found = F.coalesce("group_a", "a") == F.coalesce("group_b", "b")
-    return both.agg(F.coalesce(F.avg(found.cast("int")), F.lit(1.0))).first()[0]
+                    linked = (_unit_vectors(batch["embedding"].take(pa.array(near))) @ units[its_space].T >= THRESHOLD) & (own[near, None] != ids[at])
+                    true[at] += linked.sum(axis=0)
+                    found[at] += (linked & (group[near, None] == groups[at])).sum(axis=0)
+        some = np.flatnonzero(true)
+        yield pa.RecordBatch.from_arrays([pa.array(c[some], pa.int64()) for c in (ids, true, found)], ["id", "true", "found"])
+
+    counts = classes.select("id", "space", "component", "embedding").mapInArrow(scan, "id long, true long, found long")
+    shares = counts.groupBy("id").agg((F.sum("found") / F.sum("true")).alias("share"))
+    return shares.agg(F.coalesce(F.avg("share"), F.lit(1.0))).first()[0]
+
+
+def _groups(classes: DataFrame) -> DataFrame:
+    """``id`` and ``component`` of the classes that near neighbours chain together, without those that are their own component."""
+    size, drawn = LIST, 0
+    classes = classes.withColumn("component", F.col("id"))
+    near = lists = inner = None
+    while True:
+        fresh = _first_lists(classes, size, drawn)
+        drawn += ORDERS
+        lists = staged(fresh if lists is None else _shortest(lists.unionByName(fresh), size), "neighbours")
+        hubs = lists.limit(0).select(F.col("a").alias("hub"), F.col("b").alias("id")) if inner is None else staged(_hubs(inner, size), "inner-neighbours")
+        reach = _nearness(lists)
+        while True:
+            lists = staged(_refined(lists, hubs, classes, size), "neighbours")
+            before, reach = reach, _nearness(lists)
+            if reach - before <= 0.01 * before:
+                break
+        more = lists.filter(F.col("cosine") >= LOOSE)
+        if more.isEmpty():
+            if _recall(classes) >= LEAST_RECALL:
+                return classes.filter("id != component").select("id", "component")
+            size *= 2
+            continue
+        near = more if near is None else near.unionByName(more)
+        classes = _grouped(classes, near.select("a", "b"))
+        sides = staged(_sides(lists if inner is None else lists.unionByName(inner), classes), "neighbours")
+        lists, inner = sides.filter("not inside").drop("inside"), _shortest(sides.filter("inside").drop("inside"), size)
 
 
 def _links(classes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -194,20 +257,7 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding", "label")
     classes = staged(_classes(vectors), "vector-classes")
-    size = LIST
-    lists = staged(_first_lists(classes, size), "neighbours")
-    while True:
-        reach = lists.agg(F.sum("cosine")).first()[0] or 0.0
-        while True:
-            lists = staged(_refined(lists, classes, size), "neighbours")
-            before, reach = reach, lists.agg(F.sum("cosine")).first()[0] or 0.0
-            if reach - before <= 0.01 * abs(before):
-                break
-        groups = _loose_groups(lists)
-        if _recall(classes, groups) >= LEAST_RECALL:
-            break
-        size *= 2
-    links = staged(_links(classes, groups), "vector-links")
+    links = staged(_links(classes, _groups(classes)), "vector-links")
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     found = components(links)
     known = classes.join(counts, "id", "left").join(found, "id", "left")

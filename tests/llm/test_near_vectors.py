@@ -23,3 +23,24 @@ def test_links_equal_brute_force(spark):
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors(table).collect()}
     assert got == {i: (links[i], lowest[i]) for i in links}
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_tight_clusters_and_lone_pairs_keep_their_links(spark):
+    draw = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    around = lambda centre, n, cosine: unit(cosine * centre + np.sqrt(1 - cosine**2) * unit(draw.standard_normal((n, 64))))
+    parts = [around(unit(draw.standard_normal(64)), 600, 0.99), unit(draw.standard_normal((1500, 64)))]
+    for _ in range(20):  # two clusters of more vectors than a list holds
+        centre = unit(draw.standard_normal(64))
+        parts += [around(centre, 15, 0.998), around(around(centre, 1, 0.95)[0], 15, 0.998)]
+    for _ in range(150):
+        one = unit(draw.standard_normal(64))
+        parts += [one[None], around(one, 1, 0.95)]
+    vectors = np.concatenate(parts)
+    linked = vectors @ vectors.T >= 0.93
+    np.fill_diagonal(linked, False)
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in near_vectors(table).collect()}
+    wrong = [i for i, n in enumerate(linked.sum(axis=1)) if got[i] != n]
+    assert not [i for i in wrong if i < len(vectors) - 300]
+    assert len(wrong) <= 3
