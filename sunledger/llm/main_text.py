@@ -28,10 +28,14 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track".split())
 ENDED_BY_SIBLING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
-NEVER_TEXT = "script|style|noscript|template|iframe|object|svg|math|canvas|textarea|select|button|title|head"
+RAW = "script|style|textarea|title"
+HIDDEN = frozenset("noscript template iframe object svg math canvas select button head".split())
+FLOW = frozenset(
+    "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+)
 
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({NEVER_TEXT})(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>|([^<]+|<)",
+    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>|([^<]+|<)",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -50,19 +54,55 @@ class Block:
     runs: list[tuple[int, str]] = field(default_factory=list)
 
 
+def _hidden_parts(tokens: list[tuple[str, ...]]) -> dict[int, tuple[int, bool]]:
+    """For each start of a hidden element, where it or else its parent ends, and whether it has an end tag."""
+    parts, open_ones, counts = {}, [], Counter()
+    for i, (_, end, tag, attributes, loose_end, loose_tag, loose_attributes, _) in enumerate(tokens):
+        tag = (tag or loose_tag).lower()
+        if not tag or tag in VOID:
+            continue
+        if not (end or loose_end):
+            if not (attributes or loose_attributes).endswith("/"):
+                open_ones.append((tag, i))
+                counts[tag] += 1
+        elif counts[tag]:
+            last = None
+            while last != tag:
+                last, start = open_ones.pop()
+                counts[last] -= 1
+                if last in HIDDEN:
+                    parts[start] = i, last == tag
+    return parts | {start: (len(tokens), False) for tag, start in open_ones if tag in HIDDEN}
+
+
 def read_blocks(page: str) -> list[Block]:
-    """The page's block elements in page order, the page itself first; unclosed and stray tags are mended."""
+    """The page's block elements in page order, the page itself first; unclosed and stray tags are mended.
+
+    A hidden element without an end tag ends with its parent or where the next
+    block starts.  An unclosed head hides nothing, as its own elements do that.
+    """
     blocks, open_ones, links, place = [Block(-1, "page", ["tag page"])], [0], 0, 0
-    for hidden, end, tag, attributes, loose_end, loose_tag, loose_attributes, text in MARKUP.findall(page):
+    tokens = MARKUP.findall(page)
+    parts, hidden_to, closed = _hidden_parts(tokens), 0, True
+    for i, (raw, end, tag, attributes, loose_end, loose_tag, loose_attributes, text) in enumerate(tokens):
+        if i < hidden_to and closed:
+            continue
         tag, end, attributes = (tag or loose_tag).lower(), end or loose_end, attributes or loose_attributes
+        if i < hidden_to:
+            if end or tag not in FLOW:
+                continue
+            hidden_to = 0
         here = blocks[open_ones[-1]]
         if text:
             here.runs.append((place, text))
             size = len(text.strip())
             here.size += size
             here.links += size if links else 0
-        elif hidden or not tag:
+        elif raw or not tag:
             continue
+        elif tag in HIDDEN and not end:
+            stop, closed = parts.get(i, (i, True))
+            hidden_to = stop + 1 if closed else stop if tag != "head" else 0
         elif tag in INLINE:
             links = max(0, links + (-1 if end else 1)) if tag == "a" else links
         elif tag in VOID:

@@ -17,3 +17,15 @@ def test_odd_pages(spark):
     got = {r["page_id"]: r for r in with_main_text(rows).collect()}
     assert len(got) == len(pages) and got[0]["text"] == got[1]["text"] == got[4]["text"] == ""
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
+
+
+def test_missing_end_tags_hide_no_article():
+    whole = extract(PAGE)
+    assert extract(PAGE.replace("<h1>", "<select><option>Red<option>Blue<h1>")) == whole
+    assert extract(PAGE.replace("</head>", "")) == extract(PAGE.replace("</head><body>", "")) == whole
+    for tag in ("button", "select", "svg", "object", "noscript", "canvas", "iframe", "template"):
+        for end in ("", f"</{tag}>"):
+            assert extract(PAGE.replace("<h1>", f"<{tag}>Share{end}<h1>")) == whole
+            assert extract(PAGE.replace("every</b>", f"every<{tag}>Share{end}</b>")) == whole
+        assert extract(PAGE.replace("every</b>", f"<{tag}>Share</b> every")) == whole
+        assert extract(PAGE.replace("<h1>", f"<{tag}><div>Share</div></{tag}><h1>")) == whole
