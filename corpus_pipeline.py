@@ -16,8 +16,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the lowest id."""
-    copies = staged(near_copies.near_copies(docs).filter("not kept").select("doc_id"), "copies")
+    """One document of each group of near copies, the one with the lowest id; copies share runs of five words."""
+    copies = staged(near_copies.near_copies(docs, shingle_words=5).filter("not kept").select("doc_id"), "copies")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

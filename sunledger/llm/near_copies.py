@@ -1,6 +1,6 @@
 """Near-duplicate documents by MinHash bands and odd sketches.
 
-A document is its set of four-word shingles.  Documents with equal sets form a
+A document is its set of shingles, runs of a few words.  Documents with equal sets form a
 class, and one of each class goes on.  Bands of MinHash values name candidates.
 A second MinHash sample is folded into an odd sketch, a bitmap that keeps only
 the parity of the samples that fall on a bit; the bits in which two sketches
@@ -28,7 +28,6 @@ from sunledger.llm.components import components
 from sunledger.llm.groups import whole_groups
 from sunledger.llm.staging import documents, staged
 
-SHINGLE_WORDS = 4
 BANDS, BAND_ROWS = 24, 4
 SAMPLES = 512
 SKETCH_BITS = 1024
@@ -39,14 +38,14 @@ BLOCK = 1024
 _FACTORS = words.mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingle_sets(column: pa.Array) -> Iterator[list[np.ndarray]]:
-    """For runs of documents, each one's sorted distinct shingle hashes."""
+def shingle_sets(column: pa.Array, size: int) -> Iterator[list[np.ndarray]]:
+    """For runs of documents, each one's sorted distinct hashes of ``size``-word shingles."""
     for texts in words.chunks(column):
         split = words.split_words(texts, lower=True)
         first, last = split.offsets[:-1], split.offsets[1:]
-        grams = words.window_hashes(split.hashes, SHINGLE_WORDS)
+        grams = words.window_hashes(split.hashes, size)
         short = words.span_hashes(split.hashes, first, last)
-        yield [np.unique(grams[a : b - SHINGLE_WORDS + 1]) if b - a >= SHINGLE_WORDS else short[i : i + (b > a)] for i, (a, b) in enumerate(zip(first, last))]
+        yield [np.unique(grams[a : b - size + 1]) if b - a >= size else short[i : i + (b > a)] for i, (a, b) in enumerate(zip(first, last))]
 
 
 def _band_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -76,11 +75,11 @@ def _estimates(sketches: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return (sizes[:, None] + sizes[None, :] - apart) / 2 / np.maximum(sizes[:, None], sizes[None, :])
 
 
-def _prints(docs: DataFrame) -> DataFrame:
+def _prints(docs: DataFrame, shingle_words: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for sets in shingle_sets(batch["text"]):
+            for sets in shingle_sets(batch["text"], shingle_words):
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
                 keys = np.zeros((len(sets), BANDS), np.uint64)
@@ -166,32 +165,32 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sides.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, linked boolean")
 
 
-def _candidate_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+def _candidate_sets(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s.tobytes() for run in shingle_sets(batch["text"]) for s in run]
+            sets = [s.tobytes() for run in shingle_sets(batch["text"], shingle_words) for s in run]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
     wanted = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return wanted.mapInArrow(read, "doc_id long, shingles binary")
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs`` (``doc_id``, ``text``).
 
     Documents are linked when 100 times the shingles they share are at least 80
     times the shingles that either has.  ``component_id`` is the lowest id that
     links reach, and ``kept`` marks the document that has it.  Letter case of A-Z
-    is ignored.  Fewer than four words form one shingle; null, empty and blank
+    is ignored.  A shingle has ``shingle_words`` words, and fewer words form one; null, empty and blank
     texts have none and stay alone, as does a null id.  Ids should be unique.
     """
-    prints = staged(_prints(docs), "shingle-prints")
+    prints = staged(_prints(docs, shingle_words), "shingle-prints")
     full = prints.filter("n_shingles > 0 and doc_id is not null")
     classes = staged(full.groupBy("digest").agg(F.min(F.struct("doc_id", "bands", "sketch", "sample")).alias("one")).select("digest", "one.*"), "shingle-classes")
     rows = classes.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     live = staged(rows.join(sizes, "bucket").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")), "shared-bands")
-    sets = staged(_candidate_sets(docs, live.select("doc_id").distinct()), "shingle-sets")
+    sets = staged(_candidate_sets(docs, live.select("doc_id").distinct(), shingle_words), "shingle-sets")
 
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     others = live.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -228,4 +227,4 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the whole corpus."""
-    return near_copies(documents(spark, folder))
+    return near_copies(documents(spark, folder), shingle_words=4)

@@ -1,6 +1,7 @@
 import random
 import re
 
+from corpus_pipeline import keep_one_of_near_copies
 from sunledger.llm.near_copies import near_copies
 
 
@@ -30,3 +31,11 @@ def test_components_equal_brute_force(spark):
     got = {r["doc_id"]: r for r in near_copies(docs).collect()}
     assert [(len(sets[i]), lowest[i], lowest[i] == i) for i in range(len(texts))] == [(got[i][1], got[i][2], got[i][3]) for i in range(len(texts))]
     assert near_copies(docs.limit(0)).count() == 0
+
+
+def test_corpus_keeps_documents_that_share_only_shorter_runs(spark):
+    words = [f"w{i}" for i in range(80)]
+    edited = [*words[:26], "new", *words[27:53], "newer", *words[54:]]  # 69 of 85 runs of four words are shared, 66 of 86 of five
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert {r["component_id"] for r in near_copies(docs, shingle_words=4).collect()} == {1}
+    assert keep_one_of_near_copies(spark, docs, "").count() == 2
