@@ -2,10 +2,11 @@
 
 Each five-word shingle is hashed once.  The top bits of the hash choose one of
 128 bins and each bin keeps its lowest hash.  An empty bin borrows the value of
-the first filled bin in an order drawn for that bin alone (densification), and
-the four low bits of each value are packed as one hex digit.  The share of
-equal digits, corrected for digits that agree by chance, estimates the Jaccard
-similarity of two documents' shingles.
+the first filled bin in an order drawn for that bin alone (densification).  Each
+value is hashed together with the number of the bin it fills, so that a value in
+many bins gives independent digits, and the four low bits are packed as one hex
+digit.  The share of equal digits, corrected for digits that agree by chance,
+estimates the Jaccard similarity of two documents' shingles.
 """
 
 from __future__ import annotations
@@ -41,29 +42,33 @@ def _lowest_by_bin(h: Column) -> Column:
     return F.filter(h, lambda x, i: (i == 0) | (F.shiftright(x, BIN_SHIFT) != F.shiftright(F.get(h, i - 1), BIN_SHIFT)))
 
 
-def _digits(lows: Column) -> Column:
-    """One digit for each bin, null where the bin is empty."""
-    digit_of = F.map_from_arrays(
+def _bins(lows: Column) -> Column:
+    """The lowest hash of each bin, null where the bin is empty."""
+    low_of = F.map_from_arrays(
         F.transform(lows, lambda x: (F.shiftright(x, BIN_SHIFT) + BINS // 2).cast("int")),
-        F.transform(lows, lambda x: F.lower(F.hex(x.bitwiseAND(DIGIT_VALUES - 1)))),
+        lows,
     )
-    return _let(digit_of, lambda m: F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.element_at(m, b)))
+    return _let(low_of, lambda m: F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.element_at(m, b)))
 
 
-def _filled(digits: Column) -> Column:
-    """Empty bin b takes the digit of the first filled bin among b + i * step(b), an order of its own.
+def _filled(lows: Column) -> Column:
+    """Empty bin b takes the hash of the first filled bin among b + i * step(b), an order of its own.
 
     A few looks nearly always do; only short texts go through all bins.
     """
 
     def at(b: Column, i: Column | int) -> Column:
         step = (b * 37).bitwiseOR(F.lit(1))  # odd, so all bins come up
-        return F.get(digits, (b + step * i).bitwiseAND(BINS - 1))
+        return F.get(lows, (b + step * i).bitwiseAND(BINS - 1))
 
     def any_filled(b: Column) -> Column:
-        return F.get(F.filter(F.transform(F.sequence(F.lit(1), F.lit(BINS - 1)), lambda i: at(b, i)), lambda d: d.isNotNull()), F.lit(0))
+        return F.get(F.filter(F.transform(F.sequence(F.lit(1), F.lit(BINS - 1)), lambda i: at(b, i)), lambda x: x.isNotNull()), F.lit(0))
 
-    return F.transform(digits, lambda d, b: F.coalesce(d, *[at(b, i) for i in range(1, 5)], any_filled(b)))
+    return F.transform(lows, lambda x, b: F.coalesce(x, *[at(b, i) for i in range(1, 5)], any_filled(b)))
+
+
+def _digits(filled: Column) -> Column:
+    return F.transform(filled, lambda x, b: F.hex(F.xxhash64(x, b).bitwiseAND(DIGIT_VALUES - 1)))
 
 
 def fingerprint(text: Column) -> Column:
@@ -74,7 +79,7 @@ def fingerprint(text: Column) -> Column:
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda x: x != "")
     lows = _let(_let(words, _shingle_hashes), _lowest_by_bin)
-    return F.array_join(_let(_let(lows, _digits), _filled), "")
+    return F.lower(F.array_join(_digits(_let(_let(lows, _bins), _filled)), ""))
 
 
 def likeness(a: Column, b: Column) -> Column:

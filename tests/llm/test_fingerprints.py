@@ -44,3 +44,9 @@ def test_estimate_is_unbiased(spark):
     )
     mean = pairs.select(F.avg(fingerprints.likeness(fingerprints.fingerprint(F.col("a")), fingerprints.fingerprint(F.col("b"))))).first()[0]
     assert abs(mean - 297 / 497) < 0.02
+
+
+def test_unrelated_short_texts_are_not_alike(spark):
+    texts = [" ".join(f"w{i}-{j}" for j in range(1 + i % 7)) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert fingerprints.compare_with_edit(docs).agg(F.max("near_next")).first()[0] < 0.25
