@@ -7,8 +7,10 @@ the second one wrongly holds, and so on until nothing is left over.  The first
 level that misses a key then tells exactly whether the key is listed, with no
 join of the corpus against the list.
 
-The filters travel inside the query plan.  They take about 1.5 bytes for each
-listed key that occurs in the corpus, however many rows the corpus has.
+The filters travel inside the query plan.  The first has so many bits that its
+false positives are no more than about the listed keys.  All levels together take
+a few bytes for each listed key: about 3 with a hundred unlisted keys to a listed
+one, 8 with a million.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sunledger.llm.staging import staged
 
-BITS_PER_KEY = 10
+LEAST_BITS_PER_KEY = 10
 HASHES = 7
 BITS_PER_BYTE = 7  # keeps each byte of a filter an ASCII character, which ascii() reads
 
@@ -56,9 +58,15 @@ def _bit_places(key: Column, level: int, bits: int) -> list[Column]:
     return [F.pmod(F.xxhash64(key, F.lit(level * HASHES + j)), F.lit(bits)) for j in range(HASHES)]
 
 
-def _encode(keys: DataFrame, level: int, count: int) -> bytes:
+def _bits_per_key(count: int, others: int) -> float:
+    """Enough for a filter over ``count`` keys to wrongly hold about as many of the ``others``."""
+    chance = min(0.5, count / max(1, others))
+    return max(LEAST_BITS_PER_KEY, -HASHES / math.log1p(-(chance ** (1 / HASHES))))
+
+
+def _encode(keys: DataFrame, level: int, count: int, others: int) -> bytes:
     """A Bloom filter over ``keys``, built by Spark and returned as bytes of seven bits."""
-    size = math.ceil(count * BITS_PER_KEY / BITS_PER_BYTE)
+    size = math.ceil(count * _bits_per_key(count, others) / BITS_PER_BYTE)
     place = keys.select(F.explode(F.array(*_bit_places(F.col("key"), level, size * BITS_PER_BYTE))).alias("place"))
     ones = place.select(F.floor(F.col("place") / BITS_PER_BYTE).alias("slot"), F.expr(f"shiftleft(1, cast(place % {BITS_PER_BYTE} as int))").alias("bits"))
     zeros = keys.sparkSession.range(size).select(F.col("id").alias("slot"), F.lit(0).alias("bits"))
@@ -80,9 +88,11 @@ def build_cascade(universe: DataFrame) -> list[bytes]:
     """Filter levels for a table of distinct ``key`` with a boolean ``listed``; no level if none is listed."""
     include, exclude = universe.filter("listed"), universe.filter("not listed")
     levels: list[bytes] = []
+    others = exclude.count()
     while count := include.count():
-        bloom = _encode(include, len(levels), count)
+        bloom = _encode(include, len(levels), count, others)
         include, exclude = exclude.filter(_holds(bloom, len(levels), F.col("key"))), include
+        others = count
         levels.append(bloom)
     return levels
 

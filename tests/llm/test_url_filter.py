@@ -51,3 +51,10 @@ def test_cascade_is_exact_for_the_whole_universe(spark):
     levels = url_filter.build_cascade(universe)
     assert len(levels) > 1
     assert universe.filter(url_filter.is_listed(levels, F.col("key")) != F.col("listed")).count() == 0
+
+
+def test_filters_do_not_grow_with_unlisted_keys(spark):
+    universe = spark.range(300_000).select(F.col("id").cast("string").alias("key"), (F.col("id") % 30_000 == 0).alias("listed"))
+    levels = url_filter.build_cascade(universe)
+    assert sum(map(len, levels)) < 200
+    assert universe.filter(url_filter.is_listed(levels, F.col("key")) != F.col("listed")).count() == 0
