@@ -8,9 +8,10 @@ differ estimate high similarities far better than the bands do.
 
 Only components are asked for, so not every similar pair needs a look.  Within
 a band bucket the pairs that span it at the highest estimates are compared on
-their full sets: if any chain of links joins two documents, a chain of those
-does.  Estimates err a little, so further passes span what is still apart, and
-once those find little, the last one compares every likely pair that is left.
+their full sets, and their links give most components.  What may still be linked
+lies in groups of components that such pairs, linked or not, hold together.  The
+full sets of a group are compared in blocks, and a block yields no more links
+than join its components.  So the number of pairs follows that of the documents.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SKETCH_BITS = 1024
 PERCENT = 80
 LEAST_ESTIMATE = PERCENT / 100 - 0.1
 BLOCK = 1024
+BLOCK_SHINGLES = 1 << 19
+RARE = 12
 
 _FACTORS = words.mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -103,49 +106,36 @@ def _prints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(read, schema)
 
 
-def _likely_pairs(group: dict[str, np.ndarray], every: bool) -> Iterator[tuple[int, int]]:
-    """Untried likely pairs between a block's components: ``every`` one, or those that join them at the highest estimates."""
-    ids, label = group["doc_id"], group["component"]
-    if (label == label[0]).all():
-        return
-    sketches = np.frombuffer(b"".join(group["sketch"]), np.uint64).reshape(len(ids), -1)
-    likeness = _estimates(sketches, group["sample"].astype(float))
+def _spanning_pairs(ids: np.ndarray, sketches: np.ndarray, samples: np.ndarray) -> Iterator[tuple[int, int]]:
+    """The likeliest pairs that join a block's documents as far as likely pairs go."""
+    likeness = _estimates(np.frombuffer(b"".join(sketches), np.uint64).reshape(len(ids), -1), samples.astype(float))
     likeness[likeness < LEAST_ESTIMATE] = -1
-    for i, tried in enumerate(group["tried"]):
-        if tried is not None and len(tried):
-            other = np.isin(ids, tried)
-            likeness[i, other] = likeness[other, i] = -1
-    likeness[label[:, None] == label[None, :]] = 9
-    likely = (likeness >= 0) & (likeness < 9)
-    if likely.any():
-        for i, j in np.argwhere(np.triu(likely)) if every else _spanning_forest(likeness):
-            yield int(max(ids[i], ids[j])), int(min(ids[i], ids[j]))
-
-
-def _spanning_forest(likeness: np.ndarray) -> list[tuple[int, int]]:
-    """The likeliest pairs that join all rows as far as pairs go; 9 stands for joined already, -1 for no pair."""
-    pairs, best, origin = [], likeness[0].copy(), np.zeros(len(likeness), np.int64)
-    done = np.zeros(len(likeness), bool)
+    best, origin = likeness[0].copy(), np.zeros(len(ids), np.int64)
+    done = np.zeros(len(ids), bool)
     done[0] = True
-    for _ in range(len(likeness) - 1):
+    for _ in range(len(ids) - 1):
         i = int(np.where(done, -2, best).argmax())
-        if 0 <= best[i] < 9:
-            pairs.append((i, int(origin[i])))
+        if best[i] >= 0:
+            yield int(max(ids[i], ids[origin[i]])), int(min(ids[i], ids[origin[i]]))
         done[i] = True
         nearer = likeness[i] > best
         best[nearer], origin[nearer] = likeness[i][nearer], i
-    return pairs
 
 
-def _propose(units: DataFrame, every: bool) -> DataFrame:
+def _pair_rows(pairs: set[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = zip(*pairs) if pairs else ((), ())
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _propose(blocks: DataFrame) -> DataFrame:
+    """Pairs that span each block (``unit``) of documents that share a band."""
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, cuts in whole_groups(batches, "unit"):
-            columns = {c: table[c].to_numpy() for c in ("doc_id", "component", "sketch", "sample", "tried")}
-            pairs = {p for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1 for p in _likely_pairs({c: v[a:b] for c, v in columns.items()}, every)}
-            a, b = zip(*pairs) if pairs else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            ids, sketches, samples = (table[c].to_numpy() for c in ("doc_id", "sketch", "sample"))
+            yield _pair_rows({p for a, b in zip(cuts[:-1], cuts[1:]) if b - a > 1 for p in _spanning_pairs(ids[a:b], sketches[a:b], samples[a:b])})
 
-    return units.repartition("unit").sortWithinPartitions("unit").mapInArrow(read, "a long, b long").distinct()
+    return blocks.repartition("unit").sortWithinPartitions("unit").mapInArrow(read, "a long, b long").distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -165,6 +155,90 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return sides.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, linked boolean")
 
 
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many items each two of ``sets`` share.
+
+    Items of a few sets are counted pair by pair, frequent ones by a matrix product.
+    """
+    n = len(sets)
+    items, owner = np.concatenate(sets), np.repeat(np.arange(n), [len(s) for s in sets])
+    order = np.argsort(items, kind="stable")
+    items, owner = items[order], owner[order]
+    starts = np.flatnonzero(np.r_[True, items[1:] != items[:-1]][: len(items)])
+    times = np.diff(np.r_[starts, len(items)])
+    each = np.repeat(times, times)
+    few, few_items = owner[each <= RARE], items[each <= RARE]
+    shared = np.zeros(n * n, np.int64)
+    for step in range(1, RARE):
+        same = np.flatnonzero(few_items[step:] == few_items[:-step])
+        shared += np.bincount(few[same] * n + few[same + step], minlength=n * n)
+    shared = shared.reshape(n, n)
+    shared += shared.T
+    many, column = owner[each > RARE], np.repeat(np.arange(np.count_nonzero(times > RARE)), times[times > RARE])
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, BLOCK):
+        part = slice(*np.searchsorted(column, [first, first + BLOCK]))
+        has = np.zeros((n, BLOCK), np.float32)
+        has[many[part], column[part] - first] = 1
+        shared += (has @ has.T).astype(np.int64)
+    return shared
+
+
+def joining_links(ids: np.ndarray, label: np.ndarray, sets: list[np.ndarray]) -> set[tuple[int, int]]:
+    """Links that join the components (``label``) of some documents: one fewer than the components that they join."""
+    sizes, both = np.array([len(s) for s in sets]), shared_counts(sets)
+    linked = 100 * both >= PERCENT * (sizes[:, None] + sizes[None, :] - both)
+    label, found = np.unique(label, return_inverse=True)[1], set()
+    while True:
+        apart = linked & (label[:, None] != label[None, :])
+        rows = np.flatnonzero(apart.any(axis=1))
+        if not len(rows):
+            return found
+        for i, j in zip(rows, apart[rows].argmax(axis=1)):
+            if label[i] != label[j]:
+                found.add((int(max(ids[i], ids[j])), int(min(ids[i], ids[j]))))
+                label[label == label[i]] = label[j]
+
+
+def _open_units(classes: DataFrame, found: DataFrame, maybe: DataFrame) -> DataFrame:
+    """``unit`` and members of the blocks in which links between components may be left.
+
+    ``maybe`` holds pairs of components that may be linked; chains of them form
+    groups.  A large component has blocks of its own, which needn't be compared with
+    each other; the small ones of a group share blocks.
+    """
+    groups = components(maybe)
+    groups = groups.select("id", F.col("component").alias("group")).unionByName(groups.select(F.col("component").alias("id"), F.col("component").alias("group"))).distinct()
+    members = classes.select("doc_id", "n_shingles").join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    members = members.withColumn("component", F.coalesce("component", "doc_id")).join(groups.withColumnRenamed("id", "component"), "component")
+    members = staged(members, "open-members")
+
+    weight = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    weights = members.groupBy("group", "component").agg(weight.alias("weight")).withColumn("own", F.when(F.col("weight") > 1, F.col("component")))
+    shares = weights.groupBy("group", "own").agg(F.ceil(F.sum("weight")).cast("long").alias("n"))
+    key = F.when(F.col("own").isNull(), F.col("component")).otherwise(F.col("doc_id"))
+    of_block = weights.select("group", "component", "own").join(shares.withColumnRenamed("own", "of"), ["group"]).filter("own <=> of").drop("of")
+    rows = members.join(of_block, ["group", "component"]).withColumn("block", F.xxhash64("group", "own", F.pmod(F.xxhash64(key), F.col("n"))))
+
+    blocks = shares.select("group", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("k"))
+    blocks = blocks.select("group", "own", F.xxhash64("group", "own", "k").alias("block"))
+    pairs = blocks.join(blocks.select("group", F.col("own").alias("other_own"), F.col("block").alias("other")), "group")
+    pairs = pairs.filter("block <= other and coalesce(own != other_own, true)").withColumn("unit", F.xxhash64("block", "other"))
+    sides = pairs.select("unit", F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    return rows.join(sides, "block").select("unit", "doc_id", "component")
+
+
+def _left_links(units: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between different components of each unit, found on the full sets."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, cuts in whole_groups(batches, "unit"):
+            ids, label, shingles = (table[c].to_numpy() for c in ("doc_id", "component", "shingles"))
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                yield _pair_rows(joining_links(ids[a:b], label[a:b], [np.frombuffer(s, np.uint64) for s in shingles[a:b]]))
+
+    return units.join(sets, "doc_id").repartition("unit").sortWithinPartitions("unit").mapInArrow(read, "a long, b long").distinct()
+
+
 def _candidate_sets(docs: DataFrame, ids: DataFrame, shingle_words: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -175,6 +249,18 @@ def _candidate_sets(docs: DataFrame, ids: DataFrame, shingle_words: int) -> Data
     return wanted.mapInArrow(read, "doc_id long, shingles binary")
 
 
+def _with_component(rows: DataFrame, of: str, found: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the component of the document in column ``of``."""
+    known = found.select(F.col("id").alias(of), F.col("component").alias("_component"))
+    return rows.join(known, of, "left").withColumn(name, F.coalesce("_component", of)).drop("_component")
+
+
+def _between(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs as pairs of the components that they lie in, without those inside one."""
+    both = _with_component(_with_component(pairs, "a", found, "x"), "b", found, "y")
+    return both.select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b")).filter("a > b").distinct()
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs`` (``doc_id``, ``text``).
 
@@ -186,35 +272,22 @@ def near_copies(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     """
     prints = staged(_prints(docs, shingle_words), "shingle-prints")
     full = prints.filter("n_shingles > 0 and doc_id is not null")
-    classes = staged(full.groupBy("digest").agg(F.min(F.struct("doc_id", "bands", "sketch", "sample")).alias("one")).select("digest", "one.*"), "shingle-classes")
+    classes = staged(full.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands", "sketch", "sample")).alias("one")).select("digest", "one.*"), "shingle-classes")
     rows = classes.select("doc_id", F.explode("bands").alias("bucket"))
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("lowest")).filter("n > 1")
     live = staged(rows.join(sizes, "bucket").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")), "shared-bands")
     sets = staged(_candidate_sets(docs, live.select("doc_id").distinct(), shingle_words), "shingle-sets")
 
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    others = live.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    unit = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    units = others.select("doc_id", unit.alias("unit"), (F.col("own") == F.col("other")).alias("one_block"))
-    blocks = units.filter("one_block")
-    tried, found, every = None, None, False
-    while True:
-        nodes = classes.select("doc_id", "sketch", "sample")
-        if tried is None:
-            nodes = nodes.withColumns({"component": F.col("doc_id"), "tried": F.lit(None).cast("array<long>")})
-        else:
-            lists = tried.filter("not linked").groupBy(F.col("a").alias("doc_id")).agg(F.collect_set("b").alias("tried"))
-            nodes = nodes.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-            nodes = nodes.join(lists, "doc_id", "left")
-        spanned = blocks if tried is None else units
-        result = staged(_confirmed(staged(_propose(spanned.join(nodes, "doc_id"), every), "near-pairs"), sets), "near-links")
-        pairs, links = result.agg(F.count("*"), F.count_if("linked")).first()
-        if links or found is None:
-            found = components((result if tried is None else tried.unionByName(result)).filter("linked").select("a", "b"))
-        if every or (tried is not None and not pairs):
-            break
-        every = tried is not None and links * 10 <= pairs
-        tried = result if tried is None else tried.unionByName(result)
+    block = F.xxhash64("bucket", F.pmod(F.xxhash64("doc_id", "bucket"), F.col("blocks")))  # dealt anew in each band
+    blocks = live.select("doc_id", block.alias("unit")).join(classes.select("doc_id", "sketch", "sample"), "doc_id")
+    pairs = staged(_confirmed(staged(_propose(blocks), "near-pairs"), sets), "near-links")
+    found = components(pairs.filter("linked").select("a", "b"))
+    across = live.filter("blocks > 1").select(F.col("doc_id").alias("a"), F.col("lowest").alias("b"))
+    maybe = _between(pairs.filter("not linked").select("a", "b").unionByName(across), found)
+    more = staged(_left_links(_open_units(classes, found, maybe), sets), "left-links")
+    joined = components(_between(more, found)).select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    found = _with_component(classes.select("doc_id"), "doc_id", found, "component").join(joined, "component", "left")
+    found = found.select(F.col("doc_id").alias("id"), F.coalesce("joined", "component").alias("component"))
     of_class = classes.join(found, classes["doc_id"] == found["id"], "left").select("digest", F.coalesce("component", "doc_id").alias("of_class"))
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("of_class")).otherwise(F.col("doc_id"))
     return (

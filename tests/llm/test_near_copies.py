@@ -1,7 +1,10 @@
 import random
 import re
 
+import numpy as np
+
 from corpus_pipeline import keep_one_of_near_copies
+from sunledger.llm import near_copies as near_copies_of
 from sunledger.llm.near_copies import near_copies
 
 
@@ -39,3 +42,41 @@ def test_corpus_keeps_documents_that_share_only_shorter_runs(spark):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
     assert {r["component_id"] for r in near_copies(docs, shingle_words=4).collect()} == {1}
     assert keep_one_of_near_copies(spark, docs, "").count() == 2
+
+
+def test_shared_counts_equal_set_intersections():
+    draw = np.random.default_rng(2)
+    sets = [np.unique(draw.integers(0, 90, size=n).astype(np.uint64) * np.uint64(10**12)) for n in (1, 5, 40, 200, *[30] * 40)]
+    sets += [np.unique(draw.integers(0, 10**6, size=300).astype(np.uint64)) for _ in range(5)]
+    got = near_copies_of.shared_counts(sets)
+    assert all(got[i, j] == len(np.intersect1d(a, b)) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j)
+
+
+def test_large_group_of_near_copies_equals_brute_force(spark):
+    draw = random.Random(6)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for _ in range(3000):  # made up: most are linked by chains, many pairs lie just below the limit
+        words = list(base)
+        for _ in range(draw.choice([1, 2, 3, 4])):
+            words[draw.randrange(60)] = f"n{draw.randrange(40)}"
+        texts.append(" ".join(words))
+    sets = {}
+    for i, text in enumerate(texts):
+        sets.setdefault(frozenset(shingles(text)), []).append(i)
+    vocabulary = {s: k for k, s in enumerate(sorted(set().union(*sets)))}
+    has = np.zeros((len(sets), len(vocabulary)), np.float32)
+    for row, one in enumerate(sets):
+        has[row, [vocabulary[s] for s in one]] = 1
+    both, size = has @ has.T, has.sum(axis=1)
+    linked = 100 * both >= 80 * (size[:, None] + size[None, :] - both)
+    lowest = np.array([ids[0] for ids in sets.values()])
+    while True:
+        lower = np.where(linked, lowest[None, :], len(texts)).min(axis=1)
+        if (lower == lowest).all():
+            break
+        lowest = lower
+    want = {i: int(low) for ids, low in zip(sets.values(), lowest) for i in ids}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_copies(docs).collect()} == want
+    assert 1000 < len(set(want.values())) < 2000
