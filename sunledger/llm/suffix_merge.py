@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sunledger.llm import words
 from sunledger.llm.groups import whole_groups
 from sunledger.llm.staging import documents, staged
-from sunledger.llm.word_repeats import covered, matching_windows, paths, with_runs
+from sunledger.llm.word_repeats import covered, matching_windows, paths, row_key, with_runs
 
 WINDOW = 200
 SEED = 80
@@ -168,19 +168,19 @@ def byte_items(texts: words.Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with ``text`` cut, and ``n_bytes``, ``n_spans`` and ``kept_sha256``.
+    """The rows of ``docs`` with ``text`` cut, and ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256``.
 
     ``docs`` has ``doc_id`` and ``text``, which is treated as UTF-8 bytes; null is
     empty.  A byte goes if any 200 bytes in a row that hold it also start anywhere
     else, in the same document too; all this is judged on the texts as they came.
-    ``n_bytes`` is the length before, ``n_spans`` counts the runs of removed bytes,
-    and the digest is that of the bytes left.  ``text`` is the same bytes without
-    characters of which only a part is left.  Columns named like the three new ones
-    are replaced.  Ids should be unique and not null.
+    ``n_bytes`` is the length before, ``n_removed`` the bytes that went and
+    ``n_spans`` their runs; the digest is that of the bytes left.  ``text`` is the same
+    bytes without characters of which only a part is left.  Columns named like the
+    new ones are replaced.  Ids may repeat or be null; every row is a document of its own.
     """
-    added = ("text", "n_bytes", "n_spans", "kept_sha256")
+    added = ("text", "n_bytes", "n_removed", "n_spans", "kept_sha256")
     own = [c for c in docs.columns if c not in added]
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(row_key().alias("doc_id"), "text")
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = staged(_merge_runs(_send_runs(texts, parts)), "merged-suffixes")
     edges = matching_windows(texts, found.filter("branch").drop("branch"), byte_items, WINDOW)
@@ -196,16 +196,16 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                     gone = covered(len(data), own_runs.as_py(), WINDOW)
                     spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                     kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-                rows.append((kept.decode(errors="ignore"), len(data), spans, hashlib.sha256(kept).hexdigest()))
-            columns = zip(*rows) if rows else [[]] * 4
-            kinds = (pa.string(), pa.int64(), pa.int64(), pa.string())
+                rows.append((kept.decode(errors="ignore"), len(data), len(data) - len(kept), spans, hashlib.sha256(kept).hexdigest()))
+            columns = zip(*rows) if rows else [[]] * 5
+            kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.string())
             yield pa.RecordBatch.from_arrays([batch["row"], *(pa.array(c, k) for c, k in zip(columns, kinds))], ["row", *added])
 
-    rows = with_runs(docs.select(F.col("doc_id").cast("long"), "text", F.struct(*own).alias("row")), runs)
-    schema = rows.selectExpr("row", "'' as text", "0L as n_bytes", "0L as n_spans", "'' as kept_sha256").schema
+    rows = with_runs(docs.select(row_key().alias("doc_id"), "text", F.struct(*own).alias("row")), runs)
+    schema = rows.selectExpr("row", "'' as text", "0L as n_bytes", "0L as n_removed", "0L as n_spans", "'' as kept_sha256").schema
     return rows.select("row", "text", "runs").mapInArrow(remove, schema).select("row.*", *added)
 
 
 def document_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """How many stretches of each document repeat elsewhere, and a digest of the rest."""
+    """How many bytes and stretches of each document repeat elsewhere, and a digest of the rest."""
     return without_repeats(documents(spark, folder).select("doc_id", "text")).drop("text")

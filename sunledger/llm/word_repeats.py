@@ -20,7 +20,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger.llm import words
@@ -136,6 +136,14 @@ def matching_windows(docs: DataFrame, branching: DataFrame, items: Items, window
     return staged(sent.repartition("part").sortWithinPartitions("part").mapInArrow(read, "doc_id long, first int, count int"), "matching-windows")
 
 
+def row_key() -> Column:
+    """A key that tells rows apart even if they share a ``doc_id``: it has the id, and bits of the text above it.
+
+    Equal rows share a key, and so the windows found in either.
+    """
+    return F.shiftleft(F.xxhash64("text"), 44).bitwiseXOR(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)))
+
+
 def with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
     """``docs`` with ``runs``, each text's repeated windows as (first, count) pairs, or null."""
     return docs.join(runs.groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("runs")), "doc_id", "left")
@@ -146,8 +154,8 @@ def covered(size: int, runs: list[dict[str, int]] | None, window: int) -> np.nda
     steps = np.zeros(size + 1, np.int64)
     if runs:
         first, count = np.array([(r["first"], r["count"]) for r in runs]).T
-        np.add.at(steps, first, 1)
-        np.add.at(steps, first + count + window - 1, -1)
+        np.add.at(steps, np.minimum(first, size), 1)
+        np.add.at(steps, np.minimum(first + count + window - 1, size), -1)
     return np.cumsum(steps[:-1]) > 0
 
 
@@ -169,11 +177,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     space and 0x09 to 0x0D, taken as they are.  A word goes if any 35 words in a
     row that hold it also start anywhere else, in the same document too; all this
     is judged on the texts as they came.  Kept words are joined by one space.
-    Null, empty and short texts lose nothing.  Ids should be unique and not null.
+    Null, empty and short texts lose nothing.  Ids may repeat or be null; every
+    row is a document of its own.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    whole, branching = _repeated_paths(docs)
-    runs = whole.unionByName(matching_windows(docs, branching, word_items, WINDOW))
+    docs = docs.select(row_key().alias("doc_id"), F.col("doc_id").cast("long").alias("id"), "text")
+    texts = docs.drop("id")
+    whole, branching = _repeated_paths(texts)
+    runs = whole.unionByName(matching_windows(texts, branching, word_items, WINDOW))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +196,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             columns = zip(*rows) if rows else [[]] * 4
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.string())
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"]
+                [batch["id"], *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"]
             )
 
     return with_runs(docs, runs).mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string")
