@@ -1,31 +1,35 @@
 """Meter telegrams from raw serial text.
 
 A site's serial text arrives as numbered chunks that tear lines (and whole
-telegrams) at arbitrary points.  The text is never concatenated per site:
-
-1. each chunk is split at LF; a running count of LF over the site's chunks
-   (``scan.running``) numbers every line, so the pieces of a torn line share
-   a number;
-2. lines inside one chunk are complete as they are; only the first and last
-   piece of each chunk are grouped by line number and glued in ``seq`` order;
-3. each line is assigned the latest header at or before it (a running max),
-   and the lines under one header are one group: the telegram runs from the
-   header to the group's first trailer; a group without a trailer was
-   restarted by the next header or is unfinished at the end of the text.
-
-Only telegram-sized groups are ever gathered into one row.
+telegrams) at arbitrary points.  The scan runs over blocks of chunks, never over lines:
+
+1. neighbouring chunks are joined to blocks of text, the only shuffle of the text;
+2. a block's effect on the reading is summed up in a few characters from either
+   end and the number of header lines in it.  A window over these short summaries
+   tells each block which header is open where it starts, also if a header line is
+   torn by the border;
+3. a block is cut at its headers.  Telegrams inside it are done; only the pieces at
+   its two ends are joined with those of other blocks.
+
+The text from a header to the next is a group: the telegram runs from the header
+to the group's first trailer; a group without one was restarted by the next header
+or is unfinished at the end of the text.  At most one telegram is ever gathered.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions import scan
 from sunledger.sources.schemas import METER_MEASURES
 
 DEFAULT_HEADER = "/ISK"
-TRAILER_PATTERN = r"^![A-Z0-9]{4}"
+TRAILER_PATTERN = r"\n![A-Z0-9]{4}"
+TRAILER_LENGTH = 6
+
+BLOCK_CHUNKS = 64
 
 # A data line: d-d:CODE(VALUE*UNIT) from the start of the line; later groups are ignored.
 OBIS_PATTERN = r"^\d-\d:(\d+\.\d\.\d)\(([0-9.]*)\*?([^)]*)\)"
@@ -55,70 +59,107 @@ CODE_COLUMNS = {
 TIME_CODE = "1.0.0"
 
 
-def split_lines(chunks: DataFrame, block: int = scan.DEFAULT_BLOCK) -> DataFrame:
-    """Every line of every site's text: ``site_id, line_idx`` (0-based) and ``line`` (one trailing CR removed).
+def text_blocks(chunks: DataFrame, size: int = BLOCK_CHUNKS) -> DataFrame:
+    """``site_id, block, text``: the joined text of the chunks whose ``seq`` fall in one range of ``size`` numbers."""
+    parts = F.array_sort(F.collect_list(F.struct("seq", "text")))
+    blocks = chunks.groupBy("site_id", F.expr(f"seq div {int(size)}").alias("block")).agg(parts.alias("_p"))
+    return blocks.select("site_id", "block", F.array_join(F.transform("_p", lambda x: x["text"]), "").alias("text"))
 
-    ``block`` is the block size of the running counts (see ``functions.scan``).
-    """
-    c = chunks.select("site_id", "seq", F.split("text", "\n", -1).alias("parts"))
-    c = c.withColumn("_nl", (F.size("parts") - 1).cast("long"))
-    c = scan.running(c, ["site_id"], "seq", "_nl", "_before", "sum", inclusive=False, block=block)
-    pieces = c.select(
-        "site_id", "seq", "_before", F.size("parts").alias("_n"), F.posexplode("parts").alias("pos", "part")
-    ).withColumn("line_idx", F.col("_before") + F.col("pos"))
-    edge = (F.col("pos") == 0) | (F.col("pos") == F.col("_n") - 1)
-    whole = pieces.filter(~edge).select("site_id", "line_idx", F.col("part").alias("line"))
-    glued = (
-        pieces.filter(edge)
-        .groupBy("site_id", "line_idx")
-        .agg(F.array_sort(F.collect_list(F.struct("seq", "part"))).alias("_p"))
-        .select("site_id", "line_idx", F.array_join(F.transform("_p", lambda x: x["part"]), "").alias("line"))
-    )
-    lines = whole.unionByName(glued)
-    stripped = F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(F.col("line"))
-    return lines.withColumn("line", stripped)
+
+def _count(text: Column, literal: str) -> Column:
+    return F.regexp_count(text, F.lit(re.escape(literal)))
 
 
-def header_groups(chunks: DataFrame, header: str = DEFAULT_HEADER, block: int = scan.DEFAULT_BLOCK) -> DataFrame:
-    """One row per header line: its site, line number, whether a trailer closed it, and its lines.
+def _cut_at_headers(blocks: DataFrame, header: str) -> DataFrame:
+    """Blocks with ``before`` (the last characters before them), ``groups_before`` and their ``parts`` between headers.
 
-    Each group's first trailer comes from a window over ``(site_id, hdr)``
-    (which spills rather than holding a group in memory); only lines up to
-    that trailer are gathered, and a group without one keeps just its header
-    line, so no row ever holds more than one telegram.
+    ``parts[0]`` continues the group that is open where the block starts; each
+    other part is what follows a header.
     """
-    lines = split_lines(chunks, block)
-    lines = lines.withColumn(
-        "_hdr_at", F.when(F.col("line").startswith(header), F.col("line_idx"))
-    )
-    lines = scan.running(lines, ["site_id"], "line_idx", "_hdr_at", "hdr", "max", inclusive=True, block=block)
-    is_trailer = (F.col("line_idx") > F.col("hdr")) & F.col("line").rlike(TRAILER_PATTERN)
-    group = Window.partitionBy("site_id", "hdr")
-    marked = lines.filter(F.col("hdr").isNotNull()).withColumn(
-        "trailer", F.min(F.when(is_trailer, F.col("line_idx"))).over(group)
-    )
-    kept = marked.filter(
-        (F.col("trailer").isNotNull() & (F.col("line_idx") <= F.col("trailer")))
-        | (F.col("trailer").isNull() & (F.col("line_idx") == F.col("hdr")))
-    )
-    g = kept.groupBy("site_id", "hdr").agg(
-        F.min("trailer").alias("trailer"),
-        F.array_sort(F.collect_list(F.struct("line_idx", "line"))).alias("_lines"),
+    mark, reach = "\n" + header, max(len(header), TRAILER_LENGTH - 1)
+    blocks = blocks.filter(F.col("text") != "")
+    ends = blocks.select("site_id", "block", F.left("text", F.lit(len(header))).alias("head"), F.right("text", F.lit(reach)).alias("tail"), _count(F.col("text"), mark).alias("inside"))
+    by_site = Window.partitionBy("site_id").orderBy("block")
+    # A text starts like a line, and no block is empty, so this many blocks hold enough characters.
+    earlier = F.array_join(F.collect_list("tail").over(by_site.rowsBetween(-reach, -1)), "")
+    ends = ends.withColumn("before", F.right(F.concat(F.lit("\n"), earlier), F.lit(reach)))
+    torn = _count(F.concat(F.right("before", F.lit(len(header))), "head"), mark)
+    so_far = F.sum(F.col("inside") + torn).over(by_site.rowsBetween(Window.unboundedPreceding, -1))
+    ends = ends.select("site_id", "block", "before", F.coalesce(so_far, F.lit(0)).alias("groups_before"))
+    edge = F.right("before", F.lit(len(header)))
+    parts = F.split(F.concat(edge, "text"), re.escape(mark), -1)
+    cut = blocks.join(ends, ["site_id", "block"]).withColumns({"parts": parts, "_skip": F.length(edge)})
+    first = F.array(F.expr("substring(parts[0], _skip + 1)"))
+    return cut.select("site_id", "block", "before", "groups_before", F.concat(first, F.expr("slice(parts, 2, size(parts))")).alias("parts"))
+
+
+def _telegram(header: str, part: Column) -> Column:
+    """The telegram's text in a group, from the header to its first trailer line; empty if there is none."""
+    return F.regexp_extract(F.concat(F.lit(header), part), rf"(?s)^(.*?{TRAILER_PATTERN}[^\n]*)", 1)
+
+
+def _groups(chunks: DataFrame, header: str, size: int) -> tuple[DataFrame, DataFrame]:
+    """Header groups: the ``inner`` ones of each block in an array, and those that reach a block's end, one per row.
+
+    Both hold telegram texts, empty for groups without a trailer.  A group's
+    ``block`` is the one that it starts in, where ``n_inner`` groups come before it.
+    """
+    cut = _cut_at_headers(text_blocks(chunks, size), header)
+    inner = F.transform(F.expr("slice(parts, 2, greatest(size(parts) - 2, 0))"), lambda part: _telegram(header, part))
+    blocks = cut.select("site_id", "block", "groups_before", inner.alias("inner"))
+
+    last = F.element_at("parts", -1)
+    starts = cut.filter(F.size("parts") > 1).select(
+        "site_id", "block", (F.col("groups_before") + F.size("parts") - 1).alias("hdr"), F.lit(True).alias("start"),
+        last.alias("part"), last.rlike(TRAILER_PATTERN).alias("closes"),
     )
-    complete = F.col("trailer").isNotNull()
-    return g.select(
-        "site_id",
-        "hdr",
-        complete.alias("complete"),
-        F.when(complete, F.transform("_lines", lambda x: x["line"])).alias("lines"),
+    first = F.col("parts")[0]
+    goes_on = cut.filter((F.col("groups_before") > 0) & (first != "")).select(
+        "site_id", "block", F.col("groups_before").alias("hdr"), F.lit(False).alias("start"),
+        first.alias("part"), F.concat(F.right("before", F.lit(TRAILER_LENGTH - 1)), first).rlike(TRAILER_PATTERN).alias("closes"),
     )
+    # Text behind the line of the first trailer, or after a header that no trailer follows, is never gathered.
+    group = Window.partitionBy("site_id", "hdr")
+    pieces = starts.unionByName(goes_on).withColumn("_closed", F.min(F.when(F.col("closes"), F.col("block"))).over(group))
+    line_ends = F.when((F.col("block") > F.col("_closed")) & F.col("part").contains("\n"), F.col("block"))
+    pieces = pieces.withColumn("_last", F.min(line_ends).over(group))
+    pieces = pieces.filter(F.col("start") | (F.col("_closed").isNotNull() & F.coalesce(F.col("block") <= F.col("_last"), F.lit(True))))
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", "part"))), lambda x: x["part"]), "")
+    edges = pieces.groupBy("site_id", "hdr").agg(F.min("block").alias("block"), _telegram(header, joined).alias("telegram"))
+    return blocks, edges
+
+
+def _lines(telegram: Column) -> Column:
+    """A telegram's lines, each without one trailing CR."""
+    return F.transform(F.split(telegram, "\n", -1), lambda line: F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))
 
 
-def assemble_telegrams(chunks: DataFrame, header: str = DEFAULT_HEADER, block: int = scan.DEFAULT_BLOCK) -> DataFrame:
-    """Complete telegrams per site, numbered 1, 2, ... in text order, lines from header to trailer."""
-    g = header_groups(chunks, header, block).filter("complete").withColumn("_one", F.lit(1).cast("long"))
-    g = scan.running(g, ["site_id"], "hdr", "_one", "telegram_no", "sum", inclusive=True, block=block)
-    return g.select("site_id", F.col("telegram_no").cast("long").alias("telegram_no"), "lines")
+def header_groups(chunks: DataFrame, header: str = DEFAULT_HEADER, size: int = BLOCK_CHUNKS) -> DataFrame:
+    """One row per header line: its site, number, whether a trailer closed it, and its telegram's lines."""
+    blocks, edges = _groups(chunks, header, size)
+    inner = blocks.select("site_id", "groups_before", F.posexplode("inner").alias("pos", "telegram"))
+    every = inner.select("site_id", (F.col("groups_before") + F.col("pos") + 1).alias("hdr"), "telegram").unionByName(edges.drop("block"))
+    complete = F.col("telegram") != ""
+    return every.select("site_id", "hdr", complete.alias("complete"), F.when(complete, _lines(F.col("telegram"))).alias("lines"))
+
+
+def assemble_telegrams(chunks: DataFrame, header: str = DEFAULT_HEADER, size: int = BLOCK_CHUNKS) -> DataFrame:
+    """Complete telegrams per site, numbered 1, 2, ... in text order, lines from header to trailer.
+
+    ``size`` is the range of ``seq`` that is read as one block.
+    """
+    blocks, edges = _groups(chunks, header, size)
+    inner = blocks.select("site_id", "block", F.filter("inner", lambda t: t != "").alias("inner"))
+    edges = edges.filter("telegram != ''")
+    counts = inner.select("site_id", "block", F.size("inner").alias("n_inner"), F.lit(0).alias("n_edge"))
+    counts = counts.unionByName(edges.select("site_id", "block", F.lit(0).alias("n_inner"), F.lit(1).alias("n_edge")))
+    counts = counts.groupBy("site_id", "block").agg(F.sum("n_inner").alias("n_inner"), F.sum("n_edge").alias("n_edge"))
+    earlier = Window.partitionBy("site_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("site_id", "block", "n_inner", F.coalesce(F.sum(F.col("n_inner") + F.col("n_edge")).over(earlier), F.lit(0)).alias("_off"))
+    inner = inner.join(offsets, ["site_id", "block"]).select("site_id", "_off", F.posexplode("inner").alias("pos", "telegram"))
+    inner = inner.select("site_id", (F.col("_off") + F.col("pos") + 1).alias("telegram_no"), "telegram")
+    edges = edges.join(offsets, ["site_id", "block"]).select("site_id", (F.col("_off") + F.col("n_inner") + 1).alias("telegram_no"), "telegram")
+    return inner.unionByName(edges).select("site_id", F.col("telegram_no").cast("long"), _lines(F.col("telegram")).alias("lines"))
 
 
 def _codes_and_values(lines: Column) -> tuple[Column, Column]:
@@ -186,10 +227,12 @@ def unmapped_codes(telegrams: DataFrame) -> DataFrame:
 def telegram_quality(chunks: DataFrame, header: str = DEFAULT_HEADER) -> DataFrame:
     """Per site: complete, restarted and unfinished telegrams, telegrams without a time,
     telegrams repeating a mapped code, and lines with another maker's header."""
-    lines = split_lines(chunks)
-    foreign = lines.groupBy("site_id").agg(
-        F.count(F.when(F.col("line").startswith("/") & ~F.col("line").startswith(header), True)).alias("foreign_headers")
-    )
+    blocks = text_blocks(chunks)
+    headers = lambda start, sign: _cut_at_headers(blocks, start).select("site_id", (sign * (F.size("parts") - 1)).alias("n"))
+    foreign = blocks.select("site_id", F.lit(0).alias("n")).unionByName(headers("/", 1))
+    if header.startswith("/"):
+        foreign = foreign.unionByName(headers(header, -1))
+    foreign = foreign.groupBy("site_id").agg(F.sum("n").alias("foreign_headers"))
     g = header_groups(chunks, header)
     codes, values = _codes_and_values(F.col("lines"))
     mapped = F.filter(codes, lambda c: c.isin(list(CODE_COLUMNS)))

@@ -34,21 +34,21 @@ def brute_force(text: str, header: str):
     return out
 
 
-@pytest.mark.parametrize("block", [8, 1 << 16])
-def test_random_texts_and_cuts(spark, block):
+@pytest.mark.parametrize("size", [1, 8, 1 << 16])
+def test_random_texts_and_cuts(spark, size):
     rnd = random.Random(11)
     rows, want = [], {}
     for site in range(30):
         text = "".join(rnd.choice(PIECES) for _ in range(rnd.randint(0, 80)))
         want[site] = brute_force(text, "/ISK")
         cuts = sorted({0, len(text), *rnd.sample(range(len(text) + 1), min(len(text) + 1, rnd.randint(0, 25)))})
-        seqs = sorted(rnd.sample(range(10_000), len(cuts)))
+        seqs = sorted(rnd.sample(range(200), len(cuts)))
         pieces = [(site, seqs[i], text[a:b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))] or [(site, 0, text)]
         rows += pieces
     rnd.shuffle(rows)
     chunks = spark.createDataFrame(rows, schemas.CHUNKS)
     got = {}
-    for r in telegrams.assemble_telegrams(chunks, block=block).collect():
+    for r in telegrams.assemble_telegrams(chunks, size=size).collect():
         got.setdefault(r.site_id, {})[r.telegram_no] = list(r.lines)
     for site, expected in want.items():
         numbered = got.get(site, {})
