@@ -34,6 +34,9 @@ BLOCK_CHUNKS = 64
 # A data line: d-d:CODE(VALUE*UNIT) from the start of the line; later groups are ignored.
 OBIS_PATTERN = r"^\d-\d:(\d+\.\d\.\d)\(([0-9.]*)\*?([^)]*)\)"
 
+# The same in lines joined by LF.
+OBIS_IN_TEXT = r"(?dm)^\d-\d:(\d+\.\d\.\d)\(([0-9.]*)\*?[^)\n]*\)"
+
 # Meter register (OBIS) codes and the stored column each one fills.
 CODE_COLUMNS = {
     "1.8.1": "kwh_in_1",
@@ -108,19 +111,19 @@ def _groups(chunks: DataFrame, header: str, size: int) -> tuple[DataFrame, DataF
     inner = F.transform(F.expr("slice(parts, 2, greatest(size(parts) - 2, 0))"), lambda part: _telegram(header, part))
     blocks = cut.select("site_id", "block", "groups_before", inner.alias("inner"))
 
-    last = F.element_at("parts", -1)
-    starts = cut.filter(F.size("parts") > 1).select(
-        "site_id", "block", (F.col("groups_before") + F.size("parts") - 1).alias("hdr"), F.lit(True).alias("start"),
-        last.alias("part"), last.rlike(TRAILER_PATTERN).alias("closes"),
+    first, last, before = F.col("parts")[0], F.element_at("parts", -1), F.right("before", F.lit(TRAILER_LENGTH - 1))
+    piece = lambda there, hdr, start, part, seen: F.when(
+        there, F.struct(hdr.cast("long").alias("hdr"), F.lit(start).alias("start"), part.alias("part"), seen.rlike(TRAILER_PATTERN).alias("closes"))
     )
-    first = F.col("parts")[0]
-    goes_on = cut.filter((F.col("groups_before") > 0) & (first != "")).select(
-        "site_id", "block", F.col("groups_before").alias("hdr"), F.lit(False).alias("start"),
-        first.alias("part"), F.concat(F.right("before", F.lit(TRAILER_LENGTH - 1)), first).rlike(TRAILER_PATTERN).alias("closes"),
+    ends = F.array(
+        piece((F.col("groups_before") > 0) & (first != ""), F.col("groups_before"), False, first, F.concat(before, first)),
+        piece(F.size("parts") > 1, F.col("groups_before") + F.size("parts") - 1, True, last, last),
     )
+    pieces = cut.select("site_id", "block", F.explode(F.array_compact(ends)).alias("_e")).select("site_id", "block", "_e.*")
+
     # Text behind the line of the first trailer, or after a header that no trailer follows, is never gathered.
     group = Window.partitionBy("site_id", "hdr")
-    pieces = starts.unionByName(goes_on).withColumn("_closed", F.min(F.when(F.col("closes"), F.col("block"))).over(group))
+    pieces = pieces.withColumn("_closed", F.min(F.when(F.col("closes"), F.col("block"))).over(group))
     line_ends = F.when((F.col("block") > F.col("_closed")) & F.col("part").contains("\n"), F.col("block"))
     pieces = pieces.withColumn("_last", F.min(line_ends).over(group))
     pieces = pieces.filter(F.col("start") | (F.col("_closed").isNotNull() & F.coalesce(F.col("block") <= F.col("_last"), F.lit(True))))
@@ -163,13 +166,9 @@ def assemble_telegrams(chunks: DataFrame, header: str = DEFAULT_HEADER, size: in
 
 
 def _codes_and_values(lines: Column) -> tuple[Column, Column]:
-    """Per telegram, the code and the value of every line (empty where a line is not a data line).
-
-    A data line always has a non-empty code, so an empty code marks the rest.
-    """
-    codes = F.transform(lines, lambda line: F.regexp_extract(line, OBIS_PATTERN, 1))
-    values = F.transform(lines, lambda line: F.regexp_extract(line, OBIS_PATTERN, 2))
-    return codes, values
+    """Per telegram, the codes and the values of its data lines, in order; one match over all lines each."""
+    text = F.array_join(lines, "\n")
+    return F.regexp_extract_all(text, F.lit(OBIS_IN_TEXT), F.lit(1)), F.regexp_extract_all(text, F.lit(OBIS_IN_TEXT), F.lit(2))
 
 
 def _first_value(codes: Column, values: Column, code: str) -> Column:
@@ -203,17 +202,18 @@ def telegram_time(value: Column) -> Column:
 def pivot_meter(telegrams: DataFrame) -> DataFrame:
     """One typed meter row per telegram; the first line of a repeated code wins.
 
-    Each line is matched twice (code, value) in one pass over the telegram;
-    the columns are then looked up by position, with no shuffle.
+    The columns are looked up by position in the telegram's codes, with no shuffle.
     """
-    codes, values = _codes_and_values(F.col("lines"))
     types = dict(METER_MEASURES)
-    t = telegrams.select("telegram_no", "site_id", codes.alias("_c"), values.alias("_v"))
-    cols = [
-        _first_value(F.col("_c"), F.col("_v"), code).try_cast(types[name]).alias(name)
-        for code, name in CODE_COLUMNS.items()
-    ]
-    out = t.select("telegram_no", "site_id", telegram_time(_first_value(F.col("_c"), F.col("_v"), TIME_CODE)).alias("sample"), *cols)
+    codes, values = _codes_and_values(F.col("lines"))
+    # One lookup over a list of codes: an expression for each column makes a method too long for the JVM
+    # to compile.  The outer list holds one item, so that each match runs once and not once for each code.
+    wanted = F.array(*map(F.lit, [TIME_CODE, *CODE_COLUMNS]))
+    data = F.array(F.struct(codes.alias("codes"), values.alias("values")))
+    found = F.transform(data, lambda d: F.transform(wanted, lambda code: F.get(d["values"], F.array_position(d["codes"], code).cast("int") - 1)))
+    t = telegrams.select("telegram_no", "site_id", F.explode(found).alias("_f")).withColumn("sample", telegram_time(F.col("_f")[0]))
+    cols = [F.col("_f")[i].try_cast(types[name]).alias(name) for i, name in enumerate(CODE_COLUMNS.values(), 1)]
+    out = t.select("telegram_no", "site_id", "sample", *cols)
     return out.select("telegram_no", "site_id", "sample", *[n for n, _ in METER_MEASURES])
 
 
