@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sunledger import session
 from sunledger.operators import align, counters, inverter, quality, telegrams, timegrid
-from sunledger.plans import export, ingest, jobs, reports, usage
+from sunledger.plans import battery, corrections, export, ingest, jobs, reports, usage
 from sunledger.sources import schemas, tables
 from sunledger.sources.sinks import path_exists
 from sunledger.streaming import counters as stream_counters
@@ -232,6 +232,18 @@ def approx_power_quantiles(spark, folder):
     return quality.approx_power_quantiles(_t(spark, folder, "inverter"))
 
 
+def yield_vs_fleet(spark, folder):
+    return quality.yield_vs_fleet(_t(spark, folder, "inverter"), _t(spark, folder, "sites"))
+
+
+def battery_savings(spark, folder):
+    return battery.battery_savings(_t(spark, folder, "meter"))
+
+
+def typical_day(spark, folder):
+    return reports.typical_day(_status(spark, folder))
+
+
 def fleet_daily_energy(spark, folder):
     return quality.fleet_daily_energy(reports.daily_output(_t(spark, folder, "meter"), _t(spark, folder, "inverter")))
 
@@ -368,6 +380,12 @@ def daily_output_upload(spark, folder):
     return jobs.run_daily_output_upload(spark, _t(spark, folder, "meter"), _t(spark, folder, "inverter"), box, as_of)
 
 
+def late_output_corrections(spark, folder):
+    """Queue the daily forms that captures not yet stored would change; old and new forms."""
+    m, i, c, f = (_t(spark, folder, name) for name in ("meter", "inverter", "chunks", "frames"))
+    return corrections.run_output_corrections(spark, m, i, c, f, session.scratch_path(spark, "outbox"))
+
+
 def write_outbox(spark, folder):
     """Store all status and daily uploads in an outbox; its requests, one per ``(site_id, kind, batch_no)``."""
     daily = export.daily_forms(daily_output(spark, folder)).select(

@@ -10,7 +10,7 @@ pass (width 1) the bucket is the value itself.  Values are whole numbers
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Bucket widths of the passes: whole millions first (seconds, for microsecond
@@ -46,10 +46,47 @@ def kth_smallest(values: DataFrame, keys: list[str], value: str, targets: DataFr
     return state.select(*keys, "tag", (F.col("_p") * F.lit(widths[-1])).alias("kth"))
 
 
-def exact_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Exact median per group (mean of the two middle values for an even count), as a double."""
+def _middle_ranks(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """The ranks of each group's two middle values, which are the same one for an odd count."""
     n = values.filter(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     lo = n.select(*keys, F.lit("lo").alias("tag"), ((F.col("_n") - 1) / 2).cast("long").alias("rank"))
     hi = n.select(*keys, F.lit("hi").alias("tag"), (F.col("_n") / 2).cast("long").alias("rank"))
-    k = kth_smallest(values, keys, value, lo.unionByName(hi))
+    return lo.unionByName(hi)
+
+
+def exact_median(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact median per group (mean of the two middle values for an even count), as a double."""
+    k = kth_smallest(values, keys, value, _middle_ranks(values, keys, value))
     return k.groupBy(*keys).agg((F.sum("kth").cast("double") / 2.0).alias("median"))
+
+
+# Bucket widths for doubles that are coded as whole numbers.
+_DOUBLE_WIDTHS = (1 << 42, 1 << 21, 1)
+_UNIT = 1 << 52
+
+
+def double_to_ordered(x: Column) -> Column:
+    """A whole number for each finite double, in the same order: its exponent, then its fraction.
+
+    Values closer to zero than 2^-1022 count as zero.
+    """
+    size = F.abs(x)
+    e = F.floor(F.log2(size))
+    e = F.when(F.pow(F.lit(2.0), e) > size, e - 1).when(F.pow(F.lit(2.0), e + 1) <= size, e + 1).otherwise(e)  # log2 rounds
+    code = (size / F.pow(F.lit(2.0), e) * float(_UNIT)).cast("long") + (e + 1022) * _UNIT
+    return F.when(size < 2.0**-1022, F.lit(0).cast("long")).otherwise(F.signum(x).cast("long") * code)
+
+
+def ordered_to_double(code: Column) -> Column:
+    """The double that ``double_to_ordered`` coded."""
+    size = F.abs(code)
+    e = F.floor(size / F.lit(_UNIT).cast("decimal(20,0)"))
+    fraction = (size - e * _UNIT).cast("double") / float(_UNIT)
+    return F.when(code == 0, 0.0).otherwise(F.signum(code) * (1 + fraction) * F.pow(F.lit(2.0), e - 1023))
+
+
+def exact_median_of_doubles(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact median of finite doubles per group; for an even count the mean of the two middle values."""
+    coded = values.select(*keys, double_to_ordered(F.col(value)).alias("_code")).filter(F.col("_code").isNotNull())
+    k = kth_smallest(coded, keys, "_code", _middle_ranks(coded, keys, "_code"), _DOUBLE_WIDTHS)
+    return k.groupBy(*keys).agg((F.sum(ordered_to_double(F.col("kth"))) / 2.0).alias("median"))

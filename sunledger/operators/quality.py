@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunledger.functions.quantiles import exact_median
+from sunledger.functions.quantiles import exact_median, exact_median_of_doubles
 from sunledger.operators import inverter as inv
-from sunledger.operators.counters import period_yield
+from sunledger.operators.counters import period_yield, repaired_daily_generation
 from sunledger.sources.schemas import INVERTER_MEASURES, METER_COUNTERS
 from sunledger.session import scratch_path
 
@@ -141,6 +141,34 @@ def peak_power_days(inverter: DataFrame) -> DataFrame:
     )
 
 
+def yield_vs_fleet(inverter: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site and day: generation per installed kWp, beside the median of all sites that day.
+
+    Site-days without a yield and sites without a capacity above 0 are left out.
+    """
+    capacity = sites.filter("capacity_kwp > 0").select("site_id", "capacity_kwp")
+    specific = F.col("yield_today").cast("double") / F.col("capacity_kwp").cast("double")
+    days = repaired_daily_generation(inverter).filter("yield_today is not null").join(capacity, "site_id")
+    # Read by several passes; one row for each site and day is stored rather than the readings aggregated again.
+    path = scratch_path(inverter.sparkSession, "specific-yield")
+    days.select("site_id", "day", specific.alias("specific_yield")).write.parquet(path)
+    days = inverter.sparkSession.read.schema("site_id long, day date, specific_yield double").parquet(path)
+    fleet = days.groupBy("day").agg(F.count("*").alias("peers")).join(exact_median_of_doubles(days, ["day"], "specific_yield"), "day")
+    ratio = F.when(F.col("median") != 0, F.col("specific_yield") / F.col("median"))
+    return days.join(fleet, "day").select("site_id", "day", "specific_yield", "peers", F.col("median").alias("fleet_median"), ratio.alias("ratio"))
+
+
+YIELD_VS_FLEET_SQL = """
+WITH g AS (SELECT site_id, CAST(sample AS DATE) AS day, max(yield_total) - min(yield_total) AS y FROM inverter GROUP BY ALL),
+s AS (SELECT site_id, day, CAST(y AS DOUBLE) / CAST(capacity_kwp AS DOUBLE) AS specific_yield
+      FROM g JOIN sites USING (site_id) WHERE y IS NOT NULL AND capacity_kwp > 0),
+f AS (SELECT day, count(*) AS peers, quantile_cont(specific_yield, 0.5) AS fleet_median FROM s GROUP BY day)
+SELECT site_id, day, specific_yield, peers, fleet_median,
+       CASE WHEN fleet_median <> 0 THEN specific_yield / fleet_median END AS ratio
+FROM s JOIN f USING (day)
+"""
+
+
 def specific_yield_ranking(inverter: DataFrame, sites: DataFrame, k: int = 10) -> DataFrame:
     """Per month, the ``k`` sites with the highest yield per installed kWp."""
     monthly = period_yield(inverter, "month")

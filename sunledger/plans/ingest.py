@@ -54,6 +54,12 @@ def inverter_rows_to_append(frames: DataFrame, inverter: DataFrame) -> DataFrame
     return new_keys_only(cand, inverter, ["poll_id", "attempt"]).select(*INVERTER_COLUMNS)
 
 
+def meter_rows_to_append(chunks: DataFrame, meter: DataFrame, header: str = tg.DEFAULT_HEADER) -> DataFrame:
+    """Readings from serial text that the stored meter table does not hold yet."""
+    rows = tg.pivot_meter(tg.assemble_telegrams(chunks, header)).filter(F.col("sample").isNotNull())
+    return new_keys_only(rows, meter, ["telegram_no"]).select(*METER_COLUMNS)
+
+
 def run_inverter_ingest(spark: SparkSession, frames: DataFrame, target_path: str, quarantine_path: str, failed_path: str,
                         stored: DataFrame | None = None) -> DataFrame:
     """Append new readings to the stored inverter table, write rejects and failed polls apart.
@@ -62,7 +68,7 @@ def run_inverter_ingest(spark: SparkSession, frames: DataFrame, target_path: str
     frames are decoded once.  A replay adds nothing to any of the folders.
     Returns the appended rows (read back from what this run wrote).
     """
-    checked = _staged(spark, inv.checked_attempts(frames), "attempts")
+    checked = staged(spark, inv.checked_attempts(frames), "attempts")
     rejected = checked.filter(F.col("outcome") != "accepted").select(*inv.ATTEMPT_KEY, F.col("outcome").alias("reason"))
     _append_unseen(spark, rejected, quarantine_path, "reason")
     _append_unseen(spark, inv.poll_outcomes(checked).filter("failed"), failed_path)
@@ -77,8 +83,8 @@ def run_meter_ingest(spark: SparkSession, chunks: DataFrame, target_path: str, q
 
     ``stored`` and replays are treated as in the inverter ingest.
     """
-    telegrams = _staged(spark, tg.assemble_telegrams(chunks, header), "telegrams")
-    pivoted = _staged(spark, tg.pivot_meter(telegrams), "meter-rows")
+    telegrams = staged(spark, tg.assemble_telegrams(chunks, header), "telegrams")
+    pivoted = staged(spark, tg.pivot_meter(telegrams), "meter-rows")
     _append_unseen(spark, pivoted.filter(F.col("sample").isNull()), quarantine_path)
     tg.unmapped_codes(telegrams).write.mode("overwrite").parquet(unmapped_path)
     present = _present_keys(spark, target_path, METER, stored)
@@ -94,7 +100,7 @@ def _present_keys(spark: SparkSession, path: str, schema, elsewhere: DataFrame |
     return keys if elsewhere is None else keys.unionByName(elsewhere.select("site_id", "sample"))
 
 
-def _staged(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+def staged(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written once to the shared checkpoint area and read back."""
     path = scratch_path(spark, name)
     rows.write.parquet(path)
@@ -113,7 +119,7 @@ def append_rows(spark: SparkSession, rows: DataFrame, path: str, partition_col:
 
     Staging first means that tests against the table finish before anything is added to it.
     """
-    out = _staged(spark, rows, "append")
+    out = staged(spark, rows, "append")
     w = out.write.mode("append")
     (w.partitionBy(partition_col) if partition_col else w).parquet(path)
     return out

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions import timefn as tf
+from sunledger.operators.align import STATUS_REPORT_SQL, with_consumption
 from sunledger.operators.counters import (
     repaired_daily_generation,
     generation_today,
@@ -52,6 +53,18 @@ def daily_output(meter: DataFrame, inverter: DataFrame, start_date=None, end_dat
     )
 
 
+def typical_day(status: DataFrame) -> DataFrame:
+    """Per site and month, the average day hour by hour, from status rows: watts used, generated, imported and exported."""
+    mean = lambda c, name: (F.sum(F.coalesce(c, F.lit(0))).cast("double") / F.count("*")).alias(name)
+    return with_consumption(status).groupBy("site_id", F.year("slot").alias("year"), F.month("slot").alias("month"), F.hour("slot").alias("hour")).agg(
+        F.count("*").alias("slots"),
+        mean("power_w", "use_w"),
+        mean("power_ac", "generation_w"),
+        mean("power_in_w", "import_w"),
+        mean("power_out_w", "export_w"),
+    )
+
+
 def _yield_text(y, cap, places: int):
     ratio = F.round(F.try_divide(y, cap), places).cast(f"decimal(20,{places})")
     return F.concat(y.cast("string"), F.lit("("), F.coalesce(ratio.cast("string"), F.lit("")), F.lit(")"))
@@ -216,3 +229,11 @@ SELECT site_id, 'output' AS kind, CAST(strftime(day, '%Y%m%d') AS BIGINT) AS bat
 FROM f, p WHERE day BETWEEN p.today - 1 AND p.today"""
 
 SENSOR_REFRESH_SQL = SENSOR_STATES_SQL
+
+
+TYPICAL_DAY_SQL = f"""
+SELECT site_id, year(slot) AS year, month(slot) AS month, hour(slot) AS hour, count(*) AS slots,
+       avg(coalesce(power_ac, 0) + coalesce(power_in_w, 0) - coalesce(power_out_w, 0)) AS use_w,
+       avg(coalesce(power_ac, 0)) AS generation_w, avg(coalesce(power_in_w, 0)) AS import_w, avg(coalesce(power_out_w, 0)) AS export_w
+FROM ({STATUS_REPORT_SQL}) GROUP BY ALL
+"""

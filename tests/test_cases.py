@@ -282,13 +282,22 @@ def test_exact_median(spark):
         assert got[k] == statistics.median([v for kk, v in rows if kk == k])
 
 
-def test_days_filter_merges_ranges(spark):
+def test_exact_median_of_doubles(spark):
+    rnd = random.Random(3)
+    rows = [(k, rnd.choice([rnd.uniform(-3, 9), 2.0 ** rnd.randint(-60, 60), rnd.random() * 1e-9, 0.0])) for k in range(5) for _ in range(rnd.randint(1, 200))]
+    rows += [(9, 1.0), (9, 4.0), (9, 5.0), (10, 0.1), (10, 0.1 + 2**-56), (11, 0.0)]
+    df = spark.createDataFrame(rows, "k long, v double")
+    got = {r.k: r.median for r in quantiles.exact_median_of_doubles(df, ["k"], "v").collect()}
+    assert got == {k: statistics.median([v for kk, v in rows if kk == k]) for k in got} and len(got) == 8
+
+
+def test_days_filter_spans_the_days(spark):
     from sunledger.functions import timefn
 
     days = [dt.date(2021, 1, 2), dt.date(2021, 1, 3), dt.date(2021, 1, 7)]
     df = spark.createDataFrame([(T(2021, 1, d, 12),) for d in range(1, 10)], "sample timestamp_ntz")
     got = sorted(r.sample.day for r in df.filter(timefn.days_filter("sample", days)).collect())
-    assert got == [2, 3, 7]
+    assert got == [2, 3, 4, 5, 6, 7]
 
 
 def test_power_quantiles_rank_error(spark, folder_mid):

@@ -72,6 +72,8 @@ CASES = {
     "daily_output_upload": reports.DAILY_OUTPUT_UPLOAD_SQL,
     "sensor_refresh": reports.SENSOR_REFRESH_SQL,
     "usage_summary": usage.USAGE_SUMMARY_SQL,
+    "yield_vs_fleet": quality.YIELD_VS_FLEET_SQL,
+    "typical_day": reports.TYPICAL_DAY_SQL,
 }
 
 
