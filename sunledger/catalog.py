@@ -412,8 +412,8 @@ def _read_or_empty(spark, path, schema_ddl):
     return spark.createDataFrame([], schema_ddl)
 
 
-def stream_ingest(spark, folder):
-    """Replay the captured datagrams as a stream; the rows appended next to the stored inverter table."""
+def _ingested(spark, folder) -> str:
+    """Replay the captured datagrams as a stream; the folder that holds what it stored."""
     session.configure(spark)
     base = session.scratch_path(spark, "stream-ingest")
     q = stream_ingest_job.start_ingest(
@@ -421,27 +421,35 @@ def stream_ingest(spark, folder):
         f"{base}/quarantine", stored=_t(spark, folder, "inverter"),
     )
     q.awaitTermination()
-    return _read_or_empty(spark, f"{base}/appended", schemas.INVERTER).select(*schemas.INVERTER_COLUMNS)
+    return base
+
+
+def stream_ingest(spark, folder):
+    """Replay the captured datagrams as a stream; the rows appended next to the stored inverter table."""
+    return _read_or_empty(spark, f"{_ingested(spark, folder)}/appended", schemas.INVERTER).select(*schemas.INVERTER_COLUMNS)
+
+
+def stream_ingest_quarantine(spark, folder):
+    """Replay the captured datagrams as a stream; the rejected attempts with the batch that stored them."""
+    return stream_ingest_job.read_quarantine(spark, f"{_ingested(spark, folder)}/quarantine")
 
 
 def stream_telegrams(spark, folder):
     """Replay the serial text as a stream; the meter rows of every completed telegram."""
     session.configure(spark)
     base = session.scratch_path(spark, "stream-telegrams")
-    q = stream_telegrams_job.start_telegrams(tables.stream_table(spark, folder, "chunks"), f"{base}/rows", f"{base}/checkpoint")
+    q = stream_telegrams_job.start_telegrams(spark, tables.stream_table(spark, folder, "chunks"), f"{base}/rows", f"{base}/checkpoint")
     q.awaitTermination()
     return _read_or_empty(spark, f"{base}/rows", schemas.METER).select(*schemas.METER_COLUMNS)
 
 
 def stream_status(spark, folder):
-    """Replay the meter readings as a stream; the status table kept current for their whole range."""
+    """Replay the meter readings as a stream; the status table kept current."""
     session.configure(spark)
-    meter = _t(spark, folder, "meter")
-    lo, hi = meter.agg(F.min("sample"), F.max("sample")).first()
     base = session.scratch_path(spark, "stream-status")
     q = stream_status_job.start_status(
         spark, tables.stream_table(spark, folder, "meter"), _t(spark, folder, "inverter"),
-        f"{base}/store", f"{base}/status", f"{base}/checkpoint", lo, hi,
+        f"{base}/store", f"{base}/status", f"{base}/checkpoint",
     )
     q.awaitTermination()
     return stream_status_job.read_status(spark, f"{base}/status")

@@ -30,6 +30,7 @@ TRAILER_PATTERN = r"\n![A-Z0-9]{4}"
 TRAILER_LENGTH = 6
 
 BLOCK_CHUNKS = 64
+LINE_REACH = 4096
 
 # A data line: d-d:CODE(VALUE*UNIT) from the start of the line; later groups are ignored.
 OBIS_PATTERN = r"^\d-\d:(\d+\.\d\.\d)\(([0-9.]*)\*?([^)]*)\)"
@@ -132,6 +133,36 @@ def _groups(chunks: DataFrame, header: str, size: int) -> tuple[DataFrame, DataF
     return blocks, edges
 
 
+def open_text(chunks: DataFrame, header: str = DEFAULT_HEADER) -> DataFrame:
+    """``site_id`` and the ``text`` that a site's later chunks continue: all that still matters for its meter rows.
+
+    That is the last line and, if a telegram is open, its header and the first line
+    of each code that ``pivot_meter`` reads.  Noise in an open telegram is dropped
+    block by block, so the text stays short however much of it arrives.  Of a line,
+    the first 4,096 characters decide.
+    """
+    short = lambda line: F.left(line, F.lit(LINE_REACH))
+    cut = _cut_at_headers(text_blocks(chunks), header)
+    hdr = (F.col("groups_before") + F.size("parts") - 1).alias("hdr")
+    pieces = cut.select("site_id", "block", hdr, F.split(F.element_at("parts", -1), "\n", -1).alias("lines"))
+    newest = pieces.groupBy("site_id").agg(F.max("hdr").alias("hdr"))
+    inside = F.filter(F.expr("slice(lines, 2, greatest(size(lines) - 2, 0))"), lambda line: line.rlike(f"{OBIS_PATTERN}|^{TRAILER_PATTERN[2:]}"))
+    ends = F.when(F.size("lines") > 1, F.array(short(F.element_at("lines", -1)))).otherwise(F.array().cast("array<string>"))
+    piece = F.array_join(F.concat(F.array(short(F.col("lines")[0])), inside, ends), "\n")
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("block", piece.alias("part")))), lambda x: x["part"]), "")
+    text = pieces.join(newest, ["site_id", "hdr"]).groupBy("site_id", "hdr").agg(joined.alias("text"))
+
+    text = text.select("site_id", "hdr", F.split(F.concat(F.when(F.col("hdr") > 0, header).otherwise(""), "text"), "\n", -1).alias("lines"))
+    last, later = short(F.element_at("lines", -1)), F.expr("slice(lines, 2, size(lines))")
+    is_open = (F.col("hdr") > 0) & (F.size("lines") > 1) & ~F.exists(later, lambda line: line.rlike("^" + TRAILER_PATTERN[2:]))
+    done = F.expr("slice(lines, 2, greatest(size(lines) - 2, 0))")
+    coded = F.array(F.struct(done.alias("lines"), F.transform(done, lambda line: F.regexp_extract(line, OBIS_PATTERN, 1)).alias("codes")))
+    wanted = F.array(*map(F.lit, [TIME_CODE, *CODE_COLUMNS]))
+    firsts = F.transform(coded, lambda d: F.transform(wanted, lambda code: F.get(d["lines"], F.array_position(d["codes"], code).cast("int") - 1)))[0]
+    kept = F.array_join(F.concat(F.array(short(F.col("lines")[0])), F.array_compact(firsts), F.array(last)), "\n")
+    return text.select("site_id", F.when(is_open, kept).otherwise(last).alias("text")).filter("text != ''")
+
+
 def _lines(telegram: Column) -> Column:
     """A telegram's lines, each without one trailing CR."""
     return F.transform(F.split(telegram, "\n", -1), lambda line: F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line))

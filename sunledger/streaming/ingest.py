@@ -1,6 +1,6 @@
 """Continuous inverter ingest from captured datagrams.
 
-Each micro-batch is validated, decoded and screened like the batch ingest;
+Each micro-batch is validated, decoded and screened once, like the batch ingest;
 rejected attempts go to the quarantine folder under the batch's id (so a
 replayed batch overwrites, never duplicates, its quarantine rows) and the
 good readings are inserted if their key is absent.  The key test reads the
@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.operators import inverter as inv
-from sunledger.plans.ingest import new_keys_only
-from sunledger.session import scratch_path
+from sunledger.plans.ingest import append_rows, new_keys_only, staged
 from sunledger.sources import schemas
 from sunledger.sources.sinks import path_exists
 
 
+QUARANTINE_SCHEMA = "site_id long, poll_id long, attempt int, received_at timestamp_ntz, reason string, arrivals long"
+
+
 def start_ingest(
     spark: SparkSession,
     frames_stream: DataFrame,
@@ -33,11 +35,10 @@ def start_ingest(
     """Start the ingest stream; ``stored`` holds readings kept elsewhere that also count as present."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        checked = inv.checked_attempts(batch)
-        checked.filter(F.col("outcome") != "accepted").select(
-            *inv.ATTEMPT_KEY, F.col("outcome").alias("reason")
-        ).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        arrivals = batch.groupBy("poll_id", "attempt").agg(F.count("*").alias("arrivals"))
+        checked = staged(spark, inv.checked_attempts(batch).join(arrivals, ["poll_id", "attempt"]), "attempts")
+        rejected = checked.filter(F.col("outcome") != "accepted").select(*inv.ATTEMPT_KEY, F.col("outcome").alias("reason"), "arrivals")
+        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
         present = stored.select("site_id", "sample") if stored is not None else None
         if path_exists(spark, target_path):
             t = spark.read.schema(schemas.INVERTER).parquet(target_path).select("site_id", "sample")
@@ -45,13 +46,29 @@ def start_ingest(
         if present is None:
             present = spark.createDataFrame([], "site_id long, sample timestamp_ntz")
         # Only the stored days this batch spans are read for the key test.
-        rows = new_keys_only(inv.capture_candidates(batch), present, ["poll_id", "attempt"], prune_days=True)
+        rows = new_keys_only(inv.chosen_readings(checked), present, ["poll_id", "attempt"], prune_days=True)
         rows = rows.select(*schemas.INVERTER_COLUMNS)
-        staged = scratch_path(spark, f"ingest-batch-{batch_id}")
-        rows.write.mode("overwrite").parquet(staged)
-        spark.read.schema(schemas.INVERTER).parquet(staged).write.mode("append").parquet(target_path)
-        batch.unpersist()
+        append_rows(spark, rows, target_path)
 
     w = frames_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """One row per rejected attempt: why, how often it arrived, and the batch that stored it first.
+
+    Each batch counts its own arrivals, and a replay replaces them, so none counts twice.
+    """
+    by_batch = spark.read.schema(f"{QUARANTINE_SCHEMA}, batch_id long").parquet(quarantine_path)
+    first = F.min_by(F.struct("site_id", "received_at", "reason"), "batch_id").alias("r")
+    found = by_batch.groupBy("poll_id", "attempt").agg(first, F.sum("arrivals").alias("arrivals"), F.min("batch_id").alias("batch_id"))
+    return found.select("r.site_id", "poll_id", "attempt", "r.received_at", "r.reason", "arrivals", "batch_id")
+
+
+STREAM_INGEST_QUARANTINE_SQL = f"""
+SELECT v.site_id, v.poll_id, v.attempt, v.received_at, coalesce(v.reject_reason, s.quarantine_reason) AS reason,
+       (SELECT count(*) FROM frames f WHERE f.poll_id = v.poll_id AND f.attempt = v.attempt) AS arrivals
+FROM ({inv.VALIDATE_FRAMES_SQL}) v LEFT JOIN ({inv.SCREEN_READINGS_SQL}) s ON s.poll_id = v.poll_id AND s.attempt = v.attempt
+WHERE coalesce(v.reject_reason, s.quarantine_reason) IS NOT NULL
+"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.functions import timefn as tf
-from sunledger.operators.align import status_report
+from sunledger.operators.align import STATUS_REPORT_SQL, status_report
 from sunledger.sources.schemas import METER_COLUMNS
 from sunledger.sources.sinks import replace_rows
 
@@ -89,17 +89,4 @@ def read_status(spark: SparkSession, status_path: str) -> DataFrame:
     return spark.read.parquet(status_path).select(*STATUS_COLUMNS)
 
 
-def _ranged_status_sql() -> str:
-    from sunledger.operators.align import STATUS_REPORT_SQL
-
-    snap_from = "  FROM inverter GROUP BY ALL),"
-    assert snap_from in STATUS_REPORT_SQL
-    return STATUS_REPORT_SQL.replace(
-        snap_from,
-        "  FROM inverter WHERE sample BETWEEN (SELECT min(sample) FROM meter) AND (SELECT max(sample) FROM meter)\n"
-        "  GROUP BY ALL),",
-        1,
-    )
-
-
-STREAM_STATUS_SQL = _ranged_status_sql()
+STREAM_STATUS_SQL = STATUS_REPORT_SQL

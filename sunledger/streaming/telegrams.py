@@ -1,92 +1,45 @@
 """Continuous meter decode from serial text, carrying unfinished telegrams between batches.
 
-Per site, the state is the text not yet decided: the lines of a telegram
-whose trailer has not arrived and the last, still open line.  It is never
-more than one telegram, whatever the history.  Each batch's chunks of a
-site are taken in ``seq`` order, appended to that text, and every telegram
-completed by them is emitted; parsing and pivoting then run as built-in
-expressions on the emitted lines, exactly as in the batch job.
+Each micro-batch runs the batch operators over its chunks, with the text that
+earlier ones left open put before them.  That text is the only state: for each
+site the last line and what counts of an open telegram, whatever the history.
+No site's text has to be read by one task.
 """
 
 from __future__ import annotations
 
-import re
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sunledger.operators import telegrams as tg
+from sunledger.plans.ingest import staged
 from sunledger.sources.schemas import METER_COLUMNS
 
-OUTPUT_SCHEMA = "site_id long, telegram_no long, lines array<string>"
-STATE_SCHEMA = "pending string, emitted long"
-
-
-def advance(text: str, emitted: int, header: str, trailer_pattern: str = tg.TRAILER_PATTERN) -> tuple[list[list[str]], str, int]:
-    """Complete telegrams found in ``text`` and the text to carry forward.
-
-    ``text`` is the carried text followed by new chunks.  Returns the
-    telegrams (their lines, CR removed), the remaining text and the new count.
-    """
-    trailer = re.compile(trailer_pattern)
-    parts = text.split("\n")
-    open_line = parts[-1]
-    out: list[list[str]] = []
-    raw_lines: list[str] | None = None
-    for raw in parts[:-1]:
-        line = raw[:-1] if raw.endswith("\r") else raw
-        if line.startswith(header):
-            raw_lines = [raw]
-        elif raw_lines is not None:
-            raw_lines.append(raw)
-            if trailer.match(line):
-                out.append([r[:-1] if r.endswith("\r") else r for r in raw_lines])
-                raw_lines = None
-    if raw_lines is not None and trailer.match(open_line):  # complete, even if the line's end never comes
-        out.append([r[:-1] if r.endswith("\r") else r for r in [*raw_lines, open_line]])
-        raw_lines = None
-    carry = "\n".join([*raw_lines, open_line]) if raw_lines is not None else open_line
-    return out, carry, emitted + len(out)
-
+FIRST = -(1 << 62)
 
-def _step(header: str, trailer_pattern: str):
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        site = int(key[0])
-        pending, emitted = state.get if state.exists else ("", 0)
-        chunks = pd.concat(list(batches), ignore_index=True).sort_values("seq")
-        done, carry, new_emitted = advance(pending + "".join(chunks["text"].tolist()), int(emitted), header, trailer_pattern)
-        state.update((carry, new_emitted))
-        if done:
-            yield pd.DataFrame(
-                {"site_id": [site] * len(done), "telegram_no": list(range(int(emitted) + 1, new_emitted + 1)), "lines": done}
-            )
 
-    return step
-
-
-def telegram_stream(chunks_stream: DataFrame, header: str = tg.DEFAULT_HEADER) -> DataFrame:
-    """Streaming DataFrame of pivoted meter rows, one per completed telegram.
+def start_telegrams(spark: SparkSession, chunks_stream: DataFrame, output_path: str, checkpoint_path: str, header: str = tg.DEFAULT_HEADER,
+                    available_now: bool = True) -> StreamingQuery:
+    """Run the stream into a Parquet folder with one meter row per completed telegram.
 
-    The per-site step is shipped to the Python workers by value, so they need
-    only pandas, not this package.
+    Rows and open texts are stored under their batch, so a batch that a restart
+    replays replaces its own and starts from what the batch before had left.
+    Open texts alternate between two folders beside the checkpoint.
     """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    telegrams = chunks_stream.select("site_id", "seq", "text").groupBy("site_id").applyInPandasWithState(
-        _step(header, tg.TRAILER_PATTERN), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return tg.pivot_meter(telegrams).select(*METER_COLUMNS)
-
-
-def start_telegrams(chunks_stream: DataFrame, output_path: str, checkpoint_path: str, header: str = tg.DEFAULT_HEADER,
-                    available_now: bool = True) -> StreamingQuery:
-    """Run the telegram stream into a Parquet folder (exactly once through the file sink's log)."""
-    w = telegram_stream(chunks_stream, header).writeStream.format("parquet").option("path", output_path)
-    w = w.option("checkpointLocation", checkpoint_path).outputMode("append")
+    state = lambda batch_id: f"{checkpoint_path}-open-text/{batch_id % 2}"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        chunks = batch.select("site_id", "seq", "text")
+        if batch_id:
+            before = spark.read.schema("site_id long, text string").parquet(state(batch_id - 1))
+            chunks = before.select("site_id", F.lit(FIRST).alias("seq"), "text").unionByName(chunks)
+        chunks = staged(spark, chunks, "serial-text")
+        rows = tg.pivot_meter(tg.assemble_telegrams(chunks, header)).select(*METER_COLUMNS)
+        rows.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        tg.open_text(chunks, header).write.mode("overwrite").parquet(state(batch_id))
+
+    w = chunks_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
