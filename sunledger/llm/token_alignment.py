@@ -16,6 +16,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 from sunledger.llm.packing import load_encoder
 from sunledger.llm.staging import documents, staged
 
-CHUNK_BYTES = 2 << 20
-BLOCK_BYTES = 16 << 20
+CHUNK_BYTES = 1 << 20
+BLOCK_BYTES = 8 << 20
 
 
 class Tokenizers:
@@ -36,11 +37,9 @@ class Tokenizers:
 
     def __init__(self, folder: str) -> None:
         import sentencepiece
-        from tokenizers import Tokenizer
 
+        self.folder = folder
         self.a = load_encoder(folder)
-        self.a_slow = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-        self.a_slow.encode_special_tokens = True
         self.b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, "piece_bpe_32k.model"))
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
             ranks = {int(i): len(base64.b64decode(token)) for token, i in map(bytes.split, lines)}
@@ -57,7 +56,15 @@ class Tokenizers:
         try:
             return self.a.encode_to_numpy(text, disallowed_special=())
         except ValueError:  # its pattern matcher gives up on very long runs of white space
-            return np.array(self.a_slow.encode(text, add_special_tokens=False).ids, np.uint32)
+            return np.array(self._patient.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def _patient(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
 
 class Alignment(NamedTuple):
