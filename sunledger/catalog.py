@@ -236,6 +236,10 @@ def yield_vs_fleet(spark, folder):
     return quality.yield_vs_fleet(_t(spark, folder, "inverter"), _t(spark, folder, "sites"))
 
 
+def site_health_daily(spark, folder):
+    return quality.site_health_daily(*(_t(spark, folder, name) for name in ("meter", "inverter", "frames", "chunks")))
+
+
 def battery_savings(spark, folder):
     return battery.battery_savings(_t(spark, folder, "meter"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sunledger.functions import scan
 from sunledger.functions.quantiles import exact_median, exact_median_of_doubles
 from sunledger.operators import inverter as inv
 from sunledger.operators.counters import period_yield, repaired_daily_generation
@@ -91,6 +92,57 @@ def meter_capture_conflicts(chunks: DataFrame, meter: DataFrame, header: str = "
     return j.select("site_id", "sample", "telegram_no", same.alias("same"))
 
 
+def days_without_clock(telegrams: DataFrame) -> DataFrame:
+    """``site_id``, ``day`` and ``no_time``: the telegrams without a time, on the day of the nearest one with a time.
+
+    ``telegrams`` has ``site_id``, ``telegram_no`` and ``day``.  The last earlier
+    time counts, or else the first later one; ``day`` is NULL if a site has none.
+    """
+    days = 100_000  # more than a calendar needs, so that number and day share one whole number
+    known = F.when(F.col("day").isNotNull(), F.col("telegram_no") * days + F.unix_date("day"))
+    rows = scan.running(telegrams.withColumn("_known", known), ["site_id"], "telegram_no", "_known", "_latest", "max").filter("day is null")
+    first = telegrams.filter("day is not null").groupBy("site_id").agg(F.min_by("day", "telegram_no").alias("_first"))
+    day = F.coalesce(F.date_from_unix_date((F.col("_latest") % days).cast("int")), "_first")
+    return rows.join(first, "site_id", "left").groupBy("site_id", day.alias("day")).agg(F.count("*").alias("no_time"))
+
+
+def site_health_daily(meter: DataFrame, inverter: DataFrame, frames: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Per site and day from its first to its last in any source: gaps, failed polls, telegrams without a time and falling counters.
+
+    Telegrams of a site whose meter never gives a time are on a row without a day.
+    """
+    from sunledger.operators import telegrams as tg
+
+    # The telegrams' days are read by several passes; two narrow columns are stored rather than the text read again.
+    spark, path = meter.sparkSession, scratch_path(meter.sparkSession, "telegram-days")
+    tg.pivot_meter(tg.assemble_telegrams(chunks)).select("site_id", "telegram_no", F.to_date("sample").alias("day")).write.parquet(path)
+    telegrams = spark.read.schema("site_id long, telegram_no long, day date").parquet(path)
+
+    seen = lambda rows, at, name: rows.select("site_id", F.to_date(at).alias("day")).distinct().withColumn(name, F.lit(False))
+    stored = seen(meter, "sample", "meter_gap"), seen(inverter, "sample", "inverter_gap")
+    other = frames.select("site_id", F.to_date("received_at").alias("day")).unionByName(telegrams.select("site_id", "day"))
+    every = other.unionByName(stored[0].select("site_id", "day")).unionByName(stored[1].select("site_id", "day"))
+    bounds = every.filter("day is not null").groupBy("site_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    spine = bounds.select("site_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day"))
+
+    polls = poll_success_daily(frames).select("site_id", "day", (F.col("failed") / F.col("polls")).alias("poll_failure_rate"))
+    falls = counter_regressions(meter).groupBy("site_id", F.to_date("sample").alias("day")).agg(F.count("*").alias("regressions"))
+    no_time = days_without_clock(telegrams)
+    out = spine
+    for signal in (*stored, polls, no_time, falls):
+        out = out.join(signal, ["site_id", "day"], "left")
+    out = out.select(
+        "site_id",
+        "day",
+        F.col("meter_gap").isNull().alias("meter_gap"),
+        F.col("inverter_gap").isNull().alias("inverter_gap"),
+        "poll_failure_rate",
+        F.coalesce("no_time", F.lit(0)).alias("no_time"),
+        F.coalesce("regressions", F.lit(0)).alias("regressions"),
+    )
+    return out.unionByName(no_time.filter("day is null"), allowMissingColumns=True)
+
+
 def counter_regressions(meter: DataFrame) -> DataFrame:
     """Readings where a lifetime counter is lower than at the site's previous reading of it.
 
@@ -246,3 +298,30 @@ SELECT year, month, rank, site_id, yield, specific_yield FROM r WHERE rank <= 10
 """
 
 INVERTER_GAP_DAYS_SQL = METER_GAP_DAYS_SQL.replace("FROM meter", "FROM inverter")
+
+
+def _site_health_sql() -> str:
+    from sunledger.operators import telegrams as tg
+
+    return f"""
+WITH t AS (SELECT site_id, telegram_no, CAST(sample AS DATE) AS day FROM ({tg.PIVOT_METER_SQL})),
+c AS (SELECT *, last_value(day IGNORE NULLS) OVER (PARTITION BY site_id ORDER BY telegram_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS earlier,
+             first_value(day IGNORE NULLS) OVER (PARTITION BY site_id ORDER BY telegram_no ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS later FROM t),
+n AS (SELECT site_id, coalesce(earlier, later) AS day, count(*) AS no_time FROM c WHERE day IS NULL GROUP BY ALL),
+m AS (SELECT DISTINCT site_id, CAST(sample AS DATE) AS day FROM meter),
+i AS (SELECT DISTINCT site_id, CAST(sample AS DATE) AS day FROM inverter),
+b AS (SELECT site_id, min(day) AS lo, max(day) AS hi FROM (
+        FROM m UNION ALL FROM i UNION ALL SELECT site_id, CAST(received_at AS DATE) FROM frames UNION ALL SELECT site_id, day FROM t)
+      WHERE day IS NOT NULL GROUP BY site_id),
+s AS (SELECT site_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b),
+p AS (SELECT site_id, day, failed / polls AS poll_failure_rate FROM ({inv.POLL_SUCCESS_DAILY_SQL})),
+r AS (SELECT site_id, CAST(sample AS DATE) AS day, count(*) AS regressions FROM ({COUNTER_REGRESSIONS_SQL}) GROUP BY ALL)
+SELECT s.site_id, s.day, m.day IS NULL AS meter_gap, i.day IS NULL AS inverter_gap, poll_failure_rate,
+       coalesce(no_time, 0) AS no_time, coalesce(regressions, 0) AS regressions
+FROM s LEFT JOIN m USING (site_id, day) LEFT JOIN i USING (site_id, day) LEFT JOIN p USING (site_id, day)
+LEFT JOIN n USING (site_id, day) LEFT JOIN r USING (site_id, day)
+UNION ALL SELECT site_id, NULL, NULL, NULL, NULL, no_time, NULL FROM n WHERE day IS NULL
+"""
+
+
+SITE_HEALTH_DAILY_SQL = _site_health_sql()

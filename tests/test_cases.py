@@ -362,3 +362,13 @@ def test_json_keeps_null_measures(spark):
 
     row = spark.sql("SELECT 1L AS site_id, TIMESTAMP_NTZ'2023-01-01 00:00:00' AS sample, CAST(NULL AS INT) AS power_ac")
     assert '"power_ac":null' in export_json(row).first()["json"]
+
+
+def test_telegrams_without_a_clock_take_the_nearest_day(spark):
+    from sunledger.operators import quality
+
+    d = lambda n: dt.date(2021, 6, n) if n else None
+    many = 3 * 65_536  # over several blocks of the running scan
+    rows = [(1, i, d(n)) for i, n in enumerate([0, 0, 4, 0, 9, 5, 0], 1)] + [(2, 1, None), (2, 2, None), (3, 1, d(7)), (3, many, None), (3, many + 1, d(8))]
+    got = quality.days_without_clock(spark.createDataFrame(rows, "site_id long, telegram_no long, day date"))
+    assert {(r.site_id, r.day): r.no_time for r in got.collect()} == {(1, d(4)): 3, (1, d(5)): 1, (2, None): 2, (3, d(7)): 1}

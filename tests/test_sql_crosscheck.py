@@ -73,6 +73,7 @@ CASES = {
     "sensor_refresh": reports.SENSOR_REFRESH_SQL,
     "usage_summary": usage.USAGE_SUMMARY_SQL,
     "yield_vs_fleet": quality.YIELD_VS_FLEET_SQL,
+    "site_health_daily": quality.SITE_HEALTH_DAILY_SQL,
     "typical_day": reports.TYPICAL_DAY_SQL,
 }
 
