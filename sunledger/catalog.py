@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunledger import session
-from sunledger.operators import align, counters, inverter, quality, telegrams, timegrid
+from sunledger.operators import align, counters, hourly, inverter, quality, spells, telegrams, timegrid, yields
 from sunledger.plans import battery, corrections, export, ingest, jobs, reports, usage
 from sunledger.sources import schemas, tables
 from sunledger.sources.sinks import path_exists
@@ -236,6 +236,22 @@ def yield_vs_fleet(spark, folder):
     return quality.yield_vs_fleet(_t(spark, folder, "inverter"), _t(spark, folder, "sites"))
 
 
+def gap_day_generation(spark, folder):
+    return yields.gap_day_generation(_t(spark, folder, "inverter"), _t(spark, folder, "sites"))
+
+
+def yield_breaks(spark, folder):
+    return yields.yield_breaks(_t(spark, folder, "inverter"), _t(spark, folder, "sites"))
+
+
+def hourly_energy(spark, folder):
+    return hourly.hourly_energy(_t(spark, folder, "meter"), _t(spark, folder, "inverter"))
+
+
+def inverter_status_spells(spark, folder):
+    return spells.inverter_status_spells(_t(spark, folder, "frames"))
+
+
 def site_health_daily(spark, folder):
     return quality.site_health_daily(*(_t(spark, folder, name) for name in ("meter", "inverter", "frames", "chunks")))
 
@@ -364,6 +380,10 @@ def status_lines(spark, folder):
     return export.status_lines(_status(spark, folder))
 
 
+def status_lines_fixed_range(spark, folder):
+    return export.hourly_status_lines(_t(spark, folder, "meter"), _t(spark, folder, "inverter"))
+
+
 def batch_lines(spark, folder):
     return export.batch_lines(status_lines(spark, folder))
 

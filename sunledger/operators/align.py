@@ -13,8 +13,9 @@ of needing a second join back to the readings.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunledger.functions import timefn as tf
@@ -113,12 +114,25 @@ def fill_yield(meter: DataFrame, inverter: DataFrame, start=None, end=None) -> D
 
 
 def status_report(meter: DataFrame, inverter: DataFrame, start=None, end=None) -> DataFrame:
-    """Five-minute status rows: meter power, energy since midnight, generation and inverter gauges.
+    """Five-minute status rows: meter power, energy since midnight, generation and inverter gauges."""
+    return status_rows(meter, inverter, start, end).orderBy("site_id", "slot")
+
+
+def status_rows(
+    meter: DataFrame, inverter: DataFrame, start=None, end=None, ranges: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """The rows of ``status_report``, in any order.
 
     Inputs are cut once, on pushed filters: whole days of inverter readings
     for the daily repair, the day before for the meter baseline, and the
     range (widened to whole minutes) for the grid and minute lookups.
+
+    ``ranges`` gives, for a time, the array of starts of the ranges of whole
+    minutes that it lies in.  The report is then made for each range by itself, all in
+    one pass, with the column ``range_start`` in front.
     """
+    mark = ["range_start"] if ranges else []
+    by_range = lambda rows: rows.withColumn("range_start", F.explode(ranges(F.col("sample")))) if ranges else rows
     lo_min, hi_min = _minute_bounds(start, end)
     d_lo, d_hi = _day_bounds(start, end)
     b_lo, b_hi = _day_bounds(start, end, -1)
@@ -127,24 +141,24 @@ def status_report(meter: DataFrame, inverter: DataFrame, start=None, end=None) -
     fixed = rebase_daily_yield(inverter.filter(tf.day_range_filter("sample", d_lo, d_hi)))
     daily = daily_generation(fixed).select("site_id", "day", F.col("yield_today").alias("d_yield"), F.col("last_sample").alias("d_last"))
     snap = (
-        fixed.filter(tf.time_range_filter("sample", start, end))
+        by_range(fixed.filter(tf.time_range_filter("sample", start, end)))
         .withColumn("slot", tf.round_to("sample", SLOT_SECONDS))
-        .groupBy("site_id", "slot")
+        .groupBy("site_id", *mark, "slot")
         .agg(F.min_by(F.struct(*STATUS_INVERTER_COLUMNS), F.col("sample")).alias("inv"))
     )
 
     # Meter: grid rows in range, earliest row per minute, and yesterday's close.
     meter_rows = meter.filter(tf.time_range_filter("sample", lo_min, hi_min))
     grid = (
-        meter_rows.filter(tf.time_range_filter("sample", start, end) & (F.minute("sample") % 5 == 0))
-        .select("site_id", tf.floor_to("sample", 60).alias("slot"), F.struct(*STATUS_METER_COLUMNS).alias("g"))
+        by_range(meter_rows.filter(tf.time_range_filter("sample", start, end) & (F.minute("sample") % 5 == 0)))
+        .select("site_id", *mark, tf.floor_to("sample", 60).alias("slot"), F.struct(*STATUS_METER_COLUMNS).alias("g"))
     )
     per_minute = earliest_in_minute(meter_rows, start, end, STATUS_METER_COLUMNS)
     base = prior_day_baseline(meter.filter(tf.day_range_filter("sample", b_lo, b_hi))).select(
         "site_id", "day", *[F.col(c).alias(f"b_{c}") for c in METER_COUNTERS]
     )
 
-    j = grid.join(snap, ["site_id", "slot"], "left")
+    j = grid.join(snap, ["site_id", *mark, "slot"], "left")
     j = j.withColumn("minute", tf.floor_to(F.col("inv.sample"), 60)).join(per_minute, ["site_id", "minute"], "left")
     j = j.withColumn("e", F.when(F.col("m").isNotNull(), F.col("m")).otherwise(F.col("g")))
     j = j.withColumn("day", F.to_date("e.sample")).join(base, ["site_id", "day"], "inner")
@@ -158,6 +172,7 @@ def status_report(meter: DataFrame, inverter: DataFrame, start=None, end=None) -
 
     volts = inv("voltage_ac_1") + inv("voltage_ac_2") + inv("voltage_ac_3")
     return j.select(
+        *mark,
         "site_id",
         "slot",
         F.col("g.sample").alias("grid_sample"),
@@ -180,7 +195,7 @@ def status_report(meter: DataFrame, inverter: DataFrame, start=None, end=None) -
         (volts.cast("double") / F.lit(3.0)).alias("voltage_ac"),
         inv("temperature").alias("temperature"),
         F.col("inv.sample").alias("inverter_sample"),
-    ).orderBy("site_id", "slot")
+    )
 
 
 def with_consumption(status: DataFrame) -> DataFrame:

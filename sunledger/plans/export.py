@@ -7,12 +7,14 @@ Uploads are not sent from Spark: each request is stored as a row
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sunledger.functions import scan
 from sunledger.functions import timefn as tf
-from sunledger.operators.align import with_consumption
+from sunledger.operators.align import status_rows, with_consumption
 from sunledger.sources.sinks import path_exists, replace_rows
 
 OUTBOX_KEY = ["site_id", "kind", "batch_no"]
@@ -22,8 +24,8 @@ def _fixed(c, places: int):
     return F.col(c).cast(f"decimal(38,{places})").cast("string")
 
 
-def status_lines(status: DataFrame, null_text: str = "") -> DataFrame:
-    """One upload line of fourteen comma-separated fields per status row."""
+def status_lines(status: DataFrame, null_text: str = "", keys: tuple[str, ...] = ("site_id", "grid_sample")) -> DataFrame:
+    """One upload line of fourteen comma-separated fields per status row, beside its ``keys``."""
     j = with_consumption(status)
     volts = F.round(F.col("voltage_ac").cast("decimal(20,6)"), 2).cast("decimal(20,2)").cast("string")
     fields = [
@@ -43,7 +45,25 @@ def status_lines(status: DataFrame, null_text: str = "") -> DataFrame:
         _fixed("voltage_dc_2", 1),
     ]
     line = F.concat_ws(",", *[F.coalesce(f, F.lit(null_text)) for f in fields])
-    return j.select("site_id", "grid_sample", line.alias("line"))
+    return j.select(*keys, line.alias("line"))
+
+
+def hourly_status_lines(meter: DataFrame, inverter: DataFrame) -> DataFrame:
+    """The lines that a status upload run for each full hour would send, and whether one run over everything sends the same.
+
+    Each hour's range includes both ends, so a reading on a full hour is in two.  The
+    run over everything is one more range of the same pass.
+    """
+    everything = tf.ntz(dt.datetime.min)
+
+    def ranges(at: Column) -> Column:
+        hour = tf.floor_to(at, 3600)
+        before = F.when(at == hour, F.array(hour - F.expr("INTERVAL 1 HOUR"))).otherwise(F.array().cast("array<timestamp_ntz>"))
+        return F.concat(F.array(everything, hour), before)
+
+    lines = status_lines(status_rows(meter, inverter, ranges=ranges), keys=("site_id", "range_start", "grid_sample"))
+    whole = F.max(F.when(F.col("range_start") == everything, F.col("line"))).over(Window.partitionBy("site_id", "grid_sample"))
+    return lines.withColumn("same", F.coalesce(F.col("line") == whole, F.lit(False))).filter(F.col("range_start") != everything)
 
 
 def batch_lines(lines: DataFrame, size: int = 30) -> DataFrame:

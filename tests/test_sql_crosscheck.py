@@ -7,7 +7,7 @@ import pytest
 from compare import assert_same, duck_rows, spark_rows
 from conftest import duck
 from sunledger import catalog
-from sunledger.operators import align, counters, inverter, quality, telegrams, timegrid
+from sunledger.operators import align, counters, hourly, inverter, quality, spells, telegrams, timegrid, yields
 from sunledger.plans import reports, usage
 
 CASES = {
@@ -73,6 +73,10 @@ CASES = {
     "sensor_refresh": reports.SENSOR_REFRESH_SQL,
     "usage_summary": usage.USAGE_SUMMARY_SQL,
     "yield_vs_fleet": quality.YIELD_VS_FLEET_SQL,
+    "gap_day_generation": yields.GAP_DAY_GENERATION_SQL,
+    "yield_breaks": yields.YIELD_BREAKS_SQL,
+    "hourly_energy": hourly.HOURLY_ENERGY_SQL,
+    "inverter_status_spells": spells.INVERTER_STATUS_SPELLS_SQL,
     "site_health_daily": quality.SITE_HEALTH_DAILY_SQL,
     "typical_day": reports.TYPICAL_DAY_SQL,
 }
