@@ -19,10 +19,14 @@ ARTICLES = (
     '<section class="story text" data-main="1"><h1>Bridge opens</h1>{body}</section>',
     '<div class="wrapper"><div class="article-body" data-main="1">{body}</div></div>',
     '<div data-main="1"><h1>Bridge opens</h1>{body}</div>',
+    '<div><div data-main="1">{body}</div></div>',
+    '<div data-main="1"><div>{body}</div></div>',
 )
 
 BODIES = (
-    f"<p>{SENTENCE * 3}</p><p>{SENTENCE}</p><p>Yes.</p>",
+    f'<p>{SENTENCE * 2}</p><ul><li><a href="/a">The first plan</a></li><li><a href="/b">The second plan</a></li></ul><p><a href="/c">All plans of the bridge</a></p>',
+    f"<p>{SENTENCE * 3}</p><p>{SENTENCE}</p><p>Yes.</p><ol><li><a>One source</a></li><li><a>Two sources</a></li><li><a>Three sources</a></li></ol>",
+    f"<p>{SENTENCE * 3}</p><p>{SENTENCE}</p><p>Yes.</p><ul><li><a>Map</a></li><li><a>Photographs</a></li><li><a>Timetable</a></li><li><a>Tolls</a></li></ul>",
     f"<p>{SENTENCE}</p><ul><li>Two lanes</li><li>One footpath</li></ul><blockquote><p>{SENTENCE}</p></blockquote>",
     f'<p>Short note.</p><table><tr><td>Length</td><td>90 m</td></tr></table><p>{SENTENCE * 2}</p><div class="ad" data-main="0">Buy one today.</div>',
     f'<h2>Costs</h2><p>{SENTENCE}<a href="/x">See the plans</a></p><pre>a = 1</pre><div class="share social" data-main="0"><a>Share</a></div>',
@@ -32,16 +36,27 @@ BODIES = (
 LINKS = "<ul><li><a>Home</a></li><li><a>News</a></li><li><a>Sport and weather</a></li></ul>"
 
 BOILERPLATE = (
-    (f"<nav>{LINKS}</nav>", "<footer>© 2024 The Courier · All rights reserved. Contact us at any time.</footer>"),
-    (f'<header class="site-header"><h1>The Courier</h1>{LINKS}</header>', f'<aside class="sidebar"><h3>Related</h3>{LINKS}</aside><div id="footer"><p>Imprint and terms</p></div>'),
-    (f'<div class="menu navbar">{LINKS}</div><div class="cookie-notice banner"><p>{SENTENCE}</p></div>', f'<div class="comments" id="comments"><h3>3 comments</h3><div class="comment"><p>{SENTENCE}</p></div></div>'),
-    (f'<div id="nav">{LINKS}</div><div class="ad advert"><p>{SENTENCE}</p></div>', f'<form class="newsletter subscribe"><p>{SENTENCE}</p></form><div class="related">{LINKS}</div>'),
-    (f'<div role="navigation" class="breadcrumb">{LINKS}</div><div class="promo sponsored">{SENTENCE}</div>', f'<section class="reader-responses comment-list"><p>{SENTENCE}</p></section><div class="popup modal notice"><p>We use cookies.</p></div>'),
-    (f'<div class="top-bar login search"><form><p>Search</p></form></div><div class="ads">{SENTENCE}</div>', f'<div role="contentinfo"><p>{SENTENCE}</p></div><aside><p>{SENTENCE}</p></aside>'),
-    ("<div>Skip to content</div>", '<div class="footer copyright">© 2024</div><div class="disclaimer legal"><p>No liability.</p></div>'),
+    (f'<nav data-main="0">{LINKS}</nav>', '<footer data-main="0">© 2024 The Courier · All rights reserved. Contact us at any time.</footer>'),
+    (f'<header class="site-header" data-main="0"><h1>The Courier</h1>{LINKS}</header>', f'<aside class="sidebar" data-main="0"><h3>Related</h3>{LINKS}</aside><div id="footer" data-main="0"><p>Imprint and terms</p></div>'),
+    (f'<div class="menu navbar" data-main="0">{LINKS}</div><div class="cookie-notice banner" data-main="0"><p>{SENTENCE}</p></div>', f'<div class="comments" id="comments" data-main="0"><h3>3 comments</h3><div class="comment"><p>{SENTENCE}</p></div></div>'),
+    (f'<div id="nav" data-main="0">{LINKS}</div><div class="ad advert" data-main="0"><p>{SENTENCE}</p></div>', f'<form class="newsletter subscribe" data-main="0"><p>{SENTENCE}</p></form><div class="related" data-main="0">{LINKS}</div>'),
+    (f'<div role="navigation" class="breadcrumb" data-main="0">{LINKS}</div><div class="promo sponsored" data-main="0">{SENTENCE}</div>', f'<section class="reader-responses comment-list" data-main="0"><p>{SENTENCE}</p></section><div class="popup modal notice" data-main="0"><p>We use cookies.</p></div>'),
+    (f'<div class="top-bar login search" data-main="0"><form><p>Search</p></form></div><div class="ads" data-main="0">{SENTENCE}</div>', f'<div role="contentinfo" data-main="0"><p>{SENTENCE}</p></div><aside data-main="0"><p>{SENTENCE}</p></aside>'),
+    ('<div data-main="0">Skip to content</div>', '<div class="footer copyright" data-main="0">© 2024</div><div class="disclaimer legal" data-main="0"><p>No liability.</p></div>'),
+)
+
+
+# Articles that no element of their own surrounds.
+BARE = (
+    "{body}",
+    "<h1>Bridge opens</h1>{body}",
+    f"{SENTENCE * 3}<br><br>{SENTENCE}",
 )
 
 
 def labelled_pages() -> list[str]:
     """All combinations of article, layout and boilerplate."""
-    return [f'<html><body data-main="0">{top}{article.format(body=body)}{bottom}</body></html>' for article, body, (top, bottom) in product(ARTICLES, BODIES, BOILERPLATE)]
+    page = '<html><body data-main="{main}">{top}{article}{bottom}</body></html>'
+    layouts = [(0, a) for a in ARTICLES] + [(1, a) for a in BARE]
+    return [page.format(main=main, top=top, article=article.format(body=body), bottom=bottom)
+            for (main, article), body, (top, bottom) in product(layouts, BODIES, BOILERPLATE)]

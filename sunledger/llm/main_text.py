@@ -34,35 +34,55 @@ FLOW = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 
-MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>|([^<]+|<)",
-    re.S | re.I,
-)
+# A quote counts as one only after "=", as in browsers.
+QUOTED = r"(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+"
+_MARKUP = rf"<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))|<(/?)([a-zA-Z][^\s/>]*)(%s)>|<[!?/][^>]*>|([^<]+|<)"
+MARKUP = re.compile(_MARKUP % QUOTED, re.S | re.I)
+MARKUP_WITHOUT_QUOTES = re.compile(_MARKUP % "[^>]*", re.S | re.I)
 ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
-
 @dataclass
 class Block:
-    """A block element: its parent's number, what it looks like, and its own text."""
+    """A block element: its parent's number, what it looks like, and its own text.
+
+    A look that depends on the tag, such as the length of the text, comes with the tag.
+    """
 
     parent: int
     tag: str
-    looks: list[str]
+    looks: list[tuple[str, str]]
     label: str | None = None
     size: int = 0
     links: int = 0
     runs: list[tuple[int, str]] = field(default_factory=list)
 
 
+def _tokens(page: str) -> list[tuple[str, ...]]:
+    """The page's markup and texts in one pass, whose time grows with the page's length only.
+
+    A tag that the page breaks off in is left out.  Where a quote swallows the end
+    of a tag and of the page, quotes don't count from there on.
+    """
+    whole = page.rfind(">") + 1
+    broken = re.compile(r"<[a-zA-Z/!?]").search(page, whole)
+    page = page[: broken.start()] if broken else page
+    tokens = []
+    for token in MARKUP.finditer(page):
+        if token[5] == "<" and re.match(r"/?[a-zA-Z]", page[token.end() : token.end() + 2]):
+            return tokens + MARKUP_WITHOUT_QUOTES.findall(page, token.start())
+        tokens.append(token.groups(""))
+    return tokens
+
+
 def _hidden_parts(tokens: list[tuple[str, ...]]) -> dict[int, tuple[int, bool]]:
     """For each start of a hidden element, where it or else its parent ends, and whether it has an end tag."""
     parts, open_ones, counts = {}, [], Counter()
-    for i, (_, end, tag, attributes, loose_end, loose_tag, loose_attributes, _) in enumerate(tokens):
-        tag = (tag or loose_tag).lower()
+    for i, (_, end, tag, attributes, _) in enumerate(tokens):
+        tag = tag.lower()
         if not tag or tag in VOID:
             continue
-        if not (end or loose_end):
-            if not (attributes or loose_attributes).endswith("/"):
+        if not end:
+            if not attributes.endswith("/"):
                 open_ones.append((tag, i))
                 counts[tag] += 1
         elif counts[tag]:
@@ -81,13 +101,13 @@ def read_blocks(page: str) -> list[Block]:
     A hidden element without an end tag ends with its parent or where the next
     block starts.  An unclosed head hides nothing, as its own elements do that.
     """
-    blocks, open_ones, links, place = [Block(-1, "page", ["tag page"])], [0], 0, 0
-    tokens = MARKUP.findall(page)
+    blocks, open_ones, links, place = [Block(-1, "page", [("", "tag page")])], [0], 0, 0
+    tokens, open_tags = _tokens(page), Counter()
     parts, hidden_to, closed = _hidden_parts(tokens), 0, True
-    for i, (raw, end, tag, attributes, loose_end, loose_tag, loose_attributes, text) in enumerate(tokens):
+    for i, (raw, end, tag, attributes, text) in enumerate(tokens):
         if i < hidden_to and closed:
             continue
-        tag, end, attributes = (tag or loose_tag).lower(), end or loose_end, attributes or loose_attributes
+        tag = tag.lower()
         if i < hidden_to:
             if end or tag not in FLOW:
                 continue
@@ -109,37 +129,41 @@ def read_blocks(page: str) -> list[Block]:
             here.runs.append((place, " "))
         elif end:
             place += 1
-            depth = next((i for i in range(len(open_ones) - 1, 0, -1) if blocks[open_ones[i]].tag == tag), 0)
-            if depth:
-                del open_ones[depth:]
-                links = 0
+            if open_tags[tag]:
+                links, last = 0, None
+                while last != tag:
+                    last = blocks[open_ones.pop()].tag
+                    open_tags[last] -= 1
         else:
             place += 1
             links = 0
             while len(open_ones) > 1 and blocks[open_ones[-1]].tag in ("p", *ENDED_BY_SIBLING.get(tag, ())):
-                open_ones.pop()
+                open_tags[blocks[open_ones.pop()].tag] -= 1
             found = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(attributes)} if attributes else {}
             names = " ".join(found.get(k, "") for k in ("class", "id", "role"))
-            looks = [f"tag {tag}", *{f"name {w}" for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())}]
+            looks = [("", f"tag {tag}"), *{("", f"name {w}") for w in re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())}]
+            looks += [(tag, f"in {blocks[open_ones[-1]].tag}"), (tag, f"named {len(looks) > 1}")]
             blocks.append(Block(open_ones[-1], tag, looks, found.get("data-main", blocks[open_ones[-1]].label)))
             open_ones.append(len(blocks) - 1)
+            open_tags[tag] += 1
     for block in blocks:
-        block.looks.append(f"own text {min(2, int(math.log10(block.size))) if block.size else -1}")
+        length = min(2, int(math.log10(block.size))) if block.size else -1
+        block.looks.append((block.tag, f"own text {length}"))
     for block in reversed(blocks[1:]):
         blocks[block.parent].size += block.size
         blocks[block.parent].links += block.links
     for block in blocks:
         share = 2 * block.links // block.size if block.size else -1
-        block.looks.append(f"links {share}")
+        block.looks.append((block.tag, f"links {share}"))
     return blocks
 
 
 @dataclass
 class Model:
-    """Log probabilities: of a look in states 0 and 1, and of a state after the parent's."""
+    """Log probabilities: of a look in states 0 and 1, and, by the parent's tag, of a state after the parent's."""
 
-    looks: dict[str, tuple[float, float]]
-    after: tuple[tuple[float, float], tuple[float, float]]
+    looks: dict[tuple[str, str], tuple[float, float]]
+    after: dict[str, tuple[tuple[float, float], tuple[float, float]]]
 
 
 @lru_cache(maxsize=1)
@@ -151,10 +175,16 @@ def train() -> Model:
         for block in blocks[1:]:
             state = int(block.label or 0)
             states[state] += 1
-            pairs[int(blocks[block.parent].label or 0), state] += 1
+            above = blocks[block.parent]
+            for tag in ("", above.tag):  # all tags together stand for those that no labelled page has
+                pairs[tag, int(above.label or 0), state] += 1
             looks[state].update(block.looks)
-    chance = lambda look, s: math.log((looks[s][look] + 1) / (states[s] + 2))
-    after = tuple(tuple(math.log((pairs[p, s] + 1) / (pairs[p, 0] + pairs[p, 1] + 2)) for s in (0, 1)) for p in (0, 1))
+    among = lambda look, s: looks[s]["", f"tag {look[0]}"] if look[0] else states[s]
+    chance = lambda look, s: math.log((looks[s][look] + 1) / (among(look, s) + 2))
+    share = lambda tag, p, s: (pairs[tag, p, s] + 1) / (pairs[tag, p, 0] + pairs[tag, p, 1] + 2)
+    # A tag's own counts, steadied by ten pairs of the overall kind.
+    steady = lambda tag, p, s: math.log((pairs[tag, p, s] + 10 * share("", p, s)) / (pairs[tag, p, 0] + pairs[tag, p, 1] + 10))
+    after = {tag: tuple(tuple(steady(tag, p, s) for s in (0, 1)) for p in (0, 1)) for tag in {tag for tag, _, _ in pairs}}
     return Model({look: (chance(look, 0), chance(look, 1)) for look in {*looks[0], *looks[1]}}, after)
 
 
@@ -166,18 +196,19 @@ def _add(a: float, b: float) -> float:
 
 def log_odds(blocks: list[Block], model: Model) -> list[float]:
     """Log odds that each block is main text, given the whole page."""
-    after, unseen = model.after, (0.0, 0.0)
+    unseen = (0.0, 0.0)
+    afters = [model.after.get(blocks[block.parent].tag, model.after[""]) for block in blocks]
     belief = [[sum(model.looks.get(look, unseen)[s] for look in block.looks) for s in (0, 1)] for block in blocks]
     belief[0] = [0.0, -20.0]  # the page as a whole is not an article
     up = [(0.0, 0.0)] * len(blocks)
     for i in range(len(blocks) - 1, 0, -1):
-        own = belief[i]
+        own, after = belief[i], afters[i]
         up[i] = tuple(_add(after[p][0] + own[0], after[p][1] + own[1]) for p in (0, 1))
         above = belief[blocks[i].parent]
         above[0] += up[i][0]
         above[1] += up[i][1]
     for i in range(1, len(blocks)):
-        above = belief[blocks[i].parent]
+        above, after = belief[blocks[i].parent], afters[i]
         rest = above[0] - up[i][0], above[1] - up[i][1]
         belief[i] = [belief[i][s] + _add(rest[0] + after[0][s], rest[1] + after[1][s]) for s in (0, 1)]
     return [b[1] - b[0] for b in belief]

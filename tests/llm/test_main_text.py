@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from sunledger.llm.main_text import extract, with_main_text
 
 # A page made up for the test, in a layout of its own.
@@ -29,3 +33,36 @@ def test_missing_end_tags_hide_no_article():
             assert extract(PAGE.replace("every</b>", f"every<{tag}>Share{end}</b>")) == whole
         assert extract(PAGE.replace("every</b>", f"<{tag}>Share</b> every")) == whole
         assert extract(PAGE.replace("<h1>", f"<{tag}><div>Share</div></{tag}><h1>")) == whole
+
+
+# Made-up texts and layouts that the model was not trained on.
+NEWS = "The harbour was closed for a week, and ships had to wait outside. Nobody was hurt."
+MENU, END = '<nav><a href="/">Home</a> <a href="/n">News</a></nav>', "<footer>Imprint</footer>"
+LAYOUTS = {
+    "text in the body": (f"{NEWS} {NEWS}", f"{NEWS} {NEWS}"),
+    "paragraphs in the body": (f"<h1>Harbour</h1><p>{NEWS}</p><p>{NEWS}</p>", f"Harbour {NEWS} {NEWS}"),
+    "plain containers": (f"<div><div><p>{NEWS}</p><p>{NEWS}</p></div></div>", f"{NEWS} {NEWS}"),
+    "links in an article": (
+        f"<article><h1>Harbour</h1><p>{NEWS}</p><p><a>More on ships</a></p><ul><li><a>One ship</a></li><li><a>Two ships</a></li></ul></article>",
+        f"Harbour {NEWS} More on ships One ship Two ships",
+    ),
+}
+
+
+@pytest.mark.parametrize("surroundings", [("", ""), (MENU, END), (MENU, ""), (f'<div class="menu">{MENU}</div>', f'<div id="comments"><p>{NEWS}</p></div>{END}')])
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_articles_without_telling_names(layout, surroundings):
+    article, text = LAYOUTS[layout]
+    assert extract(f"<html><body>{surroundings[0]}{article}{surroundings[1]}</body></html>") == text
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    broken = ("<div>" * 9 + "</p>" * 9, '<a "', '<a x="', "<a x='>", "<", "<!", "<p><b>x", "</p", "<script ")
+    for part in broken:
+        started = time.process_time()
+        extract(part * (600_000 // len(part)) + ">")
+        assert time.process_time() - started < 20  # several minutes if quadratic
+
+
+def test_quotes_in_tags():
+    assert extract(f'<article><p title="a > b">{NEWS}</p><p title=it\'s>It\'s open.</p></article>') == f"{NEWS} It's open."
