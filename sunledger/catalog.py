@@ -23,6 +23,7 @@ from sunledger.streaming import counters as stream_counters
 from sunledger.streaming import ingest as stream_ingest_job
 from sunledger.streaming import status as stream_status_job
 from sunledger.streaming import telegrams as stream_telegrams_job
+from sunledger.streaming import uploads as stream_uploads
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -479,6 +480,18 @@ def stream_status(spark, folder):
     return stream_status_job.read_status(spark, f"{base}/status")
 
 
+def stream_daily_upload(spark, folder):
+    """Replay all captures as one stream; every day's upload form over the stored and the streamed readings."""
+    session.configure(spark)
+    base = session.scratch_path(spark, "stream-uploads")
+    captures = (tables.stream_table(spark, folder, name) for name in ("frames", "chunks"))
+    q = stream_uploads.start_daily_uploads(
+        spark, *captures, _t(spark, folder, "meter"), _t(spark, folder, "inverter"), f"{base}/tables", f"{base}/checkpoint"
+    )
+    q.awaitTermination()
+    return stream_uploads.read_forms(spark, f"{base}/tables")
+
+
 def stream_daily_counters(spark, folder):
     """Replay the meter readings as a stream; live per-site, per-day counter extremes (lateness covers the data)."""
     session.configure(spark)

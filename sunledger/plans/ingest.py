@@ -72,7 +72,7 @@ def run_inverter_ingest(spark: SparkSession, frames: DataFrame, target_path: str
     rejected = checked.filter(F.col("outcome") != "accepted").select(*inv.ATTEMPT_KEY, F.col("outcome").alias("reason"))
     _append_unseen(spark, rejected, quarantine_path, "reason")
     _append_unseen(spark, inv.poll_outcomes(checked).filter("failed"), failed_path)
-    present = _present_keys(spark, target_path, INVERTER, stored)
+    present = present_keys(spark, target_path, INVERTER, stored)
     rows = new_keys_only(inv.chosen_readings(checked), present, ["poll_id", "attempt"], prune_days=True)
     return append_rows(spark, rows.select(*INVERTER_COLUMNS), target_path)
 
@@ -87,12 +87,12 @@ def run_meter_ingest(spark: SparkSession, chunks: DataFrame, target_path: str, q
     pivoted = staged(spark, tg.pivot_meter(telegrams), "meter-rows")
     _append_unseen(spark, pivoted.filter(F.col("sample").isNull()), quarantine_path)
     tg.unmapped_codes(telegrams).write.mode("overwrite").parquet(unmapped_path)
-    present = _present_keys(spark, target_path, METER, stored)
+    present = present_keys(spark, target_path, METER, stored)
     rows = new_keys_only(pivoted.filter(F.col("sample").isNotNull()), present, ["telegram_no"], prune_days=True)
     return append_rows(spark, rows.select(*METER_COLUMNS), target_path)
 
 
-def _present_keys(spark: SparkSession, path: str, schema, elsewhere: DataFrame | None) -> DataFrame:
+def present_keys(spark: SparkSession, path: str, schema, elsewhere: DataFrame | None) -> DataFrame:
     """Keys stored at ``path``, which may not exist yet, and in ``elsewhere``."""
     keys = spark.createDataFrame([], "site_id long, sample timestamp_ntz")
     if path_exists(spark, path):

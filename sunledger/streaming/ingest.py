@@ -15,14 +15,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sunledger.operators import inverter as inv
-from sunledger.plans.ingest import append_rows, new_keys_only, staged
+from sunledger.plans.ingest import append_rows, new_keys_only, present_keys, staged
 from sunledger.sources import schemas
-from sunledger.sources.sinks import path_exists
-
 
 QUARANTINE_SCHEMA = "site_id long, poll_id long, attempt int, received_at timestamp_ntz, reason string, arrivals long"
 
 
+def store_frames(spark: SparkSession, frames: DataFrame, batch_id: int, target_path: str, quarantine_path: str, stored: DataFrame | None) -> DataFrame:
+    """Ingest one micro-batch; returns each poll's good reading, stored before or not."""
+    arrivals = frames.groupBy("poll_id", "attempt").agg(F.count("*").alias("arrivals"))
+    checked = staged(spark, inv.checked_attempts(frames).join(arrivals, ["poll_id", "attempt"]), "attempts")
+    rejected = checked.filter(F.col("outcome") != "accepted").select(*inv.ATTEMPT_KEY, F.col("outcome").alias("reason"), "arrivals")
+    rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+    readings = inv.chosen_readings(checked)
+    # Only the stored days this batch spans are read for the key test.
+    present = present_keys(spark, target_path, schemas.INVERTER, stored)
+    rows = new_keys_only(readings, present, ["poll_id", "attempt"], prune_days=True)
+    append_rows(spark, rows.select(*schemas.INVERTER_COLUMNS), target_path)
+    return readings
+
+
 def start_ingest(
     spark: SparkSession,
     frames_stream: DataFrame,
@@ -35,20 +47,7 @@ def start_ingest(
     """Start the ingest stream; ``stored`` holds readings kept elsewhere that also count as present."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrivals = batch.groupBy("poll_id", "attempt").agg(F.count("*").alias("arrivals"))
-        checked = staged(spark, inv.checked_attempts(batch).join(arrivals, ["poll_id", "attempt"]), "attempts")
-        rejected = checked.filter(F.col("outcome") != "accepted").select(*inv.ATTEMPT_KEY, F.col("outcome").alias("reason"), "arrivals")
-        rejected.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        present = stored.select("site_id", "sample") if stored is not None else None
-        if path_exists(spark, target_path):
-            t = spark.read.schema(schemas.INVERTER).parquet(target_path).select("site_id", "sample")
-            present = t if present is None else present.unionByName(t)
-        if present is None:
-            present = spark.createDataFrame([], "site_id long, sample timestamp_ntz")
-        # Only the stored days this batch spans are read for the key test.
-        rows = new_keys_only(inv.chosen_readings(checked), present, ["poll_id", "attempt"], prune_days=True)
-        rows = rows.select(*schemas.INVERTER_COLUMNS)
-        append_rows(spark, rows, target_path)
+        store_frames(spark, batch, batch_id, target_path, quarantine_path, stored)
 
     w = frames_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_path)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")

@@ -13,12 +13,13 @@ from compare import assert_same, duck_rows, spark_rows
 from conftest import duck
 from sunledger import catalog
 from sunledger.operators import align
-from sunledger.plans import ingest
+from sunledger.plans import export, ingest, reports
 from sunledger.sources import schemas, tables
 from sunledger.streaming import counters as sc
 from sunledger.streaming import ingest as si
 from sunledger.streaming import status as ss
 from sunledger.streaming import telegrams as st
+from sunledger.streaming import uploads as su
 
 
 def split_table(spark, folder, name, out_dir, parts, order):
@@ -65,6 +66,24 @@ def test_stream_telegrams_equals_batch(spark, folder_small, tmp_path):
     assert_same(spark_rows(got), spark_rows(want), "stream_telegrams")
 
 
+def test_daily_uploads_equal_the_forms_of_all_readings(spark, folder_small, tmp_path):
+    spark.conf.set("spark.sql.shuffle.partitions", "2")  # many short jobs
+    src, base, ck = (str(tmp_path / n) for n in ("src", "tables", "ck"))
+    split_table(spark, folder_small, "chunks", src, 2, ["seq", "site_id"])
+    split_table(spark, folder_small, "frames", src, 2, [F.hash("poll_id")])
+    m, i, c, f = (tables.read_table(spark, folder_small, t) for t in ("meter", "inverter", "chunks", "frames"))
+    m, i = m.filter("day(sample) % 3 > 0"), i.filter("day(sample) % 4 > 0")
+    stream = lambda name: tables.stream_table(spark, src, name, 1)
+    run_twice(lambda n: su.start_daily_uploads(spark, stream("frames"), stream("chunks"), m, i, base, ck))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    got = {(r.site_id, r.kind, r.batch_no): r.body for r in su.read_forms(spark, base).collect()}
+    all_m, all_i = m.unionByName(ingest.meter_rows_to_append(c, m)), i.unionByName(ingest.inverter_rows_to_append(f, i))
+    want = export.daily_forms(reports.daily_output(all_m, all_i)).collect()
+    assert got == {(r.site_id, "output", int(r.day.strftime("%Y%m%d"))): r.body for r in want}
+    forms = spark.read.parquet(f"{base}/outbox")
+    assert forms.filter("batch_id > 0").count() > 0 and forms.count() > len(got)  # later batches replaced some
+
+
 def write_chunks(spark, path, rows):
     spark.createDataFrame(rows, schemas.CHUNKS).coalesce(1).write.mode("append").parquet(path)
 
